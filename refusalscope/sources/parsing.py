@@ -100,11 +100,18 @@ _FIELD_PROBE_WIDTH = len(ORDER_LINE_COLUMNS) + 1
 _MISSING = "\u0000missing"
 
 
+def order_csv_field_count(line: Column | str) -> Column:
+    """Number of ``;``-separated fields of a CSV line, separators inside quotes excluded."""
+    line = F.col(line) if isinstance(line, str) else line
+    outside_quotes = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    return F.length(outside_quotes) - F.length(F.regexp_replace(outside_quotes, ";", "")) + 1
+
+
 def order_csv_fields(line: Column | str) -> Column:
     """Positional text fields of one CSV line, as a struct ``f1..f8``.
 
-    Missing fields are NULL and empty fields are empty text, so that the
-    number of fields present can be told apart from empty values.
+    Missing and empty fields are both NULL; use ``order_csv_field_count`` to
+    tell how many fields a line has.
     """
     line = F.col(line) if isinstance(line, str) else line
     schema = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(1, _FIELD_PROBE_WIDTH + 1)])
