@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from refusalscope.functions.time import utc_year
 from refusalscope.operators import checks, report as ops
 from refusalscope.schemas import REPORT, REPORT_COLUMNS
+from refusalscope.sources.sinks import read_csv_export
 from refusalscope.sources.sinks import sink_csv as write_csv
 from refusalscope.sources.sinks import sink_parquet as write_parquet
 from refusalscope.sources.tables import read_order_lines, read_payments
@@ -176,7 +177,7 @@ def sink_csv(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, separ
     report = ops.refused_legitimate_report(payments, lines, year)
     target = fresh_dir(spark, "csv-sink")
     write_csv(report, target, "overwrite", header=True, separator=separator, single_file=True)
-    return spark.read.csv(target, schema=REPORT, header=True, sep=separator)
+    return read_csv_export(spark, target, REPORT, header=True, separator=separator)
 
 
 # Reference SQL (DuckDB dialect) for the default year 2025; times compare as
@@ -291,4 +292,11 @@ UNION ALL SELECT * FROM ({REPORT_ROWS_SQL}) b
 
 PUBLISH_REPORT_SQL = REPORT_ROWS_SQL
 
-SINK_CSV_SQL = REPORT_ROWS_SQL
+# CSV export trims outer white space from strings.
+SINK_CSV_SQL = f"""
+SELECT regexp_replace(id_pedido, '^\\s+|\\s+$', '', 'g') AS id_pedido,
+       regexp_replace(uf, '^\\s+|\\s+$', '', 'g') AS uf,
+       regexp_replace(forma_pagamento, '^\\s+|\\s+$', '', 'g') AS forma_pagamento,
+       valor_total_pedido, data_pedido
+FROM ({REPORT_ROWS_SQL}) r
+"""

@@ -9,7 +9,16 @@ filtered report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# ISO-8601 with microseconds and the zone offset.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+# Marker the reader gives a quoted empty field ("") so that an empty string
+# is told apart from NULL (an unquoted empty field).
+_EMPTY_MARK = "\u0001"
 
 
 def _shape(df: DataFrame, single_file: bool) -> DataFrame:
@@ -35,7 +44,8 @@ def sink_csv(
     """Write ``df`` as uncompressed CSV with an optional header line.
 
     Strings are written trimmed (Spark's CSV writer default), NULL as an empty
-    field and times with milliseconds and zone offset.
+    field, and times with microseconds and their zone offset, so they read
+    back exactly.
     """
     (
         _shape(df, single_file)
@@ -43,5 +53,28 @@ def sink_csv(
         .option("header", str(header).lower())
         .option("sep", separator)
         .option("compression", "none")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .csv(path)
+    )
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, separator: str = ",") -> DataFrame:
+    """Read a folder written by ``sink_csv`` back with ``schema``.
+
+    NULL reads back as NULL and an empty string as an empty string.
+    """
+    rows = (
+        spark.read.schema(schema)
+        .option("header", str(header).lower())
+        .option("sep", separator)
+        .option("emptyValue", _EMPTY_MARK)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return rows.select(*cols)
