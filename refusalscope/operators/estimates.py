@@ -1,8 +1,9 @@
 """Sketch-based estimates, sampling and frequent product pairs.
 
-Distinct counts use HyperLogLog++ and quantiles use Greenwald-Khanna
-summaries: both are mergeable aggregation buffers of fixed size, so every
-task keeps a bounded summary per group and only summaries are shuffled.
+Distinct counts use Apache DataSketches HLL sketches and quantiles use
+Greenwald-Khanna summaries: both are mergeable aggregation buffers of bounded
+size, so every task keeps a small summary per group and only summaries are
+shuffled.
 """
 
 from __future__ import annotations
@@ -15,24 +16,31 @@ from pyspark.sql import functions as F
 from refusalscope.functions.time import utc_month, utc_year
 from refusalscope.operators.quality import seconds_lag
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1%, so that a
-# 5% error is five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count: 2^14 buckets give a relative
+# standard error near 0.8%, so a 5% error is six standard errors away. Small
+# groups stay in the sketch's exact coupon mode, where a plain HyperLogLog
+# would already miscount by one item in ten.
+DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_by_state(order_lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: str, lg_k: int = DISTINCT_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``c`` (an aggregate)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_distinct_customers_by_state(order_lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     rows = order_lines.where(F.col("ID_CLIENTE").isNotNull() & F.col("DATA_CRIACAO").isNotNull())
     return rows.groupBy(utc_month("DATA_CRIACAO").alias("month"), "UF").agg(
-        F.approx_count_distinct("ID_CLIENTE", rsd).cast("double").alias("customers_est")
+        distinct_estimate("ID_CLIENTE", lg_k).alias("customers_est")
     )
 
 
-def approx_distinct_orders_by_month(payments: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_orders_by_month(payments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     rows = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
     return rows.groupBy(utc_month("data_processamento").alias("month"), "forma_pagamento").agg(
-        F.approx_count_distinct("id_pedido", rsd).cast("double").alias("orders_est")
+        distinct_estimate("id_pedido", lg_k).alias("orders_est")
     )
 
 
