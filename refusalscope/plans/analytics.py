@@ -122,7 +122,7 @@ def method_switch_after_refusal(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect); report-based queries use the 2025 report.
+# The same results stated in SQL (DuckDB dialect); report-based queries use the 2025 report.
 
 _MONTH = "CAST(date_trunc('month', {c} AT TIME ZONE 'UTC') AS DATE)"
 _REFUSED_LEGIT = "status = false AND avaliacao_fraude.fraude = false"

@@ -167,7 +167,7 @@ def payment_status_upsert(spark: SparkSession, data_dir: str, table_dir: str | N
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect)
+# The same results stated in SQL (DuckDB dialect)
 
 _UUID = "'[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}'"
 

@@ -180,7 +180,7 @@ def sink_csv(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, separ
     return read_csv_export(spark, target, REPORT, header=True, separator=separator)
 
 
-# Reference SQL (DuckDB dialect) for the default year 2025; times compare as
+# The same results stated in SQL (DuckDB dialect) for the default year 2025; times compare as
 # UTC instants.
 _IN_2025 = "{c} >= TIMESTAMPTZ '2025-01-01 00:00:00+00' AND {c} < TIMESTAMPTZ '2026-01-01 00:00:00+00'"
 

@@ -1,4 +1,4 @@
-"""Reporting, trend and sequence jobs against their reference SQL, plus skew checks."""
+"""Reporting, trend and sequence jobs against the same results stated in SQL, plus skew checks."""
 
 from __future__ import annotations
 
