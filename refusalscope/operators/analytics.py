@@ -270,3 +270,49 @@ def order_value_outliers(order_lines: DataFrame, sigmas: float = 3.0) -> DataFra
         "state_stddev",
         ((F.col("valor_total_pedido") - F.col("state_mean")) / F.col("state_stddev")).alias("z"),
     )
+
+
+def false_decline_recovery_rate(payments: DataFrame) -> DataFrame:
+    """How many falsely declined orders were later approved, per month and method.
+
+    An order's first false decline is its earliest payment refused with a
+    legitimate verdict; it counts in that payment's UTC month and method
+    (the smallest non-NULL method text when several share the earliest
+    time). It is
+    recovered when some approved payment of the same exact id is processed
+    later. Two keyed aggregations joined on the id; no order's rows are
+    collected.
+    """
+    rows = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
+    ts = F.col("data_processamento")
+    first = (
+        rows.where(is_refused_legitimate())
+        .groupBy("id_pedido")
+        .agg(
+            F.min(
+                F.struct(ts.alias("t"), F.col("forma_pagamento").isNull().alias("n"), F.col("forma_pagamento").alias("m"))
+            ).alias("__first")
+        )
+        .select("id_pedido", F.col("__first.t").alias("__declined_at"), F.col("__first.m").alias("forma_pagamento"))
+    )
+    approvals = rows.where(F.col("status") == F.lit(True)).select(F.col("id_pedido").alias("__id"), ts.alias("__approved_at"))
+    later = first.join(
+        approvals, (F.col("id_pedido") == F.col("__id")) & (F.col("__approved_at") > F.col("__declined_at")), "left"
+    )
+    per_order = later.groupBy("id_pedido", "__declined_at", "forma_pagamento").agg(
+        F.min("__approved_at").alias("__recovered_at")
+    )
+    hours = (F.unix_micros("__recovered_at") - F.unix_micros("__declined_at")) / F.lit(3_600_000_000.0)
+    agg = per_order.groupBy(utc_month("__declined_at").alias("month"), "forma_pagamento").agg(
+        F.count(F.lit(1)).alias("declined_orders"),
+        F.count("__recovered_at").alias("recovered_orders"),
+        F.avg(hours).alias("mean_hours_to_recover"),
+    )
+    return agg.select(
+        "month",
+        "forma_pagamento",
+        "declined_orders",
+        "recovered_orders",
+        (F.col("recovered_orders") / F.col("declined_orders")).alias("recovery_rate"),
+        "mean_hours_to_recover",
+    )

@@ -165,6 +165,15 @@ def refused_legitimate_report(payments: DataFrame, order_lines: DataFrame, year:
     time must fall in the UTC year. Repeated payments give repeated rows.
     """
     pays = qualifying_payments(payments, year).select("id_pedido", "forma_pagamento")
+    return report_from_qualifying(pays, order_lines, year, sort)
+
+
+def report_from_qualifying(pays: DataFrame, order_lines: DataFrame, year: int, sort: bool = True) -> DataFrame:
+    """The report from already qualifying payments (``id_pedido``, ``forma_pagamento``).
+
+    ``pays`` feeds both the semi-join that trims the order lines and the final
+    join; callers reading expensive sources (gzip JSON) persist it once.
+    """
     ids = pays.select("id_pedido").where(F.col("id_pedido").isNotNull()).distinct()
     totals = order_totals_for(order_lines, year, ids)
     report = report_projection(join_payments_orders(pays, totals)).select(*REPORT_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.functions.time import MICROS_PER_SECOND, seconds_between, utc_date, utc_month
-from refusalscope.operators.ordered import day_bucket, ordered_scan
+from refusalscope.operators.ordered import bucketed_scan, day_bucket, ordered_scan, split_hot_keys, window_scan
 from refusalscope.operators.quality import dedup_payments
 from refusalscope.operators.report import is_refused_legitimate, line_amount
 
@@ -119,13 +119,24 @@ def customer_purchase_sessions(order_lines: DataFrame, gap_minutes: int = 30) ->
         .distinct()
     )
     order = [F.col("t").asc(), F.col("ID_PEDIDO").asc()]
-    with_prev = ordered_scan(events, ["ID_CLIENTE"], order, day_bucket("t"), previous={"__prev": "t"})
     gap = F.lit(gap_minutes * 60 * MICROS_PER_SECOND)
-    starts = F.col("__prev").isNull() | (F.unix_micros("t") - F.unix_micros("__prev") > gap)
-    flagged = with_prev.withColumn("__start", F.when(starts, F.col("t")))
-    sessions = ordered_scan(
-        flagged.drop("__prev"), ["ID_CLIENTE"], order, day_bucket("t"), running_max={"session_start": "__start"}
+
+    def flag_starts(df: DataFrame) -> DataFrame:
+        starts = F.col("__prev").isNull() | (F.unix_micros("t") - F.unix_micros("__prev") > gap)
+        return df.withColumn("__start", F.when(starts, F.col("t"))).drop("__prev")
+
+    # Hot customers are found once; each side then runs its two ordered passes
+    # (previous event, then the latest session start so far).
+    cold, hot = split_hot_keys(events, ["ID_CLIENTE"])
+    cold_sessions = window_scan(
+        flag_starts(window_scan(cold, ["ID_CLIENTE"], order, previous={"__prev": "t"})),
+        ["ID_CLIENTE"], order, running_max={"session_start": "__start"},
+    )
+    hot_sessions = bucketed_scan(
+        flag_starts(bucketed_scan(hot, ["ID_CLIENTE"], order, day_bucket("t"), previous={"__prev": "t"})),
+        ["ID_CLIENTE"], order, day_bucket("t"), running_max={"session_start": "__start"},
     )
+    sessions = cold_sessions.unionByName(hot_sessions)
     return sessions.groupBy("ID_CLIENTE", "session_start").agg(
         F.max("t").alias("session_end"),
         F.count_distinct("ID_PEDIDO").alias("orders"),

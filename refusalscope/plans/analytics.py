@@ -121,6 +121,10 @@ def method_switch_after_refusal(spark: SparkSession, data_dir: str) -> DataFrame
     return s.method_switch_after_refusal(read_payments(spark, data_dir))
 
 
+def false_decline_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return a.false_decline_recovery_rate(read_payments(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # The same results stated in SQL (DuckDB dialect); report-based queries use the 2025 report.
 
@@ -373,3 +377,20 @@ SELECT prev_method AS from_method, forma_pagamento AS to_method, count(*) AS ret
 FROM s WHERE attempt > 1 AND prev_status = false
 GROUP BY 1, 2
 """
+
+FALSE_DECLINE_RECOVERY_RATE_SQL = f"""
+WITH r AS (SELECT id_pedido, forma_pagamento, status, avaliacao_fraude.fraude AS fraude, data_processamento AS t
+           FROM payments WHERE id_pedido IS NOT NULL AND data_processamento IS NOT NULL),
+f AS (SELECT id_pedido, min(t) AS declined_at FROM r WHERE status = false AND fraude = false GROUP BY id_pedido),
+fm AS (SELECT f.id_pedido, f.declined_at, min(r.forma_pagamento) AS forma_pagamento
+       FROM f JOIN r ON r.id_pedido = f.id_pedido AND r.t = f.declined_at AND r.status = false AND r.fraude = false
+       GROUP BY f.id_pedido, f.declined_at),
+rec AS (SELECT fm.id_pedido, fm.declined_at, fm.forma_pagamento, min(r.t) AS recovered_at
+        FROM fm LEFT JOIN r ON r.id_pedido = fm.id_pedido AND r.status = true AND r.t > fm.declined_at
+        GROUP BY fm.id_pedido, fm.declined_at, fm.forma_pagamento)
+SELECT {_MONTH.format(c='declined_at')} AS month, forma_pagamento,
+       count(*) AS declined_orders, count(recovered_at) AS recovered_orders,
+       CAST(count(recovered_at) AS DOUBLE) / count(*) AS recovery_rate,
+       avg((epoch_us(recovered_at) - epoch_us(declined_at)) / 3600000000.0) AS mean_hours_to_recover
+FROM rec GROUP BY 1, 2
+"""

@@ -1,16 +1,17 @@
 """The whole report job: from landed delivery files to the published report.
 
 ``run_report_job`` reads only the files named for the year, checks that both
-inputs have rows, builds the report as one lazy plan and publishes it. The
-inputs are scanned once for the emptiness checks (each stops at its first
-row) and once for the report; the written report is then counted and
-previewed from its own Parquet files, so the raw inputs are never re-read.
+inputs have rows, builds the report as one plan and publishes it. The inputs
+are probed for emptiness (each probe stops at its first row) and then read
+once for the report; the written report is counted and previewed from its own
+Parquet files, so the raw inputs are never re-read.
 """
 
 from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from refusalscope.operators import checks
@@ -62,5 +63,12 @@ def run_report_job(
     """
     inputs = load_year_inputs(spark, payments_dir, orders_dir, year)
     require_rows(inputs)
-    report = ops.refused_legitimate_report(inputs["payments"], inputs["order_lines"], year, sort=False)
-    return publish(spark, report, output_dir, single_file=single_file)
+    # The qualifying payments (a small share of all) are decoded from JSON once
+    # and kept for both of their uses in the plan.
+    pays = ops.qualifying_payments(inputs["payments"], year).select("id_pedido", "forma_pagamento")
+    pays = pays.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        report = ops.report_from_qualifying(pays, inputs["order_lines"], year, sort=False)
+        return publish(spark, report, output_dir, single_file=single_file)
+    finally:
+        pays.unpersist()

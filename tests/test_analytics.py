@@ -38,6 +38,7 @@ SQL_CHECKED = [
     "customer_purchase_sessions",
     "payment_attempt_sequence",
     "method_switch_after_refusal",
+    "false_decline_recovery_rate",
 ]
 
 
