@@ -1 +1,6 @@
-"""DataFrame-to-DataFrame operators; none of them runs a Spark action."""
+"""DataFrame-to-DataFrame operators.
+
+They build lazy plans; the few that must run Spark work before returning say
+so in their docstrings (guards that fail on empty input, the frequent-items
+sketch that fixes a candidate list, checkpoints that fix partition contents).
+"""

@@ -18,13 +18,10 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, registering a local one if unset."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="refusalscope-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(current)
-    return sc.getCheckpointDir() or current
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="refusalscope-"))
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
