@@ -7,12 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refusalscope.operators.report import (
-    filter_refused_legitimate,
-    filter_year,
-    order_totals,
-    refused_legitimate_report,
-)
+from refusalscope.operators.report import filter_year, is_refused_legitimate, refused_legitimate_report
 
 log = logging.getLogger(__name__)
 
@@ -45,24 +40,30 @@ def stage_counts(payments: DataFrame, order_lines: DataFrame, year: int) -> Data
     """Rows left after each step of the year's report, as ``(stage, n_rows)``.
 
     Counts come from aggregates, not from observing the sorted plan, so the
-    sort's sampling pass cannot count rows twice.
+    sort's sampling pass cannot count rows twice. Each input is aggregated
+    once for its stages: payments with two conditional counts, order lines
+    through the totals' groups (their row counts add up to the line count).
     """
-    pays = filter_year(payments, year, "data_processamento")
-    lines = filter_year(order_lines, year, "DATA_CRIACAO")
-    pay_count = pays.agg(F.count(F.lit(1)).alias("n"))
-    refused = filter_refused_legitimate(pays).agg(F.count(F.lit(1)).alias("n"))
-    line_count = lines.agg(F.count(F.lit(1)).alias("n"))
-    totals = order_totals(lines).agg(F.count(F.lit(1)).alias("n"))
-    report = refused_legitimate_report(payments, order_lines, year, sort=False).agg(F.count(F.lit(1)).alias("n"))
-    stages = [
-        ("payments_in_year", pay_count),
-        ("lines_in_year", line_count),
-        ("refused_legitimate", refused),
-        ("order_totals", totals),
-        ("report", report),
-    ]
-    out = None
-    for name, df in stages:
-        part = df.select(F.lit(name).alias("stage"), F.col("n").cast("bigint").alias("n_rows"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    pays = filter_year(payments, year, "data_processamento").agg(
+        F.count(F.lit(1)).alias("payments_in_year"),
+        F.count(F.when(is_refused_legitimate(), 1)).alias("refused_legitimate"),
+    )
+    groups = (
+        filter_year(order_lines, year, "DATA_CRIACAO")
+        .groupBy("ID_PEDIDO", "UF", "DATA_CRIACAO")
+        .agg(F.count(F.lit(1)).alias("__lines"))
+    )
+    lines = groups.agg(
+        F.coalesce(F.sum("__lines"), F.lit(0)).alias("lines_in_year"), F.count(F.lit(1)).alias("order_totals")
+    )
+    report = refused_legitimate_report(payments, order_lines, year, sort=False).agg(F.count(F.lit(1)).alias("report"))
+
+    def rows(df: DataFrame, names: list[str]) -> DataFrame:
+        cells = [F.struct(F.lit(n).alias("stage"), F.col(n).cast("bigint").alias("n_rows")) for n in names]
+        return df.select(F.explode(F.array(*cells)).alias("s")).select("s.stage", "s.n_rows")
+
+    return (
+        rows(pays, ["payments_in_year", "refused_legitimate"])
+        .unionByName(rows(lines, ["lines_in_year", "order_totals"]))
+        .unionByName(rows(report, ["report"]))
+    )
