@@ -125,12 +125,15 @@ def co_purchased_products(order_lines: DataFrame, min_orders: int | None = None,
         .distinct()
     )
     if min_orders is None:
-        n_orders = baskets.select("ID_PEDIDO").distinct().count()
-        min_orders = max(2, math.ceil(support * n_orders))
-    frequent = baskets.groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= min_orders)
+        # max(2, ceil(support x number of orders)), as a scalar subquery.
+        n_orders = baskets.agg(F.count_distinct("ID_PEDIDO")).scalar()
+        threshold = F.greatest(F.lit(2), F.ceil(F.lit(support) * n_orders))
+    else:
+        threshold = F.lit(min_orders)
+    frequent = baskets.groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= threshold)
     kept = baskets.join(frequent.select("PRODUTO"), "PRODUTO", "left_semi")
     a = kept.select(F.col("ID_PEDIDO").alias("__o"), F.col("PRODUTO").alias("product_a"))
     b = kept.select(F.col("ID_PEDIDO").alias("__o2"), F.col("PRODUTO").alias("product_b"))
     pairs = a.join(b, (F.col("__o") == F.col("__o2")) & (F.col("product_a") < F.col("product_b")), "inner")
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
-    return counted.where(F.col("orders") >= min_orders)
+    return counted.where(F.col("orders") >= threshold)
