@@ -10,6 +10,7 @@ import math
 import os
 import tempfile
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -57,10 +58,10 @@ def scratch_dir() -> str:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
@@ -72,8 +73,32 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    """Sort key part: doubles to six significant digits, so rows pair up across engines."""
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalized_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    """Equal, with doubles compared to a relative 1e-9 (sums depend on addition order)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    numeric = (int, float)
+    if isinstance(a, numeric) and isinstance(b, numeric) and not isinstance(a, bool) and not isinstance(b, bool):
+        if isinstance(a, float) or isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def rows_match(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -99,4 +124,5 @@ def assert_same_rows(df, folder: str, sql: str) -> None:
     got = spark_rows(df)
     want = duckdb_rows(folder, sql)
     assert len(got) == len(want), f"{len(got)} rows, SQL gives {len(want)}"
-    assert got == want
+    mismatched = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
+    assert not mismatched, mismatched[:3]

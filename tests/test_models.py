@@ -216,3 +216,21 @@ def test_segments_and_forecast(tables):
     fc = m.false_decline_forecast(payments, lines).collect()
     ufs = [r.uf for r in fc]
     assert len(ufs) == len(set(ufs)) and all(r.forecast >= 0 for r in fc)
+
+
+def test_fraud_features_survive_zero_and_missing_totals(spark):
+    from datetime import datetime, timezone
+
+    from pyspark.sql import Row
+
+    from refusalscope.schemas import ORDER_LINE, PAYMENT
+
+    t = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    payments = spark.createDataFrame(
+        [("z", "PIX", 10.0, False, t, Row(fraude=False, score=0.1)), (None, None, None, None, None, None)], PAYMENT
+    )
+    lines = spark.createDataFrame([("z", "free sample", 0.0, 1, t, "SP", 1)], ORDER_LINE)
+    features, numeric, _ = m.fraud_features(payments, lines)
+    rows = {r.id_pedido: r for r in features.collect()}
+    assert rows["z"].amount_over_total == 0.0 and rows["z"].amount_over_total_missing == 1.0
+    assert all(rows[None][c] is not None for c in numeric)
