@@ -1,7 +1,8 @@
 """Sketch-based estimates, sampling and frequent product pairs.
 
-Distinct counts use Apache DataSketches HLL sketches and quantiles use
-Greenwald-Khanna summaries: both are mergeable aggregation buffers of bounded
+Distinct counts use HLL sketches, frequent products a frequent-items sketch
+(both from Apache DataSketches, built into Spark) and quantiles
+Greenwald-Khanna summaries: all are mergeable aggregation buffers of bounded
 size, so every task keeps a small summary per group and only summaries are
 shuffled.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refusalscope.functions.time import utc_month, utc_year
@@ -63,24 +64,34 @@ def approx_lag_quantiles_by_method(payments: DataFrame, order_lines: DataFrame,
     return agg.select("forma_pagamento", "n", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p95"))
 
 
-def approx_top_products(order_lines: DataFrame, share: float = 0.005, candidate_share: float = 0.004) -> DataFrame:
-    """Products on at least ``share`` of all order lines, with bounded memory.
+# Items the frequent-items sketch tracks per task. Its count error is at most
+# about 3.5 / TOP_ITEMS_TRACKED of all rows (about 0.02%).
+TOP_ITEMS_TRACKED = 16_384
 
-    Pass 1 finds candidates with the frequent-items sketch (``freqItems``,
-    one counter map of at most ``1 / candidate_share`` entries per task): it
-    never misses a product above ``candidate_share``. Pass 2 counts only
-    those candidates exactly, so at most ``1 / candidate_share + 1`` groups are
-    shuffled however many products exist.
+
+def approx_top_products(
+    order_lines: DataFrame, share: float = 0.005, floor_share: float = 0.004, tracked: int = TOP_ITEMS_TRACKED
+) -> DataFrame:
+    """Products on at least ``share`` of all order lines, in one pass with bounded memory.
+
+    One aggregation computes the row count and a frequent-items sketch
+    (``approx_top_k``, at most ``tracked`` counters per task, merged across
+    tasks). Products whose estimate reaches the midpoint between
+    ``floor_share`` and ``share`` are listed: with the sketch's error far below
+    half that gap, every product above ``share`` is listed and none below
+    ``floor_share``.
     """
-    lines = order_lines.where(F.col("PRODUTO").isNotNull()).select("PRODUTO")
-    # The sketch returns at most 1 / candidate_share items (one small row).
-    candidates = list(lines.stat.freqItems(["PRODUTO"], candidate_share).collect()[0][0])
-    key = F.when(F.col("PRODUTO").isin(*candidates), F.col("PRODUTO")) if candidates else F.lit(None).cast("string")
-    # One group per candidate plus one for all other products.
-    counts = lines.groupBy(key.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
-    with_total = counts.withColumn("__total", F.sum("__n").over(Window.partitionBy()))
-    return with_total.where(F.col("__p").isNotNull() & (F.col("__n") >= F.lit(share) * F.col("__total"))).select(
-        F.col("__p").alias("PRODUTO"), F.col("__n").alias("lines_est")
+    error = 3.5 / tracked
+    cut = (share + floor_share) / 2
+    # No more products than this can reach the cut, so the sketch reports them all.
+    k = int(math.ceil(1 / (cut - error))) + 1
+    lines = order_lines.where(F.col("PRODUTO").isNotNull())
+    agg = lines.agg(
+        F.count(F.lit(1)).alias("__n"), F.expr(f"approx_top_k(PRODUTO, {k}, {tracked})").alias("__top")
+    )
+    items = agg.select("__n", F.explode("__top").alias("__t"))
+    return items.where(F.col("__t.count") >= F.lit(cut) * F.col("__n")).select(
+        F.col("__t.item").alias("PRODUTO"), F.col("__t.count").cast("bigint").alias("lines_est")
     )
 
 
