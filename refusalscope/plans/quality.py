@@ -14,6 +14,7 @@ from refusalscope.operators import quality as q
 from refusalscope.operators.report import flatten_payment
 from refusalscope.sources import workspace
 from refusalscope.sources.parsing import decode_payment_lines
+from refusalscope.sources.sinks import read_parquet_or_empty
 from refusalscope.sources.tables import (
     read_order_csv_lines,
     read_order_lines,
@@ -30,13 +31,13 @@ def validate_payments(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write clean and quarantined payments; return the quarantine with its reasons."""
     tagged = q.validate_payments(read_payments(spark, data_dir))
     _, quarantine = q.split_write(tagged, _out(spark, output_dir, "payments-validated"))
-    return spark.read.parquet(quarantine)
+    return read_parquet_or_empty(spark, quarantine, tagged.schema)
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     tagged = q.validate_order_lines(read_order_lines(spark, data_dir))
     _, quarantine = q.split_write(tagged, _out(spark, output_dir, "order-lines-validated"))
-    return spark.read.parquet(quarantine)
+    return read_parquet_or_empty(spark, quarantine, tagged.schema)
 
 
 def malformed_json_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,7 +45,7 @@ def malformed_json_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     bad = q.malformed_json_lines(read_payment_json_lines(spark, data_dir))
     target = _out(spark, output_dir, "malformed-payment-lines")
     bad.write.mode("overwrite").partitionBy("file_name").parquet(target)
-    return spark.read.parquet(target).select("file_name", "line_no", "line")
+    return read_parquet_or_empty(spark, target, bad.schema)
 
 
 def csv_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,3 +78,16 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, header
         for f in schema.fields
     ]
     return rows.select(*cols)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a written Parquet folder with its known schema.
+
+    A partitioned write of no rows leaves no data files (or no partition
+    folder at all); that reads as an empty DataFrame instead of an error.
+    """
+    from refusalscope.sources.workspace import path_exists
+
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
