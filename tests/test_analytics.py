@@ -53,6 +53,7 @@ def test_ordered_scan_spreads_a_hot_key(spark):
     rows = [("hot", base + timedelta(hours=7 * i), float(i % 5)) for i in range(500)]
     rows += [("cold", base + timedelta(days=i), 1.0) for i in range(5)]
     rows += [("hot", base + timedelta(hours=7 * 3), 2.0)]  # a tie on time, broken by value
+    rows += [(None, base + timedelta(days=i), 3.0) for i in range(3)]  # a NULL key is a key like any other
     df = spark.createDataFrame(rows, "k string, t timestamp, v double")
     got = ordered_scan(
         df, ["k"], [F.col("t").asc(), F.col("v").asc()], day_bucket("t"),
@@ -60,7 +61,7 @@ def test_ordered_scan_spreads_a_hot_key(spark):
         hot_share=0.5,  # "hot" holds most rows and takes the bucketed path; "cold" the plain window
     ).collect()
     by_key: dict = {}
-    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+    for k, t, v in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):
         by_key.setdefault(k, []).append((t, v))
     want = set()
     for k, seq in by_key.items():

@@ -189,3 +189,17 @@ def test_empty_report_keeps_schema(spark, scratch_dir):
     empty = spark.createDataFrame([], REPORT)
     written = publish(spark, empty, scratch_dir)
     assert written.count() == 0 and written.columns == [f.name for f in REPORT.fields]
+
+
+def test_job_without_qualifying_payments_publishes_empty_report(spark, scratch_dir):
+    # Made-up deliveries: every payment is approved, so nothing qualifies.
+    approved = (
+        '{"id_pedido": "a", "forma_pagamento": "PIX", "valor_pagamento": 10.0, "status": true, '
+        '"data_processamento": "2025-03-01T10:00:00Z", "avaliacao_fraude": {"fraude": false, "score": 0.1}}'
+    )
+    write_gz(scratch_dir, "pagamentos-2025-03-lote-aa.json.gz", [approved])
+    write_gz(scratch_dir, "pedidos-2025-03-lote-aa.csv.gz", [ORDER_CSV_HEADER, "a;p;10.00;1;2025-03-01 09:00:00;SP;1"])
+    out = os.path.join(scratch_dir, "out")
+    written = jobs.run_report_job(spark, scratch_dir, scratch_dir, out, 2025)
+    assert written.count() == 0
+    assert spark.read.parquet(os.path.join(out, "fraud_report")).columns == [f.name for f in REPORT.fields]
