@@ -96,10 +96,6 @@ def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return _floor_div(F.unix_micros(_col(later)) - F.unix_micros(_col(earlier)), MICROS_PER_SECOND)
 
 
-def plus_micros(c: Column | str, micros: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(_col(c)) + F.lit(micros))
-
-
 # Accepted text forms of a time: ISO-8601 date and time separated by 'T' or a
 # space, an optional fraction of up to nine digits and an optional zone 'Z' or
 # +HH:MM / -HH:MM. Anything else is not a time.

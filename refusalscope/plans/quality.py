@@ -8,7 +8,6 @@ checkpoint folder when not given) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refusalscope.operators import quality as q
 from refusalscope.operators.report import flatten_payment

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from refusalscope.functions.text import parse_double, parse_int
 from refusalscope.functions.time import parse_iso_timestamp
-from refusalscope.schemas import ORDER_LINE_COLUMNS, PAYMENT_COLUMNS, PAYMENT_JSON
+from refusalscope.schemas import ORDER_LINE_COLUMNS, PAYMENT_JSON
 
 _WRAPPED_PAYMENT = T.ArrayType(PAYMENT_JSON)
 
@@ -130,7 +130,3 @@ def decode_order_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str
         *keep, *[F.col(f"{fields}.f{i + 1}").alias(name) for i, name in enumerate(ORDER_LINE_COLUMNS)]
     )
     return type_order_fields(text, keep)
-
-
-def payments_with_columns(df: DataFrame) -> DataFrame:
-    return df.select(*PAYMENT_COLUMNS)
