@@ -10,9 +10,11 @@ Parquet files, so the raw inputs are never re-read.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refusalscope.operators import checks
 from refusalscope.operators import report as ops
@@ -36,10 +38,16 @@ def load_year_inputs(spark: SparkSession, payments_dir: str, orders_dir: str, ye
 
 
 def require_rows(inputs: dict[str, DataFrame]) -> None:
-    """Fail naming the first input that has no rows; each check reads at most one row."""
-    for name, df in inputs.items():
-        if df.isEmpty():
-            raise ValueError(f"dataset has no rows: {name}")
+    """Fail naming any input that has no rows.
+
+    One job probes every input for a single row; at most one row per input
+    reaches the driver.
+    """
+    probes = [df.limit(1).select(F.lit(name).alias("dataset")) for name, df in inputs.items()]
+    present = {r.dataset for r in reduce(DataFrame.unionByName, probes).collect()}
+    missing = [name for name in inputs if name not in present]
+    if missing:
+        raise ValueError(f"dataset has no rows: {', '.join(missing)}")
 
 
 def extract_inputs(spark: SparkSession, payments_dir: str, orders_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -88,6 +88,8 @@ def test_header_only_input_fails(spark, scratch_dir):
     write_gz(scratch_dir, "pedidos-2025-01-lote-aa.csv.gz", [ORDER_CSV_HEADER])
     with pytest.raises(ValueError, match="order_lines"):
         jobs.extract_inputs(spark, scratch_dir, scratch_dir, 2025)
+    with pytest.raises(ValueError, match="order_lines"):
+        jobs.run_report_job(spark, scratch_dir, scratch_dir, os.path.join(scratch_dir, "out"), 2025)
 
 
 def _land_tables(folder: str, sf_dir: str) -> None:
