@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.functions.time import MICROS_PER_SECOND, seconds_between, utc_date, utc_month
-from refusalscope.operators.ordered import bucketed_scan, day_bucket, ordered_scan, split_hot_keys, window_scan
+from refusalscope.operators.ordered import bucketed_scan, hour_bucket, ordered_scan, split_hot_keys, window_scan
 from refusalscope.operators.quality import dedup_payments
 from refusalscope.operators.report import is_refused_legitimate, line_amount
 
@@ -100,7 +100,7 @@ def running_customer_spend(order_lines: DataFrame) -> DataFrame:
         orders,
         ["ID_CLIENTE"],
         [F.col("order_time").asc(), F.col("ID_PEDIDO").asc()],
-        day_bucket("order_time"),
+        hour_bucket("order_time"),
         row_number="order_seq",
         running_sum={"cumulative": "order_value"},
     )
@@ -133,8 +133,8 @@ def customer_purchase_sessions(order_lines: DataFrame, gap_minutes: int = 30) ->
         ["ID_CLIENTE"], order, running_max={"session_start": "__start"},
     )
     hot_sessions = bucketed_scan(
-        flag_starts(bucketed_scan(hot, ["ID_CLIENTE"], order, day_bucket("t"), previous={"__prev": "t"})),
-        ["ID_CLIENTE"], order, day_bucket("t"), running_max={"session_start": "__start"},
+        flag_starts(bucketed_scan(hot, ["ID_CLIENTE"], order, hour_bucket("t"), previous={"__prev": "t"})),
+        ["ID_CLIENTE"], order, hour_bucket("t"), running_max={"session_start": "__start"},
     )
     sessions = cold_sessions.unionByName(hot_sessions)
     return sessions.groupBy("ID_CLIENTE", "session_start").agg(
@@ -161,7 +161,7 @@ def attempt_sequence(payments: DataFrame) -> DataFrame:
         rows,
         ["id_pedido"],
         _attempt_order(),
-        day_bucket("data_processamento"),
+        hour_bucket("data_processamento"),
         row_number="attempt",
         previous={"prev_time": "data_processamento", "prev_method": "forma_pagamento", "prev_status": "status"},
     )

@@ -96,7 +96,7 @@ def publish(spark: SparkSession, report: DataFrame, output_dir: str, single_file
     log.info("report rows written: %d", written.count())
     preview = ops.report_preview(written, 20).collect()
     for row in preview:
-        log.info("report: %s", ", ".join("" if v is None else str(v) for v in row))
+        log.info("report: %s", ", ".join("NULL" if v is None else str(v) for v in row))
     return written
 
 
