@@ -204,3 +204,51 @@ def test_job_without_qualifying_payments_publishes_empty_report(spark, scratch_d
     written = jobs.run_report_job(spark, scratch_dir, scratch_dir, out, 2025)
     assert written.count() == 0
     assert spark.read.parquet(os.path.join(out, "fraud_report")).columns == [f.name for f in REPORT.fields]
+
+
+def _typed_csv_row(fields: list[str]) -> tuple:
+    """Brute-force typing of one order CSV row, following the delivery rules."""
+    f = fields + [""] * 7
+
+    def num(text, pattern, kind, lo=None, hi=None):
+        if not text or not re.fullmatch(pattern, text):
+            return None
+        v = kind(text)
+        return None if lo is not None and not lo <= v < hi else v
+
+    return (
+        f[0] or None,
+        f[1] or None,
+        num(f[2], r"[+-]?(\d+(\.\d*)?|\.\d+)", float),
+        num(f[3], r"[+-]?\d+", int, -(2**31), 2**31),
+        _iso(f[4] or None),
+        f[5] or None,
+        num(f[6], r"[+-]?\d+", int, -(2**31), 2**31),
+    )
+
+
+def test_file_scans_match_brute_force(spark, data_dir, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land_tables(landing, data_dir)
+    want_csv = []
+    for r in pq.read_table(os.path.join(data_dir, "order_csv_lines.parquet")).to_pylist():
+        if r["line_no"] != 1 and r["line"] != "":
+            want_csv.append(_typed_csv_row(next(csv.reader([r["line"]], delimiter=";", quotechar='"'))))
+    got_csv = [tuple(r) for r in files.scan_csv_gz(spark, landing).collect()]
+    assert sorted(got_csv, key=repr) == sorted(want_csv, key=repr)
+
+    want_json = []
+    for r in pq.read_table(os.path.join(data_dir, "payment_json_lines.parquet")).to_pylist():
+        rec = _python_json_record(r["line"])
+        if rec == "blank":
+            continue
+        rec = rec if isinstance(rec, dict) else {}
+        status = rec.get("status")
+        want_json.append((
+            rec.get("id_pedido") if isinstance(rec.get("id_pedido"), str) else None,
+            status if isinstance(status, bool) else None,
+            _iso(rec.get("data_processamento")),
+        ))
+    got_json = [(r.id_pedido, r.status, r.data_processamento) for r in files.scan_json_gz(spark, landing).collect()]
+    assert sorted(got_json, key=repr) == sorted(want_json, key=repr)

@@ -234,3 +234,22 @@ def test_fraud_features_survive_zero_and_missing_totals(spark):
     rows = {r.id_pedido: r for r in features.collect()}
     assert rows["z"].amount_over_total == 0.0 and rows["z"].amount_over_total_missing == 1.0
     assert all(rows[None][c] is not None for c in numeric)
+
+
+def test_forecast_is_least_squares_trend(tables):
+    import numpy as np
+
+    payments, lines = tables
+    monthly = {}
+    for r in m.monthly_false_declines_by_state(payments, lines).collect():
+        monthly.setdefault(r.uf, []).append((r.month, r.false_declines))
+    for r in m.false_decline_forecast(payments, lines).collect():
+        series = sorted(monthly[r.uf])[-6:]
+        ys = np.array([c for _, c in series], dtype=float)
+        if len(ys) > 1:
+            slope, intercept = np.polyfit(np.arange(len(ys)), ys, 1)
+            want = max(intercept + slope * len(ys), 0.0)
+        else:
+            want = max(ys[0], 0.0)
+        assert r.history_months == len(ys)
+        assert abs(r.forecast - want) < 1e-6

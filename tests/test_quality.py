@@ -205,3 +205,26 @@ def test_attempts_final_status(spark):
     ]
     got = {r.id_pedido: (r.attempts, r.final_status) for r in q.payment_attempts_per_order(spark.createDataFrame(rows, PAYMENT)).collect()}
     assert got == {"a": (2, True), "b": (2, None), "c": (1, None)}
+
+
+def test_status_upsert_brute_force(spark, data_dir, scratch_dir):
+    from refusalscope.operators.report import flatten_payment
+    from refusalscope.sources.tables import read_payments
+
+    table = scratch_dir + "/status"
+    got = {r.id_pedido: tuple(r) for r in plans.payment_status_upsert(spark, data_dir, table).collect()}
+    current = [tuple(r) + (0,) for r in flatten_payment(read_payments(spark, data_dir)).collect()]
+    lines = read_payment_json_lines(spark, data_dir)
+    arrivals = [tuple(r) + (1,) for r in flatten_payment(decode_payment_lines(lines)).collect()]
+    best: dict = {}
+    for row in current + arrivals:
+        if row[0] is None:
+            continue
+        rank = (row[4] is not None, row[4] or datetime.min, bool(row[3]), row[7])
+        if row[0] not in best or rank > best[row[0]][0]:
+            best[row[0]] = (rank, row[:7])
+    assert set(got) == set(best)
+    # Rows tied on the whole rank may be either one; compare the ranking fields.
+    for k, (rank, row) in best.items():
+        g = got[k]
+        assert (g[4], bool(g[3])) == (row[4], bool(row[3]))
