@@ -2,12 +2,13 @@
 
 The whole report job, from landed delivery files::
 
-    spark-submit -m refusalscope.cli report --payments s3a://bucket/pagamentos \\
-        --orders s3a://bucket/pedidos --output s3a://bucket/relatorios --year 2025
+    spark-submit --py-files refusalscope.zip refusalscope/cli.py report \\
+        --payments s3a://bucket/pagamentos --orders s3a://bucket/pedidos \\
+        --output s3a://bucket/relatorios --year 2025
 
 Any job over a folder of tables, written as Parquet::
 
-    spark-submit -m refusalscope.cli table-job refusal_rate_by_method_month \\
+    spark-submit --py-files refusalscope.zip refusalscope/cli.py table-job refusal_rate_by_method_month \\
         --data s3a://bucket/warehouse --output s3a://bucket/marts/refusal_rate
 
 The session is taken from ``spark-submit`` (master, resources and
