@@ -80,3 +80,33 @@ def run_report_job(
         return publish(spark, report, output_dir, single_file=single_file)
     finally:
         pays.unpersist()
+
+
+def report_file_selection_loss(spark: SparkSession, payments_dir: str, orders_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows that selecting files by the year in their name gets wrong.
+
+    The job reads only files named for the year; a payment processed on
+    1 January can sit in December's file, and an order's lines can sit in
+    files of another year. This compares that report with the report built
+    from all files, filtered by each row's own dates:
+
+    * ``missed``: rows of the full report absent from the file-selected one;
+    * ``extra``: rows of the file-selected report absent from the full one
+      (an order total built from only part of its lines).
+
+    Both sides are multiset differences (``exceptAll``), computed by
+    shuffling on the whole row, never collected. Order totals are compared,
+    and reported, rounded to a millionth: the same lines summed in another
+    order can differ in the last bits of a double.
+    """
+    selected = load_year_inputs(spark, payments_dir, orders_dir, year)
+    by_name = ops.refused_legitimate_report(selected["payments"], selected["order_lines"], year, sort=False)
+    everything = ops.refused_legitimate_report(
+        scan_json_gz(spark, payments_dir), scan_csv_gz(spark, orders_dir), year, sort=False
+    )
+    by_name, everything = (
+        df.withColumn("valor_total_pedido", F.round("valor_total_pedido", 6)) for df in (by_name, everything)
+    )
+    missed = everything.exceptAll(by_name).select(F.lit("missed").alias("side"), "*")
+    extra = by_name.exceptAll(everything).select(F.lit("extra").alias("side"), "*")
+    return missed.unionByName(extra)

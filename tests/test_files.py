@@ -103,11 +103,11 @@ def _land_tables(folder: str, sf_dir: str) -> None:
             write_gz(folder, name, [line for _, line in sorted(lines)])
 
 
-def _brute_force_report(sf_dir: str, year: int) -> list[tuple]:
+def _brute_force_report(sf_dir: str, year: int, by_file_name: bool = True) -> list[tuple]:
     """The yearly report computed in plain Python from the raw lines."""
     pays, totals = [], defaultdict(lambda: None)
     for r in pq.read_table(os.path.join(sf_dir, "payment_json_lines.parquet")).to_pylist():
-        if str(year) not in r["file_name"]:
+        if by_file_name and str(year) not in r["file_name"]:
             continue
         rec = _python_json_record(r["line"])
         if not isinstance(rec, dict):
@@ -121,7 +121,7 @@ def _brute_force_report(sf_dir: str, year: int) -> list[tuple]:
         method = rec.get("forma_pagamento") if isinstance(rec.get("forma_pagamento"), str) else None
         pays.append((ident, method))
     for r in pq.read_table(os.path.join(sf_dir, "order_csv_lines.parquet")).to_pylist():
-        if str(year) not in r["file_name"] or r["line_no"] == 1:
+        if (by_file_name and str(year) not in r["file_name"]) or r["line_no"] == 1:
             continue
         f = next(csv.reader([r["line"]], delimiter=";", quotechar='"')) + [""] * 7
         t = _iso(f[4] or None)
@@ -252,3 +252,23 @@ def test_file_scans_match_brute_force(spark, data_dir, scratch_dir):
         ))
     got_json = [(r.id_pedido, r.status, r.data_processamento) for r in files.scan_json_gz(spark, landing).collect()]
     assert sorted(got_json, key=repr) == sorted(want_json, key=repr)
+
+
+def test_file_selection_loss_brute_force(spark, tiny_dir, scratch_dir):
+    from collections import Counter
+
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land_tables(landing, tiny_dir)
+    by_name = Counter(_brute_force_report(tiny_dir, 2025, by_file_name=True))
+    everything = Counter(_brute_force_report(tiny_dir, 2025, by_file_name=False))
+    want = sorted(
+        [("missed",) + k for k in (everything - by_name).elements()] + [("extra",) + k for k in (by_name - everything).elements()],
+        key=repr,
+    )
+    got = sorted(
+        ((r[0], r[1], r[2], r[3], None if r[4] is None else round(r[4], 6), r[5])
+         for r in jobs.report_file_selection_loss(spark, landing, landing, 2025).collect()),
+        key=repr,
+    )
+    assert got == want
