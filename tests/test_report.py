@@ -159,3 +159,15 @@ def test_report_rows_come_sorted(spark, data_dir):
 def test_table_queries_match_sql(spark, data_dir, name):
     df = getattr(plans, name)(spark, data_dir)
     assert_same_rows(df, data_dir, getattr(plans, f"{name.upper()}_SQL"))
+
+
+def test_year_bounds_are_exact_to_the_microsecond(spark):
+    edges = [
+        ("last-2024", datetime(2024, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)),
+        ("first-2025", datetime(2025, 1, 1, tzinfo=timezone.utc)),
+        ("last-2025", datetime(2025, 12, 31, 23, 59, 59, 999999, tzinfo=timezone.utc)),
+        ("first-2026", datetime(2026, 1, 1, tzinfo=timezone.utc)),
+        ("no-time", None),
+    ]
+    df = spark.createDataFrame([pay(name, "PIX", False, ts, False) for name, ts in edges], PAYMENT)
+    assert sorted(r.id_pedido for r in ops.filter_year(df, 2025).collect()) == ["first-2025", "last-2025"]
