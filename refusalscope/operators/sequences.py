@@ -1,7 +1,7 @@
 """Time-ordered views: attempt sequences, sessions, running totals and trends.
 
 Per-key orderings (an order's attempts, a customer's orders) go through
-``ordered_scan``, which spreads a hot key over day buckets. Calendar series
+``ordered_scan``, which spreads a hot key over hour buckets. Calendar series
 (daily or monthly counts per state or method) are first aggregated to one row
 per key and period, so their windows hold at most one row per period.
 """
