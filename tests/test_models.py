@@ -226,6 +226,7 @@ def test_fraud_features_survive_zero_and_missing_totals(spark):
     from refusalscope.schemas import ORDER_LINE, PAYMENT
 
     t = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    # Made-up rows for the test: an order whose only line is free, and a payment with nothing known.
     payments = spark.createDataFrame(
         [("z", "PIX", 10.0, False, t, Row(fraude=False, score=0.1)), (None, None, None, None, None, None)], PAYMENT
     )
