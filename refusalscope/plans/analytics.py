@@ -241,10 +241,10 @@ p AS (SELECT avaliacao_fraude.score AS s, avaliacao_fraude.fraude AS f FROM paym
 tot AS (SELECT count(*) FILTER (WHERE f) AS pos, count(*) FILTER (WHERE NOT f) AS neg FROM p),
 ge AS (SELECT t.threshold, count(p.s) FILTER (WHERE p.f) AS tp, count(p.s) FILTER (WHERE NOT p.f) AS fp
        FROM t LEFT JOIN p ON p.s >= t.threshold GROUP BY t.threshold)
-SELECT ge.threshold, tp, fp, tot.pos - tp AS fn, tot.neg - fp AS tn,
+SELECT threshold, tp, fp, (SELECT pos FROM tot) - tp AS fn, (SELECT neg FROM tot) - fp AS tn,
        CASE WHEN tp + fp > 0 THEN CAST(tp AS DOUBLE) / (tp + fp) END AS precision,
-       CASE WHEN tot.pos > 0 THEN CAST(tp AS DOUBLE) / tot.pos END AS recall
-FROM ge JOIN tot ON true
+       CASE WHEN (SELECT pos FROM tot) > 0 THEN CAST(tp AS DOUBLE) / (SELECT pos FROM tot) END AS recall
+FROM ge
 """
 
 HIGH_SCORE_NOT_FLAGGED_SQL = f"""
