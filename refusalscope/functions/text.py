@@ -35,6 +35,7 @@ def full_match(c: Column | str, pattern: str) -> Column:
 
 
 def is_order_id(c: Column | str) -> Column:
+    """The text is a well-formed order id (lower-case UUID)."""
     return full_match(c, ORDER_ID_PATTERN)
 
 
@@ -44,6 +45,7 @@ def strip_blanks(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
+    """The text with Portuguese accented letters replaced by plain ones."""
     return F.translate(_col(c), ACCENTED, UNACCENTED)
 
 
@@ -59,6 +61,7 @@ def canonical_payment_method(c: Column | str) -> Column:
 
 
 def is_state_code(c: Column | str) -> Column:
+    """The text is exactly one of the 27 Brazilian state codes."""
     return _col(c).isin(*BRAZIL_STATES)
 
 

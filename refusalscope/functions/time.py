@@ -29,6 +29,7 @@ def utc_instant(text: str) -> Column:
 
 
 def year_start(year: int) -> Column:
+    """The first instant of the UTC calendar ``year``."""
     return utc_instant(f"{year:04d}-01-01T00:00:00Z")
 
 
@@ -68,6 +69,7 @@ def utc_date(c: Column | str, tz: str = "UTC") -> Column:
 
 
 def utc_year(c: Column | str) -> Column:
+    """UTC calendar year of ``c``."""
     return F.year(utc_date(c))
 
 

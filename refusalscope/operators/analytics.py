@@ -31,10 +31,16 @@ def _count_if(cond: Column) -> Column:
 
 
 def refused() -> Column:
+    """A refused payment: status false (a NULL status is not refused)."""
     return F.col("status") == F.lit(False)
 
 
 def refusal_rate_by_method_month(payments: DataFrame) -> DataFrame:
+    """Payments, refusals and false declines per UTC month and method as stored.
+
+    The refusal rate divides refusals by the payments whose status is known,
+    and is NULL when none is.
+    """
     rows = payments.where(F.col("data_processamento").isNotNull())
     agg = rows.groupBy(utc_month("data_processamento").alias("month"), "forma_pagamento").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -47,6 +53,11 @@ def refusal_rate_by_method_month(payments: DataFrame) -> DataFrame:
 
 
 def false_declines_by_state_method(report: DataFrame) -> DataFrame:
+    """Report rows, distinct orders and summed order value per state and method.
+
+    An order refused twice appears twice in the report, so its value counts
+    twice, as in the report itself.
+    """
     return report.groupBy("uf", "forma_pagamento").agg(
         F.count(F.lit(1)).alias("report_rows"),
         F.count_distinct("id_pedido").alias("orders"),
@@ -119,11 +130,17 @@ def ranked_top(df: DataFrame, order: list[Column], n: int, rank_name: str = "ran
 
 
 def top_customers_by_false_declines(customers: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the most falsely declined orders (ties by value, then id)."""
     order = [F.col("orders").desc(), F.col("value").desc_nulls_last(), F.col("ID_CLIENTE").asc()]
     return ranked_top(customers, order, n).select("rank", "ID_CLIENTE", "orders", "value")
 
 
 def top_products_by_revenue(order_lines: DataFrame, year: int, n: int = 20) -> DataFrame:
+    """The ``n`` products with the highest line revenue among lines created in ``year``.
+
+    Products are grouped by their exact text; ties break by product text in
+    byte order.
+    """
     lines = order_lines.where(in_utc_year("DATA_CRIACAO", year) & F.col("PRODUTO").isNotNull())
     per_product = lines.groupBy("PRODUTO").agg(
         F.sum(line_amount()).alias("revenue"), F.sum("QUANTIDADE").cast("bigint").alias("units")
@@ -133,6 +150,11 @@ def top_products_by_revenue(order_lines: DataFrame, year: int, n: int = 20) -> D
 
 
 def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
+    """How many orders have 1, 2, 3, ... distinct lines, per UTC year of the order.
+
+    Repeated lines are removed first; an order's year is that of its earliest
+    creation time, and orders with no time are skipped.
+    """
     from refusalscope.operators.quality import dedup_order_lines
 
     per_order = (
@@ -146,6 +168,7 @@ def basket_size_distribution(order_lines: DataFrame) -> DataFrame:
 
 
 def payment_lag_by_method(payments: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Seconds from order creation to payment per method: count, min, max, mean, negatives."""
     lags = seconds_lag(payments, order_lines)
     lag = F.col("lag_seconds")
     return lags.groupBy("forma_pagamento").agg(
@@ -158,6 +181,7 @@ def payment_lag_by_method(payments: DataFrame, order_lines: DataFrame) -> DataFr
 
 
 def late_settlements(payments: DataFrame, order_lines: DataFrame, days: int = 5) -> DataFrame:
+    """Payments processed more than ``days`` days after their order was created."""
     lags = seconds_lag(payments, order_lines)
     late = F.unix_micros("data_processamento") > F.unix_micros("created_at") + F.lit(days * MICROS_PER_DAY)
     return lags.where(late).select(
@@ -167,6 +191,10 @@ def late_settlements(payments: DataFrame, order_lines: DataFrame, days: int = 5)
 
 
 def score_band_distribution(payments: DataFrame) -> DataFrame:
+    """Payments per tenth of the fraud score, verdict and status.
+
+    Scores outside [0, 1] are skipped and a score of 1.0 joins the 0.9 band.
+    """
     score = F.col("avaliacao_fraude.score")
     rows = payments.where(score.isNotNull() & (score >= 0) & (score <= 1))
     band = F.least(F.floor(score * 10), F.lit(9)) / F.lit(10.0)
@@ -213,6 +241,7 @@ def score_threshold_confusion(payments: DataFrame, thresholds: list[float] | Non
 
 
 def high_score_not_flagged(payments: DataFrame, cutoff: float = 0.8) -> DataFrame:
+    """Refused payments judged legitimate although their fraud score is at least ``cutoff``."""
     score = F.col("avaliacao_fraude.score")
     return payments.where(is_refused_legitimate() & (score >= F.lit(cutoff))).select(
         "id_pedido", "forma_pagamento", "valor_pagamento", "data_processamento", score.alias("score")
@@ -220,6 +249,7 @@ def high_score_not_flagged(payments: DataFrame, cutoff: float = 0.8) -> DataFram
 
 
 def hourly_refusal_profile(payments: DataFrame, tz: str = BRAZIL_TIME_ZONE) -> DataFrame:
+    """Payments, refusals and false declines by local weekday and hour in ``tz``."""
     rows = payments.where(F.col("data_processamento").isNotNull() & F.col("status").isNotNull())
     agg = rows.groupBy(
         iso_weekday("data_processamento", tz).alias("weekday"), local_hour("data_processamento", tz).alias("hour")
@@ -232,6 +262,7 @@ def hourly_refusal_profile(payments: DataFrame, tz: str = BRAZIL_TIME_ZONE) -> D
 
 
 def customer_order_stats(order_lines: DataFrame) -> DataFrame:
+    """Per customer and UTC year: distinct orders, lines, units, spend and spend per order."""
     rows = order_lines.where(F.col("ID_CLIENTE").isNotNull() & F.col("DATA_CRIACAO").isNotNull())
     agg = rows.groupBy("ID_CLIENTE", utc_year("DATA_CRIACAO").alias("year")).agg(
         F.count_distinct("ID_PEDIDO").alias("orders"),
@@ -244,6 +275,7 @@ def customer_order_stats(order_lines: DataFrame) -> DataFrame:
 
 
 def product_revenue_by_state(order_lines: DataFrame) -> DataFrame:
+    """Lines, units and revenue per UTC month, state and product."""
     rows = order_lines.where(F.col("DATA_CRIACAO").isNotNull())
     return rows.groupBy(utc_month("DATA_CRIACAO").alias("month"), "UF", "PRODUTO").agg(
         F.count(F.lit(1)).alias("lines"),

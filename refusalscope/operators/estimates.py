@@ -32,6 +32,7 @@ def distinct_estimate(c: str, lg_k: int = DISTINCT_LG_K) -> Column:
 
 
 def approx_distinct_customers_by_state(order_lines: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct customers per UTC month and state, from one HLL sketch per group."""
     rows = order_lines.where(F.col("ID_CLIENTE").isNotNull() & F.col("DATA_CRIACAO").isNotNull())
     return rows.groupBy(utc_month("DATA_CRIACAO").alias("month"), "UF").agg(
         distinct_estimate("ID_CLIENTE", lg_k).alias("customers_est")
@@ -39,6 +40,7 @@ def approx_distinct_customers_by_state(order_lines: DataFrame, lg_k: int = DISTI
 
 
 def approx_distinct_orders_by_month(payments: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct paid-for orders per UTC month and method, from one HLL sketch per group."""
     rows = payments.where(F.col("id_pedido").isNotNull() & F.col("data_processamento").isNotNull())
     return rows.groupBy(utc_month("data_processamento").alias("month"), "forma_pagamento").agg(
         distinct_estimate("id_pedido", lg_k).alias("orders_est")
@@ -46,6 +48,11 @@ def approx_distinct_orders_by_month(payments: DataFrame, lg_k: int = DISTINCT_LG
 
 
 def approx_amount_quantiles_by_method(payments: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of payment amounts per UTC year and method.
+
+    The exact row count comes with them; each value is one present in the
+    group, within ``n / accuracy`` ranks of the exact quantile.
+    """
     rows = payments.where(F.col("valor_pagamento").isNotNull() & F.col("data_processamento").isNotNull())
     agg = rows.groupBy(utc_year("data_processamento").alias("year"), "forma_pagamento").agg(
         F.count(F.lit(1)).alias("n"),
@@ -57,6 +64,7 @@ def approx_amount_quantiles_by_method(payments: DataFrame, accuracy: int = QUANT
 
 
 def approx_lag_quantiles_by_method(payments: DataFrame, order_lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 95th percentile of the order-to-payment lag per method."""
     lags = seconds_lag(payments, order_lines)
     agg = lags.groupBy("forma_pagamento").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("lag_seconds", [0.5, 0.95], accuracy).alias("__q")

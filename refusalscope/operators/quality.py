@@ -57,6 +57,7 @@ def payment_rules() -> list[tuple[str, Column]]:
 
 
 def order_line_rules() -> list[tuple[str, Column]]:
+    """Rules for an order line, in reporting order."""
     id_ = F.col("ID_PEDIDO")
     return [
         ("missing_id", id_.isNull()),
@@ -76,14 +77,17 @@ def validate_payments(payments: DataFrame) -> DataFrame:
 
 
 def validate_order_lines(order_lines: DataFrame) -> DataFrame:
+    """Order lines with ``reasons``; an empty list means the row is valid."""
     return tag_reasons(order_lines.select(*ORDER_LINE_COLUMNS), order_line_rules())
 
 
 def quarantined(tagged: DataFrame) -> DataFrame:
+    """The rows that break at least one rule."""
     return tagged.where(F.size("reasons") > 0)
 
 
 def clean(tagged: DataFrame) -> DataFrame:
+    """The rows that break no rule, without the ``reasons`` column."""
     return tagged.where(F.size("reasons") == 0).drop("reasons")
 
 
@@ -174,6 +178,7 @@ def dedup_payments(payments: DataFrame) -> DataFrame:
 
 
 def dedup_order_lines(order_lines: DataFrame) -> DataFrame:
+    """Each distinct order line once (NULL equal to NULL); idempotent."""
     return order_lines.select(*ORDER_LINE_COLUMNS).distinct()
 
 
@@ -243,6 +248,11 @@ def order_creation(order_lines: DataFrame) -> DataFrame:
 
 
 def payment_amount_mismatch(payments: DataFrame, order_lines: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Payments whose amount differs from their order's total by more than ``tolerance``.
+
+    The order total sums all lines of the exact id, in any state or time;
+    payments or orders without an amount are not listed.
+    """
     totals = order_value_by_id(order_lines).where(F.col("order_total").isNotNull())
     pays = payments.where(F.col("valor_pagamento").isNotNull()).select("id_pedido", "valor_pagamento")
     joined = pays.join(totals, pays["id_pedido"] == totals["ID_PEDIDO"], "inner")
@@ -253,6 +263,7 @@ def payment_amount_mismatch(payments: DataFrame, order_lines: DataFrame, toleran
 
 
 def payments_before_order(payments: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Payments processed before their order's earliest creation time, with the lead in seconds."""
     created = order_creation(order_lines)
     pays = payments.where(F.col("data_processamento").isNotNull()).select("id_pedido", "data_processamento")
     joined = pays.join(created, pays["id_pedido"] == created["ID_PEDIDO"], "inner")

@@ -144,6 +144,7 @@ def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
 
 
 def qualifying_payments(payments: DataFrame, year: int) -> DataFrame:
+    """Payments processed in the UTC ``year`` that were refused although judged legitimate."""
     return filter_refused_legitimate(filter_year(payments, year, "data_processamento"))
 
 

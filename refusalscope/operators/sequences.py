@@ -54,6 +54,7 @@ def rolling_7day_false_declines(payments: DataFrame, order_lines: DataFrame) ->
 
 
 def month_over_month_false_declines(payments: DataFrame) -> DataFrame:
+    """Monthly false declines per method, empty months filled, with the change from the month before."""
     fd = payments.where(is_refused_legitimate() & F.col("data_processamento").isNotNull())
     counts = fd.groupBy("forma_pagamento", utc_month("data_processamento").alias("month")).agg(
         F.count(F.lit(1)).alias("false_declines")
@@ -77,6 +78,7 @@ def state_rank_by_month(all_years: DataFrame) -> DataFrame:
 
 
 def top_states_per_method(report: DataFrame, n: int = 3) -> DataFrame:
+    """For each method, the ``n`` states with the most report rows (ties by state text, NULL last)."""
     per_pair = report.groupBy("forma_pagamento", "uf").agg(F.count(F.lit(1)).alias("report_rows"))
     w = Window.partitionBy("forma_pagamento").orderBy(F.col("report_rows").desc(), F.col("uf").asc_nulls_last())
     ranked = per_pair.withColumn("position", F.row_number().over(w).cast("int"))
@@ -95,6 +97,7 @@ def customer_orders(order_lines: DataFrame) -> DataFrame:
 
 
 def running_customer_spend(order_lines: DataFrame) -> DataFrame:
+    """Each customer's orders in time order with their rank and cumulative spend."""
     orders = customer_orders(order_lines)
     scanned = ordered_scan(
         orders,
@@ -168,6 +171,7 @@ def attempt_sequence(payments: DataFrame) -> DataFrame:
 
 
 def payment_attempt_sequence(payments: DataFrame) -> DataFrame:
+    """Each order's distinct payment attempts numbered in time order, with the gap to the previous one."""
     seq = attempt_sequence(payments)
     return seq.select(
         "id_pedido",

@@ -18,110 +18,137 @@ def _report(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
 
 
 def refusal_rate_by_method_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly payments, refusals, false declines and refusal rate per method."""
     return a.refusal_rate_by_method_month(read_payments(spark, data_dir))
 
 
 def false_declines_by_state_method(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Report rows, orders and value of the year's false declines per state and method."""
     return a.false_declines_by_state_method(_report(spark, data_dir, year))
 
 
 def false_decline_value_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value lost each month to false declines of orders never approved."""
     return a.false_decline_value_by_month(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def state_method_pivot(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The year's report rows per state, one column per canonical method plus other."""
     return a.state_method_pivot(_report(spark, data_dir, year))
 
 
 def false_declines_rollup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The year's report rows and value per state and method, with subtotals and a total."""
     return a.false_declines_rollup(_report(spark, data_dir, year))
 
 
 def customer_false_declines(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per customer, the year's falsely declined orders and their value."""
     return a.customer_false_declines(_report(spark, data_dir, year), read_order_lines(spark, data_dir))
 
 
 def top_customers_by_false_declines(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The ten customers with the most falsely declined orders in the year."""
     return a.top_customers_by_false_declines(customer_false_declines(spark, data_dir, year))
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The twenty products with the highest line revenue in the year."""
     return a.top_products_by_revenue(read_order_lines(spark, data_dir), year)
 
 
 def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per number of distinct lines, per year."""
     return a.basket_size_distribution(read_order_lines(spark, data_dir))
 
 
 def payment_lag_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-to-payment lag per method: count, minimum, maximum, mean, negatives."""
     return a.payment_lag_by_method(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def late_settlements(spark: SparkSession, data_dir: str, days: int = 5) -> DataFrame:
+    """Payments settled more than ``days`` days after their order was created."""
     return a.late_settlements(read_payments(spark, data_dir), read_order_lines(spark, data_dir), days)
 
 
 def score_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per score tenth, fraud verdict and status."""
     return a.score_band_distribution(read_payments(spark, data_dir))
 
 
 def score_threshold_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision and recall of the score at thresholds 0.05 to 0.95."""
     return a.score_threshold_confusion(read_payments(spark, data_dir))
 
 
 def high_score_not_flagged(spark: SparkSession, data_dir: str, cutoff: float = 0.8) -> DataFrame:
+    """Refused-but-legitimate payments with a fraud score of at least ``cutoff``."""
     return a.high_score_not_flagged(read_payments(spark, data_dir), cutoff)
 
 
 def hourly_refusal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refusals and false declines by weekday and hour, Brazilian local time."""
     return a.hourly_refusal_profile(read_payments(spark, data_dir))
 
 
 def customer_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and year: orders, lines, units, spend and spend per order."""
     return a.customer_order_stats(read_order_lines(spark, data_dir))
 
 
 def product_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, units and revenue per month, state and product."""
     return a.product_revenue_by_state(read_order_lines(spark, data_dir))
 
 
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals above their state's mean plus three standard deviations."""
     return a.order_value_outliers(read_order_lines(spark, data_dir))
 
 
 def rolling_7day_false_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily false declines per state with a trailing seven-day total."""
     return s.rolling_7day_false_declines(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def running_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's cumulative spend after each order, in time order."""
     return s.running_customer_spend(read_order_lines(spark, data_dir))
 
 
 def month_over_month_false_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly false declines per method with the change from the month before."""
     return s.month_over_month_false_declines(read_payments(spark, data_dir))
 
 
 def state_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States ranked each month by the value of their false declines."""
     return s.state_rank_by_month(all_years_report(read_payments(spark, data_dir), read_order_lines(spark, data_dir)))
 
 
 def top_states_per_method(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """For each method, the three states with the most report rows in the year."""
     return s.top_states_per_method(_report(spark, data_dir, year))
 
 
 def customer_purchase_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Each customer's orders grouped into sessions split by ``gap_minutes`` of inactivity."""
     return s.customer_purchase_sessions(read_order_lines(spark, data_dir), gap_minutes)
 
 
 def payment_attempt_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's payment attempts numbered in time order, with the gap between them."""
     return s.payment_attempt_sequence(read_payments(spark, data_dir))
 
 
 def method_switch_after_refusal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retries after a refusal by refused and retry method, with approvals."""
     return s.method_switch_after_refusal(read_payments(spark, data_dir))
 
 
 def false_decline_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of falsely declined orders later approved, per month and method."""
     return a.false_decline_recovery_rate(read_payments(spark, data_dir))
 
 

@@ -34,6 +34,7 @@ def validate_payments(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined order lines; return the quarantine with its reasons."""
     tagged = q.validate_order_lines(read_order_lines(spark, data_dir))
     _, quarantine = q.split_write(tagged, _out(spark, output_dir, "order-lines-validated"))
     return read_parquet_or_empty(spark, quarantine, tagged.schema)
@@ -48,15 +49,18 @@ def malformed_json_lines(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def csv_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order CSV rows whose fields do not fit the schema, with every problem named."""
     return q.csv_row_errors(read_order_csv_lines(spark, data_dir))
 
 
 def file_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows filed under a year other than the UTC year they were processed in."""
     decoded = decode_payment_lines(read_payment_json_lines(spark, data_dir), keep=("file_name",))
     return q.file_year_mismatch(decoded)
 
 
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment records that arrived more than once, with their number of copies."""
     return q.duplicate_payments(read_payments(spark, data_dir))
 
 
@@ -68,42 +72,52 @@ def dedup_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct order line once."""
     return q.dedup_order_lines(read_order_lines(spark, data_dir))
 
 
 def normalize_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment-method spelling with its canonical method and use count."""
     return q.normalize_payment_methods(read_payments(spark, data_dir))
 
 
 def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments naming an order id that no order line has."""
     return q.orphan_payments(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with lines but no payment attempt."""
     return q.unpaid_orders(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def order_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose lines disagree on state or creation time."""
     return q.order_line_conflicts(read_order_lines(spark, data_dir))
 
 
 def payment_amount_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments whose amount differs from their order's total by more than a cent."""
     return q.payment_amount_mismatch(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def payments_before_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments processed before their order was created."""
     return q.payments_before_order(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def id_case_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids that match only when case and outer spaces are ignored."""
     return q.id_case_mismatches(read_payments(spark, data_dir), read_order_lines(spark, data_dir))
 
 
 def payment_attempts_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, refusals, approvals and the final status of each order."""
     return q.payment_attempts_per_order(read_payments(spark, data_dir))
 
 
 def recovered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders first refused and later approved, with the time to recover."""
     return q.recovered_orders(read_payments(spark, data_dir))
 
 
@@ -125,6 +139,7 @@ def current_version(spark: SparkSession, table_dir: str) -> int | None:
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of the status table."""
     v = current_version(spark, table_dir)
     if v is None:
         raise FileNotFoundError(f"no committed version in {table_dir}")

@@ -31,27 +31,33 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def filter_refused_legitimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments refused although judged legitimate, in any year."""
     return ops.filter_refused_legitimate(read_payments(spark, data_dir))
 
 
 def filter_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Payments processed in the UTC ``year``."""
     return ops.filter_year(read_payments(spark, data_dir), year)
 
 
 def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines with their amount, unit price times quantity."""
     return ops.line_totals(read_order_lines(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order totals per (order id, state, creation time) over all order lines."""
     return ops.order_totals(read_order_lines(spark, data_dir))
 
 
 def join_payments_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment paired with every order line of the same exact order id."""
     payments, lines = _inputs(spark, data_dir)
     return ops.join_payments_orders(ops.flatten_payment(payments), lines)
 
 
 def report_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All payments joined to all order totals, in the five report columns."""
     payments, lines = _inputs(spark, data_dir)
     totals = ops.order_totals(lines)
     return ops.report_projection(ops.join_payments_orders(payments.select("id_pedido", "forma_pagamento"), totals))
@@ -64,21 +70,25 @@ def refused_legitimate_report(spark: SparkSession, data_dir: str, year: int = DE
 
 
 def require_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of payments and order lines; fails naming an empty one."""
     payments, lines = _inputs(spark, data_dir)
     return checks.require_non_empty(spark, {"payments": payments, "order_lines": lines})
 
 
 def stage_counts(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Rows left after each step of the year's report."""
     payments, lines = _inputs(spark, data_dir)
     return checks.stage_counts(payments, lines, year)
 
 
 def sort_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The year's report with each row's 1-based position in report order."""
     payments, lines = _inputs(spark, data_dir)
     return ops.report_positions(ops.refused_legitimate_report(payments, lines, year, sort=False))
 
 
 def report_preview(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the year's report in report order."""
     payments, lines = _inputs(spark, data_dir)
     return ops.report_preview(ops.refused_legitimate_report(payments, lines, year, sort=False), n)
 
@@ -101,6 +111,7 @@ def publish(spark: SparkSession, report: DataFrame, output_dir: str, single_file
 
 
 def publish_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, output_dir: str | None = None) -> DataFrame:
+    """Publish the year's report to ``<output_dir>/fraud_report`` and return it read back."""
     payments, lines = _inputs(spark, data_dir)
     out = output_dir or fresh_dir(spark, "published-report")
     return publish(spark, ops.refused_legitimate_report(payments, lines, year, sort=False), out)
@@ -156,6 +167,7 @@ def publish_all_years(spark: SparkSession, report: DataFrame, output_dir: str) -
 
 
 def report_all_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The report of every year, labelled and written one folder per year, read back."""
     payments, lines = _inputs(spark, data_dir)
     out = output_dir or fresh_dir(spark, "report-by-year")
     return publish_all_years(spark, all_years_report(payments, lines), out)

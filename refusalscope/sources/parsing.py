@@ -42,6 +42,7 @@ def payment_record(line: Column | str) -> Column:
 
 
 def is_blank(line: Column | str) -> Column:
+    """The line holds nothing but white space."""
     line = F.col(line) if isinstance(line, str) else line
     return F.trim(F.regexp_replace(line, r"\s", " ")) == ""
 

@@ -13,10 +13,12 @@ from refusalscope.schemas import ORDER_LINE_COLUMNS, PAYMENT_COLUMNS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder as a lazy Parquet scan."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

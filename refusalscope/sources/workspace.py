@@ -36,6 +36,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 
@@ -54,6 +55,7 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` on their file system; returns whether it happened."""
     fs, hsrc = _fs(spark, src)
     _, hdst = _fs(spark, dst)
     return bool(fs.rename(hsrc, hdst))
