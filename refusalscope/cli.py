@@ -58,17 +58,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: list[str] | None = None) -> int:
-    """Run one command; returns the process exit code."""
+def run(spark: SparkSession, argv: list[str]) -> None:
+    """Run one command in an existing session (raises on failure)."""
     args = _parser().parse_args(argv)
+    if args.command == "report":
+        jobs.run_report_job(spark, args.payments, args.orders, args.output, args.year, args.single_file)
+    else:
+        TABLE_JOBS[args.name](spark, args.data).write.mode("overwrite").parquet(args.output)
+        log.info("wrote %s to %s", args.name, args.output)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Run one command in its own session; returns the process exit code."""
+    argv = list(sys.argv[1:] if argv is None else argv)
+    command = _parser().parse_args(argv).command
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"refusalscope-{args.command}").getOrCreate()
+    spark = SparkSession.builder.appName(f"refusalscope-{command}").getOrCreate()
     try:
-        if args.command == "report":
-            jobs.run_report_job(spark, args.payments, args.orders, args.output, args.year, args.single_file)
-        else:
-            TABLE_JOBS[args.name](spark, args.data).write.mode("overwrite").parquet(args.output)
-            log.info("wrote %s to %s", args.name, args.output)
+        run(spark, argv)
         return 0
     except Exception:
         log.exception("job failed")
