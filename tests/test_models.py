@@ -254,3 +254,29 @@ def test_forecast_is_least_squares_trend(tables):
             want = max(ys[0], 0.0)
         assert r.history_months == len(ys)
         assert abs(r.forecast - want) < 1e-6
+
+
+def _brute_pairs(baskets: dict, min_orders: int) -> dict:
+    pairs = Counter()
+    for items in baskets.values():
+        for a, b in combinations(sorted(set(items), key=lambda x: x.encode()), 2):
+            pairs[(a, b)] += 1
+    return {k: v for k, v in pairs.items() if v >= min_orders}
+
+
+@pytest.mark.parametrize("min_orders", [3, 1])
+def test_co_purchased_with_a_hot_order(spark, min_orders):
+    from refusalscope.schemas import ORDER_LINE
+
+    # Made-up baskets: small orders over a few products, and one huge order
+    # holding most rows that also contains those products.
+    pool = [f"p{i}" for i in range(8)]
+    baskets = {f"o{k}": [pool[k % 8], pool[(k + 1) % 8], pool[(k * 3) % 8]] for k in range(40)}
+    baskets["huge"] = pool + [f"bulk{i}" for i in range(300)]
+    rows = [(o, p, 1.0, 1, None, "SP", 1) for o, items in baskets.items() for p in items]
+    lines = spark.createDataFrame(rows, ORDER_LINE)
+    got = {(r.product_a, r.product_b): r.orders for r in e.co_purchased_products(lines, min_orders, hot_share=0.5).collect()}
+    # Products must themselves be in enough orders, as in the library.
+    order_count = Counter(p for items in baskets.values() for p in set(items))
+    frequent = {o: [p for p in items if order_count[p] >= min_orders] for o, items in baskets.items()}
+    assert got == _brute_pairs(frequent, min_orders)
