@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-
 from refusalscope.functions.text import canonical_payment_method, is_order_id, parse_double, parse_int
 from refusalscope.functions.time import (
     iso_weekday,
