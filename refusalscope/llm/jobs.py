@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refusalscope.llm.decontamination import contained_items
 from refusalscope.llm.exact import exact_duplicates
+from refusalscope.llm.mixing import mix
 from refusalscope.llm.simhash import near_duplicates
 from refusalscope.llm.urls import judge_urls
 from refusalscope.sources.tables import read_table
@@ -39,3 +41,16 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_duplicates(read_table(spark, data_dir, "documents"), words=4, max_distance=4)
     code = F.lower(F.lpad(F.hex("code"), 16, "0"))
     return groups.select(F.col("id").alias("doc_id"), code.alias("fingerprint"), "component_id")
+
+
+def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from each document."""
+    return mix(read_table(spark, data_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", "taken"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold at least four fifths of a benchmark item's five-word shingles."""
+    pairs = contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return pairs.select(F.col("id").alias("doc_id"), "item_id", "n_shingles", "n_found", "containment")
