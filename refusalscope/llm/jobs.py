@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refusalscope.llm.decontamination import contained_items
 from refusalscope.llm.exact import exact_duplicates
+from refusalscope.llm.html_text import html_main_text
 from refusalscope.llm.mixing import mix
 from refusalscope.llm.simhash import near_duplicates
+from refusalscope.llm.toxicity import ToxicityModel, fit_toxicity
 from refusalscope.llm.urls import judge_urls
 from refusalscope.sources.tables import read_table
 
+#: Documents from this score on are toxic.
+TOXIC_SCORE = 0.3
+
 #: Host, path and verdict of the site rules.
 SITE_RULES = [
     ("net", "/", "block"),
@@ -54,3 +59,32 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least four fifths of a benchmark item's five-word shingles."""
     pairs = contained_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return pairs.select(F.col("id").alias("doc_id"), "item_id", "n_shingles", "n_found", "containment")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    return pages.select("page_id", "url", html_main_text(F.col("html")).alias("text")).withColumn("n_chars", F.length("text"))
+
+
+def in_test_fold(doc_id: Column) -> Column:
+    """Documents whose labels are kept for testing: a quarter, by the checksum of their id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted on the labelled documents outside the test fold."""
+    known = labels.where(~in_test_fold(F.col("doc_id"))).select("doc_id", "toxic")
+    return fit_toxicity(documents.select("doc_id", "text").join(known, "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether its label was kept for testing."""
+    documents = read_table(spark, data_dir, "documents")
+    model = toxicity_model(documents, read_table(spark, data_dir, "labels"))
+    return model.score(documents.select("doc_id", "text")).select(
+        "doc_id",
+        in_test_fold(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+    )
