@@ -9,6 +9,7 @@ from refusalscope.llm.decontamination import contained_items
 from refusalscope.llm.exact import exact_duplicates
 from refusalscope.llm.html_text import html_main_text
 from refusalscope.llm.mixing import mix
+from refusalscope.llm.repeats import remove_repeats
 from refusalscope.llm.simhash import near_duplicates
 from refusalscope.llm.toxicity import ToxicityModel, fit_toxicity
 from refusalscope.llm.urls import judge_urls
@@ -88,3 +89,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur more than once."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=200, keep_first=False)
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

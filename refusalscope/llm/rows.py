@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +38,20 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     path = fresh_dir(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Regroup the batches of a partition sorted by ``keys`` so that none ends inside a group."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
+        if held and last.all() and (held[-1][keys].iloc[-1] == batch[keys].iloc[-1]).all():
+            held.append(batch)
+            continue
+        if held or not last.all():
+            yield pd.concat([*held, batch[~last]], ignore_index=True)
+        held = [batch[last]]
+    if held:
+        yield pd.concat(held, ignore_index=True)

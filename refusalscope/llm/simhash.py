@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refusalscope.llm.components import connected_components
-from refusalscope.llm.rows import ROW, numbered, stored, without
+from refusalscope.llm.rows import ROW, numbered, stored, whole_groups, without
 
 FAN_OUT = 16
 #: Pairs of fingerprint and node that a search holds at once.
@@ -144,29 +144,14 @@ def linked_codes(codes: np.ndarray, group: np.ndarray, max_distance: int) -> tup
 def _links(keyed: DataFrame, max_distance: int) -> DataFrame:
     """Links between the codes of each key; ``keyed`` is dealt and sorted by key."""
 
-    def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []  # the last key of a batch may go on in the next
-
-        def search(parts: list[pd.DataFrame]) -> pd.DataFrame:
-            rows = pd.concat(parts)
-            changed = (rows[["place", "bits"]].to_numpy()[1:] != rows[["place", "bits"]].to_numpy()[:-1]).any(axis=1)
-            group = np.concatenate(([0], np.cumsum(changed)))
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, ["place", "bits"]):
+            keys = rows[["place", "bits"]].to_numpy()
+            group = np.concatenate(([0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))))
             a, b = linked_codes(rows["code"].to_numpy().view(np.uint64), group, max_distance)
-            return pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
+            yield pd.DataFrame({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = (batch["place"] == batch["place"].iloc[-1]) & (batch["bits"] == batch["bits"].iloc[-1])
-            if last.all() and held and held[-1][["place", "bits"]].iloc[-1].equals(batch[["place", "bits"]].iloc[-1]):
-                held.append(batch)
-                continue
-            yield search([*held, batch[~last]]) if held or not last.all() else pd.DataFrame({"a": [], "b": []}, dtype="int64")
-            held = [batch[last]]
-        if held:
-            yield search(held)
-
-    return keyed.mapInPandas(of_batches, "a long, b long")
+    return keyed.mapInPandas(search, "a long, b long")
 
 
 def near_duplicates(
