@@ -13,7 +13,9 @@ from refusalscope.llm.repeats import remove_repeats
 from refusalscope.llm.simhash import near_duplicates
 from refusalscope.llm.toxicity import ToxicityModel, fit_toxicity
 from refusalscope.llm.urls import judge_urls
+from refusalscope.llm.warc import read_archives, write_archives
 from refusalscope.sources.tables import read_table
+from refusalscope.sources.workspace import fresh_dir
 
 #: Documents from this score on are toxic.
 TOXIC_SCORE = 0.3
@@ -97,3 +99,17 @@ def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, then read the archives back, one row per page."""
+    folder = fresh_dir(spark, "warc")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = read_archives(spark, folder, with_payload=False).where("damage is null")
+
+    def page(urn: str) -> Column:
+        return F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).try_cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )

@@ -174,10 +174,14 @@ def remove_repeats(
                 yield runs.assign(**{ROW: numbers[runs.pop("text")]})
 
     runs = source.select(ROW, "text").mapInPandas(runs_of, f"{ROW} long, at int, n int, lead int, anchor long, content long")
-    shared_anchors = runs.groupBy("anchor").count().where("count > 1")
+    # Counts are stored before they are joined, so that Spark can split the rows of a very common key.
+    shared_anchors = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     runs = stored(runs.join(shared_anchors, "anchor", "left_semi"), "anchored-runs")
-    contents = runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct(ROW, "at", "n", "lead")).alias("first")
+    contents = stored(
+        runs.groupBy("anchor", "content").agg(
+            F.count("*").alias("copies"), F.min(F.struct(ROW, "at", "n", "lead")).alias("first")
+        ),
+        "run-contents",
     )
     copied = runs.join(contents.where("copies > 1"), ["anchor", "content"])
     if keep_first:
