@@ -24,11 +24,6 @@ def numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn(ROW, F.monotonically_increasing_id())
 
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of a stored table whose number is not in ``dropped``."""
-    return numbered(rows).join(dropped.select(ROW), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns])
-
-
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """``rows`` written to the cluster's shared working folder and read back.
 
@@ -40,6 +35,16 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of a stored table whose number is not in ``dropped``.
+
+    The dropped numbers are stored first, so that Spark knows their size when it
+    plans the join: it moves the rows themselves only if the numbers are many.
+    """
+    gone = stored(dropped.select(ROW), "dropped-rows")
+    return numbered(rows).join(gone, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns])
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Regroup the batches of a partition sorted by ``keys`` so that none ends inside a group."""
     held: list[pd.DataFrame] = []

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from refusalscope.llm.exact import exact_duplicates
-from refusalscope.llm.rows import ROW, numbered
+from refusalscope.llm.rows import ROW, numbered, stored
 
 SEPARATOR = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
@@ -76,7 +76,8 @@ def write_archives(
         )
     )
     again = exact_duplicates(pages.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{html_col}`").alias("html")), "id", "html")
-    again = again.where("not kept").select(ROW, F.col("keep_id").alias("first_id"), F.lit(True).alias("again"))
+    # Stored first: where repeats are few, Spark sees it and leaves the pages in place.
+    again = stored(again.where("not kept").select(ROW, F.col("keep_id").alias("first_id"), F.lit(True).alias("again")), "repeated-pages")
     rows = source.join(again, ROW, "left").withColumn("size", F.octet_length("html"))
     revisit = F.coalesce("again", F.lit(False)) & (F.col("size") >= least_revisit_bytes)
     body = F.concat(F.lit(HTTP_HEAD), F.when(revisit, F.lit("")).otherwise(F.col("html")))
@@ -131,6 +132,8 @@ def parse_record(read, at: int, end: int) -> tuple[dict, int] | str:
     stop = head.find(b"\r\n\r\n")
     if stop < 0:
         return "headers do not end"
+    if _VERSION.search(head, 1, stop + 2):
+        return "headers are cut off"
     lines = head[:stop].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
