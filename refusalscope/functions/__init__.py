@@ -1,39 +1 @@
-"""Column expressions shared by the operators (built-in Spark functions only)."""
-
-from refusalscope.functions.text import (
-    canonical_payment_method,
-    is_order_id,
-    is_state_code,
-    normalized_order_id,
-    parse_double,
-    parse_int,
-)
-from refusalscope.functions.time import (
-    in_utc_year,
-    iso_weekday,
-    local_hour,
-    parse_iso_timestamp,
-    seconds_between,
-    utc_date,
-    utc_month,
-    utc_year,
-    whole_seconds_between,
-)
-
-__all__ = [
-    "canonical_payment_method",
-    "in_utc_year",
-    "is_order_id",
-    "is_state_code",
-    "iso_weekday",
-    "local_hour",
-    "normalized_order_id",
-    "parse_double",
-    "parse_int",
-    "parse_iso_timestamp",
-    "seconds_between",
-    "utc_date",
-    "utc_month",
-    "utc_year",
-    "whole_seconds_between",
-]
+"""Column expressions: calendar arithmetic, text rules and literals."""

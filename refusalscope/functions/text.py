@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from refusalscope.schemas import BRAZIL_STATES, PAYMENT_METHODS
 
+# Patterns end in \z: in Java, $ also matches before a final line break.
+
 # A well-formed order id: lower-case UUID text, 8-4-4-4-12 hex digits.
-ORDER_ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+ORDER_ID_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 
 # Accented capitals and small letters that appear in Portuguese text, and the
 # plain letters they fold to.
@@ -16,27 +18,17 @@ ACCENTED = "ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑáàâãäéèêëí
 UNACCENTED = "AAAAAEEEEIIIIOOOOOUUUUCNaaaaaeeeeiiiiooooouuuucn"
 
 # Literals of numbers as they may appear in a delivery.
-DECIMAL_POINT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+DECIMAL_POINT_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_LITERAL = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def full_match(c: Column | str, pattern: str) -> Column:
-    """``c`` matches ``pattern`` as a whole, with no trailing newline allowed.
-
-    Java's ``$`` also matches before a final line terminator, so the text must
-    additionally carry no newline.
-    """
-    c = _col(c)
-    return c.rlike(pattern) & ~c.contains("\n")
-
-
 def is_order_id(c: Column | str) -> Column:
     """The text is a well-formed order id (lower-case UUID)."""
-    return full_match(c, ORDER_ID_PATTERN)
+    return _col(c).rlike(ORDER_ID_PATTERN)
 
 
 def strip_blanks(c: Column | str) -> Column:
@@ -45,8 +37,8 @@ def strip_blanks(c: Column | str) -> Column:
 
 
 def fold_accents(c: Column | str) -> Column:
-    """The text with Portuguese accented letters replaced by plain ones."""
-    return F.translate(_col(c), ACCENTED, UNACCENTED)
+    """The text with Portuguese accented letters replaced by plain ones, combining accents removed."""
+    return F.regexp_replace(F.translate(_col(c), ACCENTED, UNACCENTED), r"\p{M}+", "")
 
 
 def canonical_payment_method(c: Column | str) -> Column:
@@ -68,13 +60,13 @@ def is_state_code(c: Column | str) -> Column:
 def parse_double(c: Column | str) -> Column:
     """Double of a decimal-point literal; anything else (``12,50``) is NULL."""
     c = _col(c)
-    return F.when(full_match(c, DECIMAL_POINT_NUMBER), c.try_cast("double"))
+    return F.when(c.rlike(DECIMAL_POINT_NUMBER), c.try_cast("double"))
 
 
 def parse_int(c: Column | str) -> Column:
     """32-bit integer of an integer literal; ``2.0`` or overflow give NULL."""
     c = _col(c)
-    return F.when(full_match(c, INTEGER_LITERAL), c.try_cast("int"))
+    return F.when(c.rlike(INTEGER_LITERAL), c.try_cast("int"))
 
 
 def normalized_order_id(c: Column | str) -> Column:

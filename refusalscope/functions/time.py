@@ -102,7 +102,7 @@ def whole_seconds_between(later: Column | str, earlier: Column | str) -> Column:
 # space, an optional fraction of up to nine digits and an optional zone 'Z' or
 # +HH:MM / -HH:MM. Anything else is not a time.
 ISO_TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -113,5 +113,5 @@ def parse_iso_timestamp(text: Column | str) -> Column:
     session time zone never enters. Impossible dates (month 13) give NULL.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    zoned = F.when(t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})\z"), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_TIMESTAMP_PATTERN), zoned.try_cast("timestamp"))

@@ -117,23 +117,21 @@ def stable_uniform(cols: list[str], seed: int) -> Column:
 def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
     """A Bernoulli sample of ``fraction`` of each stratum, never empty for a stratum.
 
-    Each row draws a number from ``stable_uniform``; rows under ``fraction``
-    are kept, and so is the row with the smallest draw of each stratum
-    (found with a grouped minimum, one row per stratum), so that every stratum
-    is represented. Strata are never collected.
+    Each row draws a number from ``stable_uniform``; rows that repeat each other
+    are numbered and draw one by one. Rows under ``fraction`` are kept, and so is
+    the row with the smallest draw of each stratum (found with a grouped minimum,
+    one row per stratum), so that every stratum is represented.
     """
     cols = df.columns
-    drawn = df.withColumn("__u", stable_uniform(cols, seed))
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    each = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
+    drawn = each.withColumn("__u", stable_uniform([*cols, "__copy"], seed))
     smallest = drawn.groupBy(F.col(stratum).alias("__s")).agg(F.min("__u").alias("__umin"))
     joined = drawn.join(smallest, F.col(stratum).eqNullSafe(F.col("__s")), "inner")
     kept = joined.where((F.col("__u") < F.lit(fraction)) | (F.col("__u") == F.col("__umin")))
     return kept.select(*cols)
 
 
-# An order is hot when it holds more than this share of all (order, product) rows.
-HOT_ORDER_SHARE = 0.001
-
-
 def _pairs_within_orders(rows: DataFrame) -> DataFrame:
     """``(product_a, product_b, orders)`` for products together in an order, a < b."""
     a = rows.select(F.col("ID_PEDIDO").alias("__o"), F.col("PRODUTO").alias("product_a"))
@@ -142,24 +140,14 @@ def _pairs_within_orders(rows: DataFrame) -> DataFrame:
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def co_purchased_products(
-    order_lines: DataFrame, min_orders: int | None = None, support: float = 0.001, hot_share: float = HOT_ORDER_SHARE
-) -> DataFrame:
+def co_purchased_products(order_lines: DataFrame, min_orders: int | None = None, support: float = 0.001) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders (A-priori).
 
-    Only products that are themselves in enough orders can form a frequent
-    pair, so baskets are first cut down to those products. Pairs are formed
-    within ordinary orders and counted with a keyed aggregation.
-
-    Hot orders, holding more than ``hot_share`` of all rows (at most
-    ``1 / hot_share`` of them), never have their pairs enumerated: with ``h``
-    hot orders, a pair must already be in ``min_orders - h`` ordinary orders
-    to reach the support, so only such candidate pairs are checked for
-    membership in the hot orders. When ``h`` alone could reach the support,
-    pairs are formed in every order, which is then the only exact way.
-
-    Runs one small job to read the support threshold and the number of hot
-    orders (two numbers).
+    Without ``min_orders`` the limit is ``support`` times the number of orders,
+    two at least. Only products that are themselves in enough orders can form a
+    frequent pair, so baskets are first cut down to those products. A basket has
+    at most the mean number of products per order divided by ``support`` of
+    them, which bounds the pairs of the largest order whatever the data's size.
     """
     baskets = (
         order_lines.where(F.col("ID_PEDIDO").isNotNull() & F.col("PRODUTO").isNotNull())
@@ -167,40 +155,10 @@ def co_purchased_products(
         .distinct()
     )
     if min_orders is None:
-        # max(2, ceil(support x number of orders)), as a scalar subquery.
         n_orders = baskets.agg(F.count_distinct("ID_PEDIDO")).scalar()
         threshold = F.greatest(F.lit(2), F.ceil(F.lit(support) * n_orders))
     else:
         threshold = F.lit(min_orders)
     frequent = baskets.groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= threshold)
     kept = baskets.join(frequent.select("PRODUTO"), "PRODUTO", "left_semi")
-
-    sizes = kept.groupBy("ID_PEDIDO").agg(F.count(F.lit(1)).alias("__m"))
-    total_rows = sizes.agg(F.sum("__m")).scalar()
-    hot = sizes.where(F.col("__m") > F.lit(hot_share) * total_rows).select(F.col("ID_PEDIDO").alias("__h"))
-    stats = kept.sparkSession.range(1).select(
-        threshold.cast("long").alias("t"), hot.agg(F.count(F.lit(1))).scalar().alias("h")
-    ).first()
-    t, h = int(stats["t"]), int(stats["h"])
-    if h == 0 or h >= t:
-        counted = _pairs_within_orders(kept)
-        return counted.where(F.col("orders") >= t)
-
-    # At most 1 / hot_share hot orders: a bounded list to broadcast.
-    hot_ids = F.broadcast(hot)
-    ordinary = kept.join(hot_ids, F.col("ID_PEDIDO") == F.col("__h"), "left_anti")
-    in_hot = kept.join(hot_ids, F.col("ID_PEDIDO") == F.col("__h"), "left_semi")
-    candidates = _pairs_within_orders(ordinary).where(F.col("orders") >= t - h)
-    ha = in_hot.select(F.col("ID_PEDIDO").alias("__ha"), F.col("PRODUTO").alias("__pa"))
-    hb = in_hot.select(F.col("ID_PEDIDO").alias("__hb"), F.col("PRODUTO").alias("__pb"))
-    hot_counts = (
-        candidates.select("product_a", "product_b")
-        .join(ha, F.col("product_a") == F.col("__pa"))
-        .join(hb, (F.col("product_b") == F.col("__pb")) & (F.col("__ha") == F.col("__hb")))
-        .groupBy(F.col("product_a").alias("__a"), F.col("product_b").alias("__b"))
-        .agg(F.count(F.lit(1)).alias("__hot"))
-    )
-    totals = candidates.join(
-        hot_counts, (F.col("product_a") == F.col("__a")) & (F.col("product_b") == F.col("__b")), "left"
-    ).select("product_a", "product_b", (F.col("orders") + F.coalesce(F.col("__hot"), F.lit(0))).alias("orders"))
-    return totals.where(F.col("orders") >= t)
+    return _pairs_within_orders(kept).where(F.col("orders") >= threshold)

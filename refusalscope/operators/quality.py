@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from refusalscope.functions.text import (
     canonical_payment_method,
-    full_match,
     is_order_id,
     is_state_code,
     normalized_order_id,
     DECIMAL_POINT_NUMBER,
     INTEGER_LITERAL,
 )
-from refusalscope.functions.time import ISO_TIMESTAMP_PATTERN, seconds_between, utc_year, whole_seconds_between
+from refusalscope.functions.time import parse_iso_timestamp, seconds_between, utc_year, whole_seconds_between
 from refusalscope.operators.report import flatten_payment, line_amount
 from refusalscope.schemas import ORDER_LINE_COLUMNS, PAYMENT_COLUMNS, PAYMENT_METHODS
 from refusalscope.sources.parsing import order_csv_field_count, order_csv_fields
@@ -126,12 +125,12 @@ def csv_row_errors(lines: DataFrame) -> DataFrame:
     fields = [F.col(f"{f}.f{i}") for i in range(1, 9)]
     n_fields = F.col("__n")
     price, qty, ts, cust = fields[2], fields[3], fields[4], fields[6]
-    cust_ok = full_match(cust, INTEGER_LITERAL) & cust.try_cast("int").isNotNull()
+    cust_ok = cust.rlike(INTEGER_LITERAL) & cust.try_cast("int").isNotNull()
     rules = [
         ("field_count", n_fields != 7),
-        ("bad_price", price.isNull() | ~full_match(price, DECIMAL_POINT_NUMBER)),
-        ("bad_quantity", qty.isNull() | ~full_match(qty, INTEGER_LITERAL)),
-        ("bad_time", ts.isNull() | ~full_match(ts, ISO_TIMESTAMP_PATTERN)),
+        ("bad_price", price.isNull() | ~price.rlike(DECIMAL_POINT_NUMBER)),
+        ("bad_quantity", qty.isNull() | ~qty.rlike(INTEGER_LITERAL)),
+        ("bad_time", parse_iso_timestamp(ts).isNull()),
         ("bad_customer", cust.isNull() | ~cust_ok),
     ]
     tagged = tag_reasons(rows, rules)
@@ -375,6 +374,8 @@ def latest_status(current: DataFrame, arrivals: DataFrame) -> DataFrame:
         ts.alias("t"),
         F.coalesce(F.col("status"), F.lit(False)).alias("approved"),
         F.col("__new").alias("new"),
+        # Attempts that still tie are told apart by their other values, so that row order never decides.
+        "forma_pagamento", "valor_pagamento", "fraude", "score",
     )
     winner = F.max_by(F.struct(*cols[1:]), rank)
     merged = union.where(F.col("id_pedido").isNotNull()).groupBy("id_pedido").agg(winner.alias("__w"))

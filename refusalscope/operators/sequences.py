@@ -1,7 +1,7 @@
 """Time-ordered views: attempt sequences, sessions, running totals and trends.
 
 Per-key orderings (an order's attempts, a customer's orders) go through
-``ordered_scan``, which spreads a hot key over hour buckets. Calendar series
+``ordered_scan``, which spreads each key over hour buckets. Calendar series
 (daily or monthly counts per state or method) are first aggregated to one row
 per key and period, so their windows hold at most one row per period.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.functions.time import MICROS_PER_SECOND, seconds_between, utc_date, utc_month
-from refusalscope.operators.ordered import bucketed_scan, hour_bucket, ordered_scan, split_hot_keys, window_scan
+from refusalscope.operators.ordered import hour_bucket, ordered_scan
 from refusalscope.operators.quality import dedup_payments
 from refusalscope.operators.report import is_refused_legitimate, line_amount
 
@@ -124,22 +124,11 @@ def customer_purchase_sessions(order_lines: DataFrame, gap_minutes: int = 30) ->
     order = [F.col("t").asc(), F.col("ID_PEDIDO").asc()]
     gap = F.lit(gap_minutes * 60 * MICROS_PER_SECOND)
 
-    def flag_starts(df: DataFrame) -> DataFrame:
-        starts = F.col("__prev").isNull() | (F.unix_micros("t") - F.unix_micros("__prev") > gap)
-        return df.withColumn("__start", F.when(starts, F.col("t"))).drop("__prev")
-
-    # Hot customers are found once; each side then runs its two ordered passes
-    # (previous event, then the latest session start so far).
-    cold, hot = split_hot_keys(events, ["ID_CLIENTE"])
-    cold_sessions = window_scan(
-        flag_starts(window_scan(cold, ["ID_CLIENTE"], order, previous={"__prev": "t"})),
-        ["ID_CLIENTE"], order, running_max={"session_start": "__start"},
-    )
-    hot_sessions = bucketed_scan(
-        flag_starts(bucketed_scan(hot, ["ID_CLIENTE"], order, hour_bucket("t"), previous={"__prev": "t"})),
-        ["ID_CLIENTE"], order, hour_bucket("t"), running_max={"session_start": "__start"},
-    )
-    sessions = cold_sessions.unionByName(hot_sessions)
+    with_previous = ordered_scan(events, ["ID_CLIENTE"], order, hour_bucket("t"), previous={"__prev": "t"})
+    starts = F.col("__prev").isNull() | (F.unix_micros("t") - F.unix_micros("__prev") > gap)
+    flagged = with_previous.withColumn("__start", F.when(starts, F.col("t"))).drop("__prev")
+    # The latest start so far is the start of the event's session.
+    sessions = ordered_scan(flagged, ["ID_CLIENTE"], order, hour_bucket("t"), running_max={"session_start": "__start"})
     return sessions.groupBy("ID_CLIENTE", "session_start").agg(
         F.max("t").alias("session_end"),
         F.count_distinct("ID_PEDIDO").alias("orders"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from refusalscope.operators import checks
 from refusalscope.operators import report as ops
 from refusalscope.plans.report import publish
+from refusalscope.schemas import REPORT_COLUMNS
 from refusalscope.sources.files import scan_csv_gz, scan_json_gz
 
 log = logging.getLogger(__name__)
@@ -94,19 +95,19 @@ def report_file_selection_loss(spark: SparkSession, payments_dir: str, orders_di
     * ``extra``: rows of the file-selected report absent from the full one
       (an order total built from only part of its lines).
 
-    Both sides are multiset differences (``exceptAll``), computed by
-    shuffling on the whole row, never collected. Order totals are compared,
-    and reported, rounded to a millionth: the same lines summed in another
-    order can differ in the last bits of a double.
+    Each report is computed once: equal rows are counted with +1 for the full
+    report and -1 for the file-selected one, and what does not cancel out is
+    returned. Order totals are compared, and reported, rounded to a millionth:
+    the same lines summed in another order can differ in the last bits of a double.
     """
     selected = load_year_inputs(spark, payments_dir, orders_dir, year)
     by_name = ops.refused_legitimate_report(selected["payments"], selected["order_lines"], year, sort=False)
     everything = ops.refused_legitimate_report(
         scan_json_gz(spark, payments_dir), scan_csv_gz(spark, orders_dir), year, sort=False
     )
-    by_name, everything = (
-        df.withColumn("valor_total_pedido", F.round("valor_total_pedido", 6)) for df in (by_name, everything)
-    )
-    missed = everything.exceptAll(by_name).select(F.lit("missed").alias("side"), "*")
-    extra = by_name.exceptAll(everything).select(F.lit("extra").alias("side"), "*")
-    return missed.unionByName(extra)
+    both = everything.withColumn("__sign", F.lit(1)).unionByName(by_name.withColumn("__sign", F.lit(-1)))
+    both = both.withColumn("valor_total_pedido", F.round("valor_total_pedido", 6))
+    left = both.groupBy(*REPORT_COLUMNS).agg(F.sum("__sign").alias("__left")).where("__left != 0")
+    side = F.when(F.col("__left") > 0, F.lit("missed")).otherwise(F.lit("extra"))
+    each = left.select(side.alias("side"), *REPORT_COLUMNS, F.explode(F.sequence(F.lit(1), F.abs("__left"))).alias("__copy"))
+    return each.drop("__copy")

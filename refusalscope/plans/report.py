@@ -9,17 +9,19 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from refusalscope.functions.time import utc_year
 from refusalscope.operators import checks, report as ops
 from refusalscope.schemas import REPORT, REPORT_COLUMNS
-from refusalscope.sources.sinks import read_csv_export
+from refusalscope.sources.sinks import read_csv_export, read_parquet_or_empty
 from refusalscope.sources.sinks import sink_csv as write_csv
 from refusalscope.sources.sinks import sink_parquet as write_parquet
 from refusalscope.sources.tables import read_order_lines, read_payments
-from refusalscope.sources.workspace import fresh_dir
+from refusalscope.sources.workspace import fresh_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -148,38 +150,47 @@ def all_years_report(payments: DataFrame, order_lines: DataFrame) -> DataFrame:
     )
 
 
-def publish_all_years(spark: SparkSession, report: DataFrame, output_dir: str) -> DataFrame:
-    """Write each year's rows to ``report_year=Y`` folders, replacing only the years present.
+def publish_all_years(spark: SparkSession, report: DataFrame, output_dir: str, years: list[int]) -> DataFrame:
+    """Write each year's rows to a ``report_year=Y`` folder, replacing exactly the given years.
 
-    A global sort by year and report order spreads every year over many
+    A year without rows loses its old ones; years not given are left alone. A
+    global sort by year and report order spreads every year over many
     writer tasks (a year is never funnelled into one task) while each task's
     files stay sorted.
     """
-    sorted_rows = report.orderBy(F.col("report_year"), *ops.report_order())
+    rows = report.where(F.col("report_year").isin(years)).orderBy(F.col("report_year"), *ops.report_order())
     (
-        sorted_rows.write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_year")
         .parquet(output_dir)
     )
-    back = spark.read.parquet(output_dir)
-    return back.select(F.col("report_year").cast("int").alias("report_year"), *REPORT_COLUMNS)
+    written = {r[0] for r in report.select("report_year").distinct().collect()}
+    for year in sorted(set(years) - written):
+        spark.createDataFrame([], REPORT).write.mode("overwrite").parquet(f"{output_dir}/report_year={year}")
+    schema = T.StructType([*REPORT.fields, T.StructField("report_year", T.IntegerType(), True)])
+    return read_parquet_or_empty(spark, output_dir, schema).select("report_year", *REPORT_COLUMNS)
 
 
 def report_all_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The report of every year, labelled and written one folder per year, read back."""
+    """The report of every year with payments, written one folder per year and read back."""
     payments, lines = _inputs(spark, data_dir)
     out = output_dir or fresh_dir(spark, "report-by-year")
-    return publish_all_years(spark, all_years_report(payments, lines), out)
+    paid_in = payments.where("data_processamento is not null").select(utc_year("data_processamento")).distinct()
+    report = stored(all_years_report(payments, lines), "report-of-all-years")
+    return publish_all_years(spark, report, out, [r[0] for r in paid_in.collect()])
 
 
 def sink_parquet(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Write the report to a fresh folder: overwrite, overwrite, append; read it back."""
     payments, lines = _inputs(spark, data_dir)
-    report = ops.refused_legitimate_report(payments, lines, year)
+    report = ops.refused_legitimate_report(payments, lines, year).persist(StorageLevel.MEMORY_AND_DISK)
     target = fresh_dir(spark, "parquet-sink")
-    for mode in ("overwrite", "overwrite", "append"):
-        write_parquet(report, target, mode, single_file=True)
+    try:
+        for mode in ("overwrite", "overwrite", "append"):
+            write_parquet(report, target, mode, single_file=True)
+    finally:
+        report.unpersist()
     return spark.read.schema(REPORT).parquet(target)
 
 

@@ -68,15 +68,6 @@ REPORT = T.StructType(
 
 REPORT_COLUMNS = [f.name for f in REPORT.fields]
 
-# Raw delivery lines: one row per text line of a landed file.
-RAW_LINES = T.StructType(
-    [
-        T.StructField("file_name", T.StringType(), False),
-        T.StructField("line_no", T.LongType(), False),
-        T.StructField("line", T.StringType(), False),
-    ]
-)
-
 # Header line of every order CSV file.
 ORDER_CSV_HEADER = "ID_PEDIDO;PRODUTO;VALOR_UNITARIO;QUANTIDADE;DATA_CRIACAO;UF;ID_CLIENTE"
 

@@ -1,20 +1 @@
-"""Sources and sinks: typed tables, delivery files, raw lines, Parquet and CSV output."""
-
-from refusalscope.sources.files import file_manifest, scan_csv_gz, scan_json_gz, scan_year_files
-from refusalscope.sources.parsing import decode_order_lines, decode_payment_lines, malformed_payment_lines
-from refusalscope.sources.sinks import sink_csv, sink_parquet
-from refusalscope.sources.tables import read_order_lines, read_payments
-
-__all__ = [
-    "decode_order_lines",
-    "decode_payment_lines",
-    "file_manifest",
-    "malformed_payment_lines",
-    "read_order_lines",
-    "read_payments",
-    "scan_csv_gz",
-    "scan_json_gz",
-    "scan_year_files",
-    "sink_csv",
-    "sink_parquet",
-]
+"""Reading and writing: tables, delivery files, sinks and working folders."""

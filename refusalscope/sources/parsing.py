@@ -26,19 +26,36 @@ from refusalscope.functions.text import parse_double, parse_int
 from refusalscope.functions.time import parse_iso_timestamp
 from refusalscope.schemas import ORDER_LINE_COLUMNS, PAYMENT_JSON
 
-_WRAPPED_PAYMENT = T.ArrayType(PAYMENT_JSON)
+# Text fields are read as variants, which keep the JSON type of their value.
+_WRAPPED_PAYMENT = T.ArrayType(
+    T.StructType([T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in PAYMENT_JSON])
+)
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+#: An element put behind the record, to see that the line ended where the record did.
+_END = "\u0001end"
 
 
 def payment_record(line: Column | str) -> Column:
     """The decoded payment struct of a JSON line, NULL when the line is malformed.
 
-    The line is parsed inside ``[...]``: a single well-formed object yields an
-    array of one element, while trailing text or several objects make the
-    array invalid (or longer than one), which a plain parse would accept.
+    The line is parsed as the first of two elements of an array. Only a single
+    well-formed object leaves exactly that object and the known second element;
+    trailing text, several objects or a stray bracket do not. A text field whose
+    value is not a JSON string is NULL.
     """
     line = F.col(line) if isinstance(line, str) else line
-    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit("]")), _WRAPPED_PAYMENT, {"mode": "PERMISSIVE"})
-    return F.when(F.size(wrapped) == 1, F.element_at(wrapped, 1))
+    end = f',{{"id_pedido":"\\u0001{_END[1:]}"}}]'
+    wrapped = F.from_json(F.concat(F.lit("["), line, F.lit(end)), _WRAPPED_PAYMENT, _STRICT_JSON)
+
+    def text(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+    record = F.element_at(wrapped, 1)
+    fields = [
+        (text(record[f.name]) if isinstance(f.dataType, T.StringType) else record[f.name]).alias(f.name) for f in PAYMENT_JSON
+    ]
+    whole = (F.size(wrapped) == 2) & record.isNotNull() & (text(F.get(wrapped, F.lit(1))["id_pedido"]) == _END)
+    return F.when(whole, F.struct(*fields))
 
 
 def is_blank(line: Column | str) -> Column:
@@ -104,7 +121,8 @@ _MISSING = "\u0000missing"
 def order_csv_field_count(line: Column | str) -> Column:
     """Number of ``;``-separated fields of a CSV line, separators inside quotes excluded."""
     line = F.col(line) if isinstance(line, str) else line
-    outside_quotes = F.regexp_replace(line, r'"([^"]|"")*"', "")
+    # Only a quote that opens a field quotes; a doubled quote inside continues it.
+    outside_quotes = F.regexp_replace(line, r'(^|;)(?:"[^"]*+")++', "$1")
     return F.length(outside_quotes) - F.length(F.regexp_replace(outside_quotes, ";", "")) + 1
 
 
@@ -118,16 +136,3 @@ def order_csv_fields(line: Column | str) -> Column:
     schema = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(1, _FIELD_PROBE_WIDTH + 1)])
     opts = dict(ORDER_CSV_OPTIONS, nullValue=_MISSING, emptyValue="")
     return F.from_csv(line, schema.simpleString(), opts)
-
-
-def decode_order_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed order lines from CSV text lines that are not headers.
-
-    Callers drop header lines (line 1 of each file) before decoding.
-    """
-    fields = "__fields"
-    parsed = lines.select(*keep, order_csv_fields(line_col).alias(fields))
-    text = parsed.select(
-        *keep, *[F.col(f"{fields}.f{i + 1}").alias(name) for i, name in enumerate(ORDER_LINE_COLUMNS)]
-    )
-    return type_order_fields(text, keep)

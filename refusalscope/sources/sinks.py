@@ -68,6 +68,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType, header
         .option("header", str(header).lower())
         .option("sep", separator)
         .option("emptyValue", _EMPTY_MARK)
+        .option("multiLine", "true")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
     )

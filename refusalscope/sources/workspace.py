@@ -9,17 +9,23 @@ fresh one created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, registering a local one if unset."""
+    """The session's shared checkpoint folder; a local session without one gets a fresh folder.
+
+    On a cluster the setting is required: executors do not see each other's disks.
+    """
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="refusalscope-"))
     return sc.getCheckpointDir()
 
@@ -54,8 +60,12 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst`` on their file system; returns whether it happened."""
-    fs, hsrc = _fs(spark, src)
-    _, hdst = _fs(spark, dst)
-    return bool(fs.rename(hsrc, hdst))
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    A result that several steps use is computed once this way, and what a lost
+    executor held can be read again.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -58,7 +58,6 @@ def test_ordered_scan_spreads_a_hot_key(spark):
     got = ordered_scan(
         df, ["k"], [F.col("t").asc(), F.col("v").asc()], day_bucket("t"),
         row_number="rn", previous={"prev_v": "v"}, running_sum={"cum": "v"}, running_max={"mx": "v"},
-        hot_share=0.5,  # "hot" holds most rows and takes the bucketed path; "cold" the plain window
     ).collect()
     by_key: dict = {}
     for k, t, v in sorted(rows, key=lambda r: (r[0] or "", r[1], r[2])):

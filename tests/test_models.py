@@ -238,22 +238,28 @@ def test_fraud_features_survive_zero_and_missing_totals(spark):
 
 
 def test_forecast_is_least_squares_trend(tables):
+    """Every state is forecast for the same month, over its whole history with empty months as zero."""
     import numpy as np
 
     payments, lines = tables
+
+    def index(month):
+        return month.year * 12 + month.month
+
     monthly = {}
     for r in m.monthly_false_declines_by_state(payments, lines).collect():
-        monthly.setdefault(r.uf, []).append((r.month, r.false_declines))
+        monthly.setdefault(r.uf, {})[index(r.month)] = r.false_declines
+    last = payments.agg({"data_processamento": "max"}).first()[0]
+    stale = 0
     for r in m.false_decline_forecast(payments, lines).collect():
-        series = sorted(monthly[r.uf])[-6:]
-        ys = np.array([c for _, c in series], dtype=float)
-        if len(ys) > 1:
-            slope, intercept = np.polyfit(np.arange(len(ys)), ys, 1)
-            want = max(intercept + slope * len(ys), 0.0)
-        else:
-            want = max(ys[0], 0.0)
+        counts = monthly[r.uf]
+        stale += max(counts) < index(last) - 1
+        ys = np.array([counts.get(i, 0) for i in range(min(counts), index(last) + 1)], dtype=float)
+        want = np.polyval(np.polyfit(np.arange(len(ys)), ys, 1), len(ys)) if len(ys) > 1 else ys[0]
+        assert index(r.forecast_month) == index(last) + 1
         assert r.history_months == len(ys)
-        assert abs(r.forecast - want) < 1e-6
+        assert abs(r.forecast - max(want, 0.0)) < 1e-6
+    assert stale, "no state whose last false decline is months old"
 
 
 def _brute_pairs(baskets: dict, min_orders: int) -> dict:
@@ -275,7 +281,7 @@ def test_co_purchased_with_a_hot_order(spark, min_orders):
     baskets["huge"] = pool + [f"bulk{i}" for i in range(300)]
     rows = [(o, p, 1.0, 1, None, "SP", 1) for o, items in baskets.items() for p in items]
     lines = spark.createDataFrame(rows, ORDER_LINE)
-    got = {(r.product_a, r.product_b): r.orders for r in e.co_purchased_products(lines, min_orders, hot_share=0.5).collect()}
+    got = {(r.product_a, r.product_b): r.orders for r in e.co_purchased_products(lines, min_orders).collect()}
     # Products must themselves be in enough orders, as in the library.
     order_count = Counter(p for items in baskets.values() for p in set(items))
     frequent = {o: [p for p in items if order_count[p] >= min_orders] for o, items in baskets.items()}

@@ -27,71 +27,80 @@ def line(id_, price, qty, ts, uf, product="p", cust=1):
 
 
 @pytest.fixture()
-def scenario(spark):
+def shop(spark):
+    """A made-up shop: a buyer who pays at the second try, a split order and a late slip."""
     payments = spark.createDataFrame(
         [
-            pay("123", "PIX", False, utc(2025, 1, 15), False, 0.1),
-            pay("456", "CARTAO_CREDITO", True, utc(2025, 1, 16), False, 0.2),
-            pay("789", "BOLETO", False, utc(2025, 1, 17), True, 0.9),
-            pay("101", "PIX", False, utc(2024, 12, 15), False, 0.15),
+            pay("tea-set", "CARTAO_CREDITO", False, utc(2025, 6, 3, 14), False, 0.42),
+            pay("tea-set", "PIX", True, utc(2025, 6, 3, 15), False, 0.4),
+            pay("bicycle", "BOLETO", False, utc(2025, 11, 28, 9), False, 0.05),
+            pay("phone", "CARTAO_CREDITO", False, utc(2025, 8, 9), True, 0.97),
+            pay("lamp", "BOLETO", False, utc(2026, 1, 4), False, 0.2),
         ],
         PAYMENT,
     )
     lines = spark.createDataFrame(
         [
-            line("123", 500.0, 2, utc(2025, 1, 15), "SP"),
-            line("456", 1000.0, 2, utc(2025, 1, 16), "RJ"),
-            line("789", 750.0, 2, utc(2025, 1, 17), "MG"),
-            line("101", 400.0, 2, utc(2024, 12, 15), "RS"),
+            line("tea-set", 12.25, 6, utc(2025, 6, 3, 13), "BA", "cup"),
+            line("tea-set", 80.0, 1, utc(2025, 6, 3, 13), "BA", "pot"),
+            line("bicycle", 1800.5, 1, utc(2025, 11, 27), "PR"),
+            line("bicycle", 35.0, 2, utc(2025, 11, 27), "SC", "lock"),
+            line("phone", 2999.0, 1, utc(2025, 8, 8), "AM"),
+            line("lamp", 60.0, 3, utc(2025, 12, 30), "GO"),
         ],
         ORDER_LINE,
     )
     return payments, lines
 
 
-def test_filter_refused_legitimate_ignores_year(scenario):
-    payments, _ = scenario
-    ids = sorted(r.id_pedido for r in ops.filter_refused_legitimate(payments).collect())
-    assert ids == ["101", "123"]
+def test_refused_and_legitimate_payments_of_any_year(shop):
+    kept = ops.filter_refused_legitimate(shop[0]).collect()
+    assert sorted((r.id_pedido, r.forma_pagamento) for r in kept) == [
+        ("bicycle", "BOLETO"), ("lamp", "BOLETO"), ("tea-set", "CARTAO_CREDITO"),
+    ]
 
 
-def test_filter_year(scenario):
-    payments, _ = scenario
-    ids = sorted(r.id_pedido for r in ops.filter_year(payments, 2025).collect())
-    assert ids == ["123", "456", "789"]
+def test_payments_of_a_year(shop):
+    per_year = {y: ops.filter_year(shop[0], y).count() for y in (2024, 2025, 2026)}
+    assert per_year == {2024: 0, 2025: 4, 2026: 1}
 
 
-def test_order_totals(scenario):
-    _, lines = scenario
-    totals = {r.ID_PEDIDO: r.valor_total_pedido for r in ops.order_totals(lines).collect()}
-    assert totals == {"123": 1000.0, "456": 2000.0, "789": 1500.0, "101": 800.0}
+def test_an_order_is_totalled_per_state(shop):
+    totals = {(r.ID_PEDIDO, r.UF): r.valor_total_pedido for r in ops.order_totals(shop[1]).collect()}
+    assert totals == {
+        ("tea-set", "BA"): 153.5, ("bicycle", "PR"): 1800.5, ("bicycle", "SC"): 70.0, ("phone", "AM"): 2999.0, ("lamp", "GO"): 180.0,
+    }
 
 
-def test_report_single_row(scenario):
-    payments, lines = scenario
-    rows = ops.refused_legitimate_report(payments, lines, 2025).collect()
-    assert [tuple(r) for r in rows] == [("123", "SP", "PIX", 1000.0, datetime(2025, 1, 15))]
+def test_report_of_the_shop(shop):
+    rows = ops.refused_legitimate_report(*shop, 2025).collect()
+    assert [tuple(r)[:4] for r in rows] == [
+        ("tea-set", "BA", "CARTAO_CREDITO", 153.5), ("bicycle", "PR", "BOLETO", 1800.5), ("bicycle", "SC", "BOLETO", 70.0),
+    ]
+    assert rows[0].data_pedido == datetime(2025, 6, 3, 13)
+    assert ops.refused_legitimate_report(*shop, 2026).count() == 0
 
 
-def test_report_projection_columns(scenario):
-    payments, lines = scenario
-    joined = ops.join_payments_orders(payments, ops.order_totals(lines))
-    out = ops.report_projection(joined)
+def test_every_payment_meets_every_total_of_its_order(shop):
+    payments, lines = shop
+    out = ops.report_projection(ops.join_payments_orders(payments, ops.order_totals(lines)))
     assert out.columns == ["id_pedido", "uf", "forma_pagamento", "valor_total_pedido", "data_pedido"]
-    assert out.count() == 4
+    assert sorted(r.id_pedido for r in out.collect()) == ["bicycle", "bicycle", "lamp", "phone", "tea-set", "tea-set"]
 
 
 def test_sort_order(spark):
+    """State first (NULL, then byte order), then method, then order time, then id."""
+    wanted = [
+        ("n", None, "PIX", 9), ("d", " BA", "PIX", 1), ("m", "AC", None, 5), ("k", "AC", "BOLETO", 7), ("a", "AC", "PIX", 2),
+        ("c", "AC", "PIX", 2), ("b", "AC", "PIX", 3), ("e", "TO", "BOLETO", 1), ("f", "ac", "BOLETO", 1),
+    ]
     rows = spark.createDataFrame(
-        [("1", "SP", "PIX", 1.0, utc(2025, 1, 1)), ("2", "RJ", "CARTAO_CREDITO", 1.0, utc(2025, 1, 1)),
-         ("3", "SP", "BOLETO", 1.0, utc(2025, 1, 1)), ("4", "RJ", "PIX", 1.0, utc(2025, 1, 1)),
-         ("5", None, "PIX", 1.0, utc(2025, 1, 1)), ("6", "sp", "PIX", 1.0, utc(2025, 1, 1)),
-         ("7", " SP", "PIX", 1.0, utc(2025, 1, 1))],
+        [(i, uf, method, 1.0, utc(2025, 4, day)) for i, uf, method, day in sorted(wanted)],
         "id_pedido string, uf string, forma_pagamento string, valor_total_pedido double, data_pedido timestamp",
     )
-    assert [r.id_pedido for r in ops.sort_report(rows).collect()] == ["5", "7", "2", "4", "3", "1", "6"]
-    positions = [(r.pos, r.id_pedido) for r in ops.report_positions(rows).collect()]
-    assert positions == list(enumerate(["5", "7", "2", "4", "3", "1", "6"], start=1))
+    ids = [w[0] for w in wanted]
+    assert [r.id_pedido for r in ops.sort_report(rows).collect()] == ids
+    assert [(r.pos, r.id_pedido) for r in ops.report_positions(rows).collect()] == list(enumerate(ids, start=1))
 
 
 def test_edge_cases(spark):
@@ -128,8 +137,8 @@ def test_edge_cases(spark):
     assert got == sorted([("d", "SP", 20.0), ("d", "SP", 20.0), ("d", "RJ", None), ("d", "RJ", None), ("f", None, 5.0)])
 
 
-def test_year_is_utc_whatever_the_session_zone(spark, scenario):
-    payments, _ = scenario
+def test_year_is_utc_whatever_the_session_zone(spark, shop):
+    payments, _ = shop
     edge = spark.createDataFrame([pay("x", "PIX", False, datetime(2026, 1, 1, 2, 30, tzinfo=timezone.utc), False)], PAYMENT)
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
