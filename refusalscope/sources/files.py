@@ -8,10 +8,11 @@ one task, and scans scale with the number of files delivered.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from refusalscope.schemas import ORDER_LINE_TEXT
+from refusalscope.schemas import ORDER_LINE, ORDER_LINE_TEXT
 from refusalscope.sources.parsing import ORDER_CSV_OPTIONS, decode_payment_lines, type_order_fields
 
 PAYMENT_EXTENSION = ".json.gz"
@@ -43,6 +44,41 @@ def read_payment_text(spark: SparkSession, folder: str, year: int | None = None)
     return text.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
 
 
+def _read_with_schema(reader: DataFrameReader, kind: str, pattern: str, schema: StructType | str, options: dict | None) -> DataFrame:
+    try:
+        return reader.schema(schema).options(**(options or {})).format(kind).load(pattern)
+    except AnalysisException as err:
+        raise _not_found(pattern, err) from err
+
+
+def read_json(spark: SparkSession, folder: str, schema: StructType | str, options: dict | None = None, name_contains: str | int | None = None) -> DataFrame:
+    """Gzip JSON Lines files read with the caller's schema and reader options.
+
+    ``options`` are those of Spark's JSON reader; ``mode=FAILFAST`` stops with an
+    error at a broken row.
+    """
+    return _read_with_schema(spark.read, "json", file_glob(folder, PAYMENT_EXTENSION, name_contains), schema, options)
+
+
+def read_csv(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str = ORDER_LINE,
+    separator: str = ";",
+    options: dict | None = None,
+    name_contains: str | int | None = None,
+) -> DataFrame:
+    """Gzip CSV files with a header line, read with the caller's schema, separator and reader options.
+
+    Fields bind by position. Text keeps its outer white space and may hold
+    separators, quotes and line breaks inside double quotes. ``options`` are
+    those of Spark's CSV reader; ``mode=FAILFAST`` stops at a broken row.
+    """
+    dialect = {**ORDER_CSV_OPTIONS, "sep": separator, "header": "true", "enforceSchema": "true", "multiLine": "true"}
+    pattern = file_glob(folder, ORDER_EXTENSION, name_contains)
+    return _read_with_schema(spark.read, "csv", pattern, schema, {**dialect, **(options or {})})
+
+
 def scan_json_gz(spark: SparkSession, folder: str, year: int | None = None, with_file_name: bool = False) -> DataFrame:
     """Typed payments from gzip JSON Lines files, one row per non-blank line.
 

@@ -50,7 +50,7 @@ def payment_record(line: Column | str) -> Column:
     def text(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    record = F.element_at(wrapped, 1)
+    record = F.get(wrapped, F.lit(0))
     fields = [
         (text(record[f.name]) if isinstance(f.dataType, T.StringType) else record[f.name]).alias(f.name) for f in PAYMENT_JSON
     ]

@@ -139,3 +139,20 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_dir(Session)
+
+
+def test_files_read_with_the_callers_schema(spark, scratch_dir):
+    """Another supplier's made-up files: other columns, separator and a broken row."""
+    from refusalscope.sources import files
+
+    rows = [(" á|b ", 5_000_000_000, 0.1), ('say "x"\nand y', None, None), ("", 1, -2.5)]
+    made = spark.createDataFrame(rows, "name string, n bigint, price double")
+    keep = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+    made.coalesce(1).write.options(sep="|", header="true", compression="gzip", **keep).csv(f"{scratch_dir}/csv")
+    back = files.read_csv(spark, f"{scratch_dir}/csv", made.schema, separator="|")
+    assert [(r.name or "", r.n, r.price) for r in back.collect()] == rows
+    made.coalesce(1).write.option("compression", "gzip").json(f"{scratch_dir}/json")
+    assert files.read_json(spark, f"{scratch_dir}/json", "n bigint").agg(F.sum("n")).first()[0] == 5_000_000_001
+    wrong = files.read_csv(spark, f"{scratch_dir}/csv", "name int, n int, price double", "|", {"mode": "FAILFAST"})
+    with pytest.raises(Exception, match="MALFORMED"):
+        wrong.collect()
