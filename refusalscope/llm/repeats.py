@@ -36,6 +36,8 @@ from refusalscope.llm.textbytes import BLOCK_BYTES, StretchHashes, joined
 ANCHOR_SHARE = 4
 #: Stretches around an anchor are compared in so many parts, by how far they reach to its left.
 SIDES = 4
+#: Parts of opened runs that a task hands on at once.
+OPENED_ROWS = 4096
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -197,10 +199,15 @@ def remove_repeats(
     )
 
     def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["shared", "at", "n", "bytes", ROW]
         for batch in batches:
+            parts: list[tuple] = []
             for number, text, found in zip(batch[ROW], batch["text"], batch["runs"]):
-                parts = pd.DataFrame(_opened(text, found, length), columns=["shared", "at", "n", "bytes"])
-                yield parts.assign(**{ROW: number})
+                parts += [(*part, number) for part in _opened(text, found, length)]
+                if len(parts) >= OPENED_ROWS:
+                    yield pd.DataFrame(parts, columns=columns)
+                    parts = []
+            yield pd.DataFrame(parts, columns=columns)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in whole_groups(batches, ["shared"]):

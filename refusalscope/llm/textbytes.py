@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 
 #: Bytes that are worked on at once; longer texts are cut, shorter ones joined.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Byte to byte: A-Z in lower case, digits and letters kept, everything else 0.
 WORD_BYTES = np.array(

@@ -14,6 +14,7 @@ from refusalscope.llm.components import connected_components
 from refusalscope.llm.exact import drop_exact_duplicates, exact_duplicates
 from refusalscope.llm.repeats import remove_repeats
 from refusalscope.llm.simhash import drop_near_duplicates, fingerprint, linked_codes, near_duplicates
+from refusalscope.llm.textbytes import BLOCK_BYTES
 
 # The extra columns have the names that the operators use inside.
 ODD = "doc_id long, text string, id string, run int, count int"
@@ -149,6 +150,6 @@ def test_repeated_passages_match_brute_force(table, length, keep_first):
 def test_passage_in_very_long_text(table):
     rng = random.Random(1)
     long = "".join(chr(rng.randint(97, 122)) for _ in range(1_300_000))
-    rows = table(odd_rows([long, "start " + long[1_048_400:1_048_900] + " end"]), ODD)
+    rows = table(odd_rows([long, "start " + long[BLOCK_BYTES - 400 : BLOCK_BYTES + 100] + " end"]), ODD)
     got = {r.id: r.n_removed for r in remove_repeats(rows, length=200, keep_first=False).collect()}
     assert got == {0: 500, 1: 500}
