@@ -54,25 +54,27 @@ def _stem_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def learn_lexicon(
-    training: DataFrame, check: DataFrame, min_share: float = 0.02, min_rows: int = 4, purity: float = 0.9
-) -> dict[str, int]:
+def learn_lexicon(training: DataFrame, min_share: float = 0.02, min_surprise: float = 12.0) -> dict[str, int]:
     """Words and stems that mark toxic texts, each STEM (any ending follows) or WHOLE.
 
-    Both tables hold ``text`` and ``toxic`` (0 or 1). A term must occur in
-    ``min_share`` of the toxic training rows (``min_rows`` at least), and be
-    ``purity`` times toxic with both classes counted by their size. Of the rows of
-    ``check`` that have it, at least half must be toxic. The share also bounds
-    the number of terms that reach the driver.
+    ``training`` holds ``text`` and ``toxic`` (0 or 1). A term must occur in
+    ``min_share`` of the toxic rows, in more than twice as many toxic rows as clean
+    ones, and so unevenly that chance would do it once in exp(``min_surprise``)
+    words. The share also bounds the number of terms that reach the driver.
     """
     counts = training.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    toxic, clean = int(counts[0]), int(counts[1] - counts[0])
-    if not toxic:
+    toxic, rows = int(counts[0]), int(counts[1])
+    if not toxic or toxic == rows:
         return {}
+    share = toxic / rows
+    n = F.col("bad") + F.col("good")
+    surprise = F.col("bad") * F.log(F.col("bad") / (n * share)) + F.when(
+        F.col("good") > 0, F.col("good") * F.log(F.col("good") / (n * (1 - share)))
+    ).otherwise(0.0)
     kept = (
         _stem_counts(training)
-        .where(F.col("bad") >= max(min_rows, min_share * toxic))
-        .where(F.col("bad") / toxic >= purity * (F.col("bad") / toxic + F.col("good") / max(1, clean)))
+        .where((F.col("bad") >= min_share * toxic) & (F.col("bad") > 2 * F.col("good")))
+        .where(surprise >= min_surprise)
         .toPandas()
         .set_index("stem")
     )
@@ -85,8 +87,7 @@ def learn_lexicon(
         while longer := [s for s in value if len(s) == len(stem) + 1 and s.startswith(stem) and value[s] >= 0.9 * value[stem]]:
             stem = max(longer, key=value.get)
         lexicon[stem] = WHOLE if kept["whole"][stem] >= 0.9 * kept["bad"][stem] else STEM
-    wrong = _stem_counts(check).where(F.col("stem").isin(list(lexicon)) & (F.col("good") > F.col("bad"))).collect()
-    return {term: kind for term, kind in lexicon.items() if term not in {r["stem"] for r in wrong}}
+    return lexicon
 
 
 class TermMatcher:
@@ -235,12 +236,10 @@ def fit_toxicity(
     )
     share = min(1.0, sample_rows / max(1, rows.count()))
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    # Half of the sample gives the terms; the other half tells how far to trust them.
-    half = F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.lit(2))
     sample = rows.where(drawn)
-    lexicon = learn_lexicon(sample.where(half == 0), sample.where(half == 1))
+    lexicon = learn_lexicon(sample)
     seen = (
-        _with_evidence(sample.where(half == 1), "text", lexicon)
+        _with_evidence(sample, "text", lexicon)
         .groupBy("__evidence.kind")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .collect()
