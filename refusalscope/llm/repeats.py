@@ -17,16 +17,20 @@ share theirs. Such a run of stretches is one row, of which Spark sees hashes:
 2. Of the others, only runs whose anchor also occurs among different bytes can
    still hold a repeated stretch. One run of each kind is opened, and its
    stretches are compared with those that share most of their bytes.
+3. An anchor that occurs among very many different bytes, as in a notice that
+   stands in countless texts, would make too large a group to compare in one
+   place. Its runs are cut into ever smaller pieces instead, which Spark counts.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refusalscope.llm.rows import ROW, numbered, stored, whole_groups
@@ -36,6 +40,8 @@ from refusalscope.llm.textbytes import BLOCK_BYTES, StretchHashes, joined
 ANCHOR_SHARE = 4
 #: Stretches around an anchor are compared in so many parts, by how far they reach to its left.
 SIDES = 4
+#: Stretches in a piece of a very common run, round by round.
+PIECES = (32, 8, 1)
 #: Parts of opened runs that a task hands on at once.
 OPENED_ROWS = 4096
 
@@ -136,6 +142,65 @@ def _repeated_stretches(group: pd.DataFrame, length: int, keep_first: bool) -> p
     return pd.DataFrame(found, columns=[ROW, "at", "end"])
 
 
+def _copies(rows: DataFrame, kinds: DataFrame, keys: list[str], keep_first: bool) -> DataFrame:
+    """The rows whose kind occurs more than once, without the first of each if that is to stay."""
+    copied = rows.join(kinds.where("copies > 1"), keys)
+    if keep_first:
+        copied = copied.where((F.col(ROW) != F.col(f"first.{ROW}")) | (F.col("at") != F.col("first.at")))
+    return copied
+
+
+def _pieces(runs: DataFrame, width: int, length: int) -> DataFrame:
+    """Runs cut at every ``width``-th place left of the anchor, so that equal stretches are in like pieces.
+
+    ``shared`` is a hash of the bytes that all stretches of such a piece have in common.
+    """
+    last = F.col("lead") - F.col("n") + 1
+    lead = F.least("lead", (F.col("piece") + 1) * width - 1)
+    n = lead - F.greatest(last, F.col("piece") * width) + 1
+    return (
+        runs.withColumn("piece", F.explode(F.sequence(F.floor(last / width), F.floor(F.col("lead") / width))))
+        .select(
+            ROW,
+            "piece",
+            (F.col("at") + F.col("lead") - lead).cast("int").alias("at"),
+            n.cast("int").alias("n"),
+            lead.cast("int").alias("lead"),
+            F.substring("bytes", (F.col("lead") - lead + 1).cast("int"), (n - 1 + length).cast("int")).alias("bytes"),
+        )
+        .withColumn(
+            "shared",
+            F.xxhash64(F.substring("bytes", (F.col("lead") - F.col("piece") * width + 1).cast("int"), F.lit(length - width + 1))),
+        )
+        .drop("piece")
+    )
+
+
+def _common_repeats(runs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The repeated stretches of runs given with their ``bytes``, as (row, at, end).
+
+    Copies of a piece repeat as a whole. One piece of each kind is cut further if
+    pieces of another kind share its middle.
+    """
+    found = []
+    for width in (w for w in PIECES if w < length):
+        pieces = stored(_pieces(runs, width, length), "passage-pieces")
+        kinds = stored(
+            pieces.groupBy("shared", "bytes").agg(
+                F.count("*").alias("copies"), F.min(F.struct(ROW, "at", "n", "lead")).alias("first")
+            ),
+            "piece-kinds",
+        )
+        found.append(
+            _copies(pieces, kinds, ["shared", "bytes"], keep_first).select(
+                ROW, "at", (F.col("at") + F.col("n") - 1 + length).alias("end")
+            )
+        )
+        mixed = stored(kinds.groupBy("shared").count().where("count > 1").select("shared"), "mixed-pieces")
+        runs = kinds.join(mixed, "shared", "left_semi").select("first.*", "bytes")
+    return reduce(DataFrame.unionByName, found)
+
+
 def cut_spans(text: bytes, spans: list) -> tuple[bytes, int]:
     """The text without the spans, and how many separate stretches that removed."""
     kept, at, cuts = [], 0, 0
@@ -151,7 +216,12 @@ def cut_spans(text: bytes, spans: list) -> tuple[bytes, int]:
 
 
 def remove_repeats(
-    rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, keep_first: bool = True
+    rows: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    length: int = 200,
+    keep_first: bool = True,
+    group_runs: int = 1000,
 ) -> DataFrame:
     """Every text without the passages of ``length`` bytes or more that repeat.
 
@@ -163,6 +233,9 @@ def remove_repeats(
 
     A NULL text counts as empty. Texts shorter than ``length`` stay whole.
     Repeated rows are copies of each other. Other columns are ignored.
+
+    ``group_runs`` bounds what one task compares at once. The stretches of larger
+    groups are counted by Spark; the result is the same for any value.
     """
     if length < 8:
         raise ValueError("passages must be at least 8 bytes long")
@@ -185,19 +258,16 @@ def remove_repeats(
         ),
         "run-contents",
     )
-    copied = runs.join(contents.where("copies > 1"), ["anchor", "content"])
-    if keep_first:
-        copied = copied.where((F.col(ROW) != F.col(f"first.{ROW}")) | (F.col("at") != F.col("first.at")))
-    copied = copied.select(ROW, "at", (F.col("at") + F.col("n") - 1 + length).alias("end"))
-
-    mixed = contents.groupBy("anchor").count().where("count > 1")
-    opened = (
-        contents.join(mixed, "anchor", "left_semi")
-        .select("first.*")
-        .groupBy(ROW)
-        .agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
+    copied = _copies(runs, contents, ["anchor", "content"], keep_first).select(
+        ROW, "at", (F.col("at") + F.col("n") - 1 + length).alias("end")
     )
 
+    mixed = stored(contents.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1"), "mixed-anchors")
+
+    def opened(anchors: DataFrame) -> DataFrame:
+        first = contents.join(anchors, "anchor", "left_semi").select("first.*")
+        return first.groupBy(ROW).agg(F.collect_list(F.struct("at", "n", "lead")).alias("runs"))
+
     def open_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = ["shared", "at", "n", "bytes", ROW]
         for batch in batches:
@@ -214,14 +284,22 @@ def remove_repeats(
             yield _repeated_stretches(group, length, keep_first)
 
     edges = (
-        source.join(opened, ROW)
+        source.join(opened(mixed.where(F.col("kinds") <= group_runs)), ROW)
         .select(ROW, "id", "text", "runs")
         .mapInPandas(open_runs, f"shared long, at int, n int, bytes binary, {ROW} long")
         .repartition("shared")
         .sortWithinPartitions("shared")
         .mapInPandas(compare, f"{ROW} long, at int, end int")
     )
-    spans = copied.unionByName(edges).groupBy(ROW).agg(F.collect_list(F.struct("at", "end")).alias("spans"))
+
+    # Stored, so that Spark knows how few texts they concern before it plans the join with the texts.
+    common = stored(opened(mixed.where(F.col("kinds") > group_runs)), "common-runs")
+
+    def with_bytes(run: Column) -> Column:
+        return run.withField("bytes", F.substring("text", run["at"] + 1, run["n"] - 1 + length))
+
+    common_runs = source.join(common, ROW).select(ROW, F.inline(F.transform("runs", with_bytes)))
+    spans = copied.unionByName(edges).unionByName(_common_repeats(common_runs, length, keep_first)).groupBy(ROW).agg(F.collect_list(F.struct("at", "end")).alias("spans"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

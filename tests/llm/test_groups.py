@@ -137,12 +137,13 @@ def without_repeats(texts, length, keep_first):
 
 @pytest.mark.parametrize("length", [9, 20, 64])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_repeated_passages_match_brute_force(table, length, keep_first):
+@pytest.mark.parametrize("group_runs", [1, 3, 1000])
+def test_repeated_passages_match_brute_force(table, length, keep_first, group_runs):
     rng = random.Random(length)
     words = ["ab", "ba", "abc", "xyz", "q" * 7, "hello world ", "é"]
     texts = ["".join(rng.choice(words) for _ in range(rng.randint(0, length * 2))) for _ in range(40)]
     texts += [texts[0], texts[1][: length + 5] + "ZZ" + texts[2][-length - 7 :], "", None, "a" * (3 * length)]
-    got = remove_repeats(table(odd_rows(texts), ODD), length=length, keep_first=keep_first).collect()
+    got = remove_repeats(table(odd_rows(texts), ODD), length=length, keep_first=keep_first, group_runs=group_runs).collect()
     wanted = without_repeats([(t or "").encode() for t in texts], length, keep_first)
     assert {r.id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == dict(enumerate(wanted))
 
