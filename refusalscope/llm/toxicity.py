@@ -4,6 +4,7 @@ The lexicon comes from labelled documents: words and word stems that toxic
 documents use and clean ones do not. It is kept as a trie. A Levenshtein
 automaton runs through the trie along with each word of a text, so a word that
 is one edit away from a term is found without comparing it with every term.
+Words that clean documents use are not taken for misspellings.
 
 What a match means depends on its context: terms in a window with quotation
 marks around them or with words of reporting are quotations. A document's score
@@ -20,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refusalscope.sources.workspace import stored
+
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words on each side of a match that tell how it is used.
 WINDOW = 6
@@ -28,8 +31,6 @@ REPORTING = frozenset(
     sagte schrieb nannte zitat wort dit écrit appelé citation mot dijo escribió llamó cita palabra""".split()
 )
 QUOTES = re.compile("[\"“”„«»‹›]")
-#: Terms shorter than this are matched exactly: a random word is too often one edit away.
-FUZZY_LENGTH = 6
 #: Kinds of evidence, from none to two or more exact terms.
 NOTHING, QUOTED, MISSPELLED, ONCE, OFTEN = range(5)
 STEM, WHOLE = 1, 2
@@ -91,30 +92,25 @@ def learn_lexicon(training: DataFrame, min_share: float = 0.02, min_surprise: fl
 
 
 class TermMatcher:
-    """Finds the lexicon's terms in words, with up to one edit.
+    """Finds the lexicon's terms in words, with up to one edit; ``plain`` words are no misspellings.
 
     The trie and the automaton are walked together. A state is the set of trie
     nodes that the letters read so far can lead to, each with its edits; states
     and their transitions are made when a word first needs them.
     """
 
-    def __init__(self, lexicon: dict[str, int]):
+    def __init__(self, lexicon: dict[str, int], plain: frozenset[str] = frozenset()):
+        self.plain = plain
         self.children: list[dict[str, int]] = [{}]
         self.ends = {}
-        self.fuzzy = [False]
         for term, kind in lexicon.items():
-            node, path = 0, [0]
+            node = 0
             for letter in term:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.fuzzy.append(False)
                 node = self.children[node][letter]
-                path.append(node)
             self.ends[node] = kind
-            if len(term) >= FUZZY_LENGTH:
-                for n in path:
-                    self.fuzzy[n] = True
         self.states: dict[frozenset, int] = {}
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
@@ -123,7 +119,7 @@ class TermMatcher:
 
     def _closed(self, nodes: set) -> frozenset:
         """Add what leaving out one letter of a term reaches; a node needs its fewest edits only."""
-        nodes |= {(child, 1) for n, e in nodes if not e and n for child in self.children[n].values() if self.fuzzy[child]}
+        nodes |= {(child, 1) for n, e in nodes if not e and n for child in self.children[n].values()}
         return frozenset((n, e) for n, e in nodes if not e or (n, 0) not in nodes)
 
     def _state(self, nodes: frozenset) -> int:
@@ -143,9 +139,7 @@ class TermMatcher:
             if letter in children:
                 reached.add((children[letter], edits))
             if not edits and node:  # the first letter of a term must be right
-                reached |= {(child, 1) for child in children.values() if self.fuzzy[child]}
-                if self.fuzzy[node]:
-                    reached.add((node, 1))
+                reached |= {(child, 1) for child in children.values()} | {(node, 1)}
         to = self._state(frozenset({(-1, 0)}) if (-1, 0) in reached else self._closed(reached))
         self.steps[state][letter] = to
         return to
@@ -158,10 +152,8 @@ class TermMatcher:
             state = self._step(state, letter) if nxt is None else nxt
             if state == self.dead:
                 return None
-        return min((e for n, e in self.members[state] if n < 0 or self._is_term(n, e)), default=None)
-
-    def _is_term(self, node: int, edits: int) -> bool:
-        return node in self.ends and (not edits or self.fuzzy[node])
+        edits = min((e for n, e in self.members[state] if n < 0 or n in self.ends), default=None)
+        return None if edits and word in self.plain else edits
 
 
 def _quoted(text: str, words: list[re.Match], at: int) -> bool:
@@ -189,26 +181,47 @@ def evidence(text: str | None, matcher: TermMatcher) -> tuple[int, float]:
     return kind, len(matches) / len(words)
 
 
-def _with_evidence(rows: DataFrame, text_col: str, lexicon: dict[str, int]) -> DataFrame:
+#: The lexicon, plain words and matcher that a Python worker used last.
+_MATCHER: tuple[dict[str, int], frozenset[str], TermMatcher] | None = None
+
+
+def _matcher(lexicon: dict[str, int], plain: frozenset[str]) -> TermMatcher:
+    global _MATCHER
+    if _MATCHER is None or _MATCHER[:2] != (lexicon, plain):
+        _MATCHER = lexicon, plain, TermMatcher(lexicon, plain)
+    return _MATCHER[2]
+
+
+def learn_plain_words(training: DataFrame, lexicon: dict[str, int]) -> frozenset[str]:
+    """Words one edit away from a term that are words of their own.
+
+    Clean rows of ``training`` use them, and toxic rows at most twice as many.
+    """
+
+    @F.pandas_udf("array<string>")
+    def near(texts: pd.Series) -> pd.Series:
+        matcher = _matcher(lexicon, frozenset())
+        return texts.map(lambda text: [w for w in set(_WORD.findall(text.lower())) if matcher.edits(w) == 1])
+
+    words = training.select("toxic", near("text").alias("words")).select("toxic", F.explode("words").alias("word"))
+    counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    return frozenset(r["word"] for r in counts.where("good > 0 and bad <= 2 * good").select("word").collect())
+
+
+def _with_evidence(rows: DataFrame, text_col: str, lexicon: dict[str, int], plain: frozenset[str]) -> DataFrame:
     @F.pandas_udf("kind int, density double")
     def find(texts: pd.Series) -> pd.DataFrame:
-        global _MATCHER
-        if _MATCHER is None or _MATCHER[0] != lexicon:
-            _MATCHER = lexicon, TermMatcher(lexicon)
-        return pd.DataFrame([evidence(t, _MATCHER[1]) for t in texts], columns=["kind", "density"])
+        matcher = _matcher(lexicon, plain)
+        return pd.DataFrame([evidence(t, matcher) for t in texts], columns=["kind", "density"])
 
     return rows.withColumn("__evidence", find(F.col(f"`{text_col}`")))
 
 
-#: The lexicon and matcher that a Python worker made last.
-_MATCHER: tuple[dict[str, int], TermMatcher] | None = None
-
-
 class ToxicityModel:
-    """A lexicon, and for each kind of evidence the share of toxic documents."""
+    """A lexicon, the plain words near its terms, and for each kind of evidence the share of toxic documents."""
 
-    def __init__(self, lexicon: dict[str, int], shares: list[float]):
-        self.lexicon, self.shares = lexicon, shares
+    def __init__(self, lexicon: dict[str, int], plain: frozenset[str], shares: list[float]):
+        self.lexicon, self.plain, self.shares = lexicon, plain, shares
 
     def score(self, rows: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
         """``rows`` with a score from 0 to 1 in column ``name``; a NULL or empty text holds no evidence.
@@ -218,7 +231,7 @@ class ToxicityModel:
         """
         share = F.element_at(F.array(*[F.lit(float(s)) for s in self.shares]), F.col("__evidence.kind") + 1)
         return (
-            _with_evidence(rows, text_col, self.lexicon)
+            _with_evidence(rows, text_col, self.lexicon, self.plain)
             .withColumn(name, F.lit(0.99) * share + F.lit(0.01) * F.least(F.lit(1.0), F.col("__evidence.density")))
             .drop("__evidence")
         )
@@ -236,10 +249,11 @@ def fit_toxicity(
     )
     share = min(1.0, sample_rows / max(1, rows.count()))
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
-    sample = rows.where(drawn)
+    sample = stored(rows.where(drawn), "toxicity-sample")
     lexicon = learn_lexicon(sample)
+    plain = learn_plain_words(sample, lexicon)
     seen = (
-        _with_evidence(sample, "text", lexicon)
+        _with_evidence(sample, "text", lexicon, plain)
         .groupBy("__evidence.kind")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .collect()
@@ -248,4 +262,4 @@ def fit_toxicity(
     prior = {NOTHING: 0.02, QUOTED: 0.2, MISSPELLED: 0.5, ONCE: 0.8, OFTEN: 0.9}
     counts = {r["kind"]: (r["toxic"], r["n"]) for r in seen}
     shares = [(counts.get(k, (0, 0))[0] + 4 * p) / (counts.get(k, (0, 0))[1] + 4) for k, p in prior.items()]
-    return ToxicityModel(lexicon, np.clip(shares, 0, 1).tolist())
+    return ToxicityModel(lexicon, plain, np.clip(shares, 0, 1).tolist())

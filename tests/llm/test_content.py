@@ -99,8 +99,9 @@ def test_url_rules_match_brute_force(spark, table):
 
 
 def test_terms_are_found_despite_one_edit():
-    matcher = TermMatcher({"numbskull": WHOLE, "oaf": WHOLE, "dunder": STEM})
+    matcher = TermMatcher({"numbskull": WHOLE, "oaf": WHOLE, "dunder": STEM}, plain=frozenset({"oat"}))
     found = {w: matcher.edits(w) for w in ("numbskull", "numskull", "numbsskull", "numbskoll", "nunbskoll", "oaf", "oat", "dunderhead", "dunde", "x")}
+    assert (matcher.edits("oaaf"), matcher.edits("of")) == (1, 1)
     assert found == {
         "numbskull": 0, "numskull": 1, "numbsskull": 1, "numbskoll": 1, "nunbskoll": None, "oaf": 0, "oat": None,
         "dunderhead": 0, "dunde": 1, "x": None,
@@ -129,6 +130,19 @@ def test_toxicity_learns_unknown_terms(table):
     assert fit_toxicity(labelled.limit(0)).score(labelled).where("score >= 0.3").count() == 0
 
 
+def test_short_terms_are_found_misspelled_but_not_in_plain_words(table):
+    """A made-up insult, and a plain word one edit away from it."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):
+        words = [rng.choice(["river", "stone", "cloud", "field"]) + rng.choice("abcdefgh") for _ in range(20)]
+        words[rng.randrange(20)] = "snarf" if i % 4 == 0 else "scarf"
+        rows.append((" ".join(words), int(i % 4 == 0)))
+    model = fit_toxicity(table(rows, "text string, toxic int"))
+    unseen = table([("you snorf", 1), ("you snarrf", 1), ("a scarf", 0), ("a stone", 0)], "text string, toxic int")
+    assert all((r.score >= 0.3) == bool(r.toxic) for r in model.score(unseen).collect())
+
+
 def test_secret_model_on_unseen_findings(spark, table):
     """Made-up credentials next to made-up numbers."""
     rng = random.Random(4)
