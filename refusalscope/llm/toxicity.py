@@ -36,59 +36,84 @@ NOTHING, QUOTED, MISSPELLED, ONCE, OFTEN = range(5)
 STEM, WHOLE = 1, 2
 
 
+def _word_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every word of each text once, with the two words around its last use."""
+    for batch in batches:
+        uses = []
+        for text, toxic in zip(batch["text"], batch["toxic"]):
+            words = _WORD.findall(text.lower())
+            around = {word: f"{a} {b}" for a, word, b in zip(["", *words], words, [*words[1:], ""]) if len(word) >= 3}
+            uses += [(word, toxic, pair) for word, pair in around.items()]
+        yield pd.DataFrame(uses, columns=["word", "toxic", "around"])
+
+
 def _stem_counts(rows: DataFrame) -> DataFrame:
-    """For every word and beginning of a word: toxic rows (``bad``), clean rows (``good``), and ``whole``,
-    the toxic rows that have it as a whole word."""
+    """For every word and beginning of a word: toxic rows (``bad``), clean rows (``good``), ``whole``, the toxic
+    rows that have it as a whole word, and ``settings``, the different pairs of words around it in toxic rows."""
     words = (
-        rows.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-        .where("length(word) >= 3")
-        .groupBy("word")
+        rows.select("text", "toxic")
+        .mapInPandas(_word_uses, "word string, toxic int, around string")
+        .groupBy("word", "around")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .groupBy("word")
+        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count_if(F.col("bad") > 0).alias("settings"))
     )
     lengths = F.sequence(F.lit(3), F.least(F.length("word"), F.lit(24)))
     stems = F.explode(F.transform(lengths, lambda n: F.substring("word", F.lit(1), n)))
     is_whole = F.col("word") == F.col("stem")
     return (
-        words.select(stems.alias("stem"), "word", "bad", "good")
+        words.select(stems.alias("stem"), "word", "bad", "good", "settings")
         .groupBy("stem")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.sum(F.when(is_whole, F.col("bad")).otherwise(0)).alias("whole"))
+        .agg(
+            *[F.sum(c).alias(c) for c in ("bad", "good", "settings")],
+            F.sum(F.when(is_whole, F.col("bad")).otherwise(0)).alias("whole"),
+        )
     )
 
 
-def learn_lexicon(training: DataFrame, min_share: float = 0.02, min_surprise: float = 12.0) -> dict[str, int]:
+def _terms(stems: pd.DataFrame) -> pd.DataFrame:
+    """The terms among all marked stems that share their first three letters."""
+    kept = stems.set_index("stem")
+    value = (kept["bad"] - kept["good"]).to_dict()
+    longer: dict[str, list[str]] = {}
+    for stem in value:
+        longer.setdefault(stem[:-1], []).append(stem)
+    terms = []
+    for stem in sorted(value):
+        if stem[:-1] in value:
+            continue  # a shorter stem leads here
+        # Go on while a single longer stem marks nearly as many rows.
+        while further := [s for s in longer.get(stem, []) if value[s] >= 0.9 * value[stem]]:
+            stem = max(further, key=lambda s: (value[s], s))
+        terms.append((stem, WHOLE if kept["whole"][stem] >= 0.9 * kept["bad"][stem] else STEM))
+    return pd.DataFrame(terms, columns=["term", "kind"])
+
+
+def learn_lexicon(training: DataFrame, frequent: float = 0.02, min_surprise: float = 12.0) -> dict[str, int]:
     """Words and stems that mark toxic texts, each STEM (any ending follows) or WHOLE.
 
-    ``training`` holds ``text`` and ``toxic`` (0 or 1). A term must occur in
-    ``min_share`` of the toxic rows, in more than twice as many toxic rows as clean
-    ones, and so unevenly that chance would do it once in exp(``min_surprise``)
-    words. The share also bounds the number of terms that reach the driver.
+    ``training`` holds ``text`` and ``toxic`` (0 or 1). A term must occur in more
+    than twice as many toxic rows as clean ones, and so unevenly that chance would
+    do it once in exp(``min_surprise``) words. Terms in less than the share
+    ``frequent`` of the toxic rows may be as rare as that test allows, but rows with
+    the same words around the term count once: else every word of a toxic text
+    that has a few near copies would be a term.
     """
     counts = training.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     toxic, rows = int(counts[0]), int(counts[1])
     if not toxic or toxic == rows:
         return {}
     share = toxic / rows
-    n = F.col("bad") + F.col("good")
-    surprise = F.col("bad") * F.log(F.col("bad") / (n * share)) + F.when(
-        F.col("good") > 0, F.col("good") * F.log(F.col("good") / (n * (1 - share)))
-    ).otherwise(0.0)
-    kept = (
+    uses, good = F.col("uses"), F.col("good")
+    n = uses + good
+    surprise = uses * F.log(uses / (n * share)) + F.when(good > 0, good * F.log(good / (n * (1 - share)))).otherwise(0.0)
+    marked = (
         _stem_counts(training)
-        .where((F.col("bad") >= min_share * toxic) & (F.col("bad") > 2 * F.col("good")))
-        .where(surprise >= min_surprise)
-        .toPandas()
-        .set_index("stem")
+        .withColumn("uses", F.when(F.col("bad") >= frequent * toxic, F.col("bad")).otherwise(F.col("settings")))
+        .where((uses > 2 * good) & (surprise >= min_surprise))
     )
-    value = (kept["bad"] - kept["good"]).to_dict()
-    lexicon: dict[str, int] = {}
-    for stem in sorted(value):
-        if stem[:-1] in value:
-            continue  # a shorter stem leads here
-        # Go on while a single longer stem marks nearly as many rows.
-        while longer := [s for s in value if len(s) == len(stem) + 1 and s.startswith(stem) and value[s] >= 0.9 * value[stem]]:
-            stem = max(longer, key=value.get)
-        lexicon[stem] = WHOLE if kept["whole"][stem] >= 0.9 * kept["bad"][stem] else STEM
-    return lexicon
+    terms = marked.groupBy(F.substring("stem", 1, 3)).applyInPandas(_terms, "term string, kind int")
+    return {r["term"]: r["kind"] for r in terms.orderBy("term").collect()}
 
 
 class TermMatcher:

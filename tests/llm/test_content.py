@@ -17,7 +17,7 @@ from refusalscope.llm.decontamination import contained_items, drop_contaminated
 from refusalscope.llm.html_text import main_text
 from refusalscope.llm.mixing import mix
 from refusalscope.llm.secrets import CANDIDATE, FEATURES, fit_secret_model, score_candidates, secret_candidates
-from refusalscope.llm.toxicity import STEM, WHOLE, TermMatcher, evidence, fit_toxicity
+from refusalscope.llm.toxicity import STEM, WHOLE, TermMatcher, evidence, fit_toxicity, learn_lexicon
 from refusalscope.llm.urls import judge_urls
 from refusalscope.llm.warc import read_archives, salvage, write_archives
 
@@ -143,6 +143,21 @@ def test_short_terms_are_found_misspelled_but_not_in_plain_words(table):
     assert all((r.score >= 0.3) == bool(r.toxic) for r in model.score(unseen).collect())
 
 
+def test_terms_of_a_rare_language_are_learned(table):
+    """Made-up insults: one in most toxic rows, twelve in about one of a hundred each."""
+    rng = random.Random(5)
+    rare = [a + b for a in ("zwick", "plomp", "krutz", "vrell") for b in ("abo", "ine", "oth")]
+    rows = []
+    for i in range(6000):
+        words = [rng.choice(["river", "stone", "cloud", "field"]) + rng.choice("abcdefgh") for _ in range(8)] + [f"{i}"]
+        if i % 4 == 0:
+            words[rng.randrange(8)] = rare[i // 32 % 12] if i % 32 < 4 else "blorgus"
+        rows.append((" ".join(words), int(i % 4 == 0)))
+    lexicon = learn_lexicon(table(rows, "text string, toxic int"))
+    matcher = TermMatcher(lexicon)
+    assert [matcher.edits(w) for w in ["blorgus", *rare]] == [0] * 13
+
+
 def test_secret_model_on_unseen_findings(spark, table):
     """Made-up credentials next to made-up numbers."""
     rng = random.Random(4)
