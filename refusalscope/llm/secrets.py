@@ -1,7 +1,8 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
-Any long run of letters and digits could be a key, a token or a password, but
-most are card numbers, hashes, identifiers or joined words. A random forest,
+Any long run of letters and digits could be a key, a token or a password, and so
+could anything assigned to a name like "password", but most are card numbers,
+hashes, identifiers, joined words or plain text. A random forest,
 trained on findings that people have labelled, tells them apart by their length,
 how often the kind of character changes, how much of them dictionary words
 cover, whether they stand in a path, and the words before them.
@@ -27,6 +28,14 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Za-z_+/-]{24})[A-Za-z0-9_+/-]{12,}={0,2}"
 )
+#: A name that something is assigned to.
+ASSIGNED = re.compile(r"""(?<![\w.-])([\w.-]++)["'`\])]*+[^\S\n]*+[=:]++>?[^\S\n]*+""")
+#: What is assigned: all between quotation marks, or up to a blank or the next assignment.
+VALUE = re.compile(
+    r"""(?P<quote>\"{3}|'{3}|["'`])(?P<quoted>(?:\\.|[^\\\n])*?)(?P=quote)
+    |["'`]?(?P<bare>(?:(?![.,;](?:\s|\Z)|[&,;]["']?[\w.-]++["']?[=:])[^\s"'`]|(?<=\S)["'`](?=\S))++)""",
+    re.X,
+)
 #: Words that often stand before a secret, and words that often stand before something harmless.
 SECRET_WORDS = frozenset("access api apikey auth bearer credential key passwd password pwd secret token".split())
 PLAIN_WORDS = frozenset("card checksum commit digest etag guid hash id isbn md5 order phone revision serial sha1 sha256 uuid version".split())
@@ -36,6 +45,8 @@ DICTIONARY = frozenset(
     file font group home html http https image img index info key lib license main model name node page path prod public
     release script server service source src static style system temp test token type user value version web www""".split()
 )
+#: A name that holds a secret word: "db_password", "apiToken", "KEY2", but not "author".
+SECRET_NAME = re.compile(rf"(?i:{'|'.join(sorted(SECRET_WORDS, key=len, reverse=True))})(?:s|S)?(?![a-z])")
 FEATURES = ["n_chars", "changes", "entropy", "digits", "covered", "in_path", "secret_word", "plain_word", "assigned"]
 
 _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[0-9]+")
@@ -63,10 +74,24 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
     )
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Where candidates start and end, in order: long runs, and all values assigned to secret words."""
+    spans, covered = {m.span() for m in CANDIDATE.finditer(text)}, 0
+    for name in ASSIGNED.finditer(text):
+        if name.end() <= covered or not SECRET_NAME.search(name[1]) or not (value := VALUE.match(text, name.end())):
+            continue  # an assignment inside a value is part of it
+        kind = "bare" if value["quoted"] is None else "quoted"
+        if value[kind].strip():
+            spans.add(value.span(kind))
+            covered = value.end()
+    return sorted(spans)
+
+
 def secret_candidates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every candidate: ``id``, ``start`` (characters before it), ``value_sha256`` and its features.
 
-    The value itself is not passed on. NULL and empty texts have no candidates;
+    A long run inside an assigned value is a candidate besides the value. The
+    value itself is not passed on. NULL and empty texts have no candidates;
     repeated rows have theirs repeated. Other columns are ignored.
     """
     source = rows.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
@@ -75,9 +100,9 @@ def secret_candidates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (number, m.start(), hashlib.sha256(m[0].encode()).hexdigest(), *features(text, m.start(), m.end()))
+                (number, start, hashlib.sha256(text[start:end].encode()).hexdigest(), *features(text, start, end))
                 for number, text in zip(batch["id"], batch["text"])
-                for m in CANDIDATE.finditer(text or "")
+                for start, end in candidate_spans(text or "")
             ]
             if found:
                 yield pd.DataFrame(found, columns=columns)
