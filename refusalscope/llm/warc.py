@@ -36,7 +36,8 @@ HEAD_BYTES = 1 << 16
 READ_BYTES = 1 << 20
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
-_MEMBER = re.compile(rb"\x1f\x8b\x08")
+#: Where reading can go on after damage: a version line or a gzip member.
+_START = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
 
 
 def base32_sha1(text: Column) -> Column:
@@ -184,7 +185,7 @@ def salvage(file) -> Iterator[dict]:
     read = _Bytes(file)
     at, gap, damage = 0, None, ""
     while at < read.size:
-        if zipped := read(at, 3) == b"\x1f\x8b\x08":
+        if read(at, 3) == b"\x1f\x8b\x08":
             found = _member(read, at)
             if not isinstance(found, str):
                 content, end = found
@@ -194,7 +195,7 @@ def salvage(file) -> Iterator[dict]:
             found = parse_record(read, at, read.size)
         if isinstance(found, str):
             gap, damage = (at, found) if gap is None else (gap, damage)
-            at = min(read.find(_VERSION, at + 1), read.find(_MEMBER, at + 1)) if zipped or at == 0 else read.find(_VERSION, at + 1)
+            at = read.find(_START, at + 1)
             continue
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "damage": damage}
