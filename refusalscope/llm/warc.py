@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -34,6 +35,8 @@ BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 #: Headers must end within this many bytes.
 HEAD_BYTES = 1 << 16
 READ_BYTES = 1 << 20
+#: Compressed bytes unpacked at a time.
+PACKED_BYTES = 1 << 16
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 #: Where reading can go on after damage: a version line or a gzip member.
@@ -109,8 +112,8 @@ def write_archives(
 class _Bytes:
     """Parts of a file, read when needed."""
 
-    def __init__(self, file):
-        self._file, self.size = file, file.size()
+    def __init__(self, file, size: int):
+        self._file, self.size = file, size
 
     def __call__(self, at: int, n: int) -> bytes:
         self._file.seek(at)
@@ -163,56 +166,72 @@ def parse_record(read, at: int, end: int) -> tuple[dict, int] | str:
     return record, start + size + 4
 
 
-def _member(read: _Bytes, at: int) -> tuple[bytes, int] | str:
-    """The content of a gzip member and where the member ends, or what is wrong with it."""
-    unpacked, parts, start = zlib.decompressobj(31), [], at
+def _member(read: _Bytes, at: int) -> tuple[_Bytes, int, str]:
+    """The content of a gzip member as far as it can be read, where reading ended, and what is wrong with the member.
+
+    Large contents are kept in a temporary file.
+    """
+    unpacked, content, damage = zlib.decompressobj(31), tempfile.SpooledTemporaryFile(16 * READ_BYTES), ""
     try:
         while not unpacked.eof and at < read.size:
-            data = read(at, READ_BYTES)
+            data = read(at, PACKED_BYTES)
             at += len(data)
-            parts.append(unpacked.decompress(data))
+            content.write(unpacked.decompress(data))
+        damage = "" if unpacked.eof else "gzip member is cut off"
     except zlib.error:
-        return "gzip member is damaged"
-    return (b"".join(parts), at - len(unpacked.unused_data)) if unpacked.eof else "gzip member is cut off"
+        damage = "gzip member is damaged"
+    return _Bytes(content, content.tell()), at - len(unpacked.unused_data), damage
 
 
-def salvage(file) -> Iterator[dict]:
-    """All valid records of an open archive in order, and the gaps between them.
-
-    Every item has its ``offset`` and ``length`` in the file; a gap has a
-    ``damage`` and nothing else.
-    """
-    read = _Bytes(file)
+def _salvage(read: _Bytes) -> Iterator[dict]:
     at, gap, damage = 0, None, ""
     while at < read.size:
         if read(at, 3) == b"\x1f\x8b\x08":
-            found = _member(read, at)
-            if not isinstance(found, str):
-                content, end = found
-                found = parse_record(lambda a, n: content[a : a + n], 0, len(content))
-                found = found if isinstance(found, str) else (found[0], end)
+            content, end, wrong = _member(read, at)
+            # Where a damaged member ends is unknown.
+            end = read.find(_START, at + 1) if wrong else end
+            found = _salvage(content)
         else:
-            found = parse_record(read, at, read.size)
-        if isinstance(found, str):
-            gap, damage = (at, found) if gap is None else (gap, damage)
-            at = read.find(_START, at + 1)
-            continue
-        if gap is not None:
+            parsed = parse_record(read, at, read.size)
+            wrong = parsed if isinstance(parsed, str) else ""
+            end = read.find(_START, at + 1) if wrong else parsed[1]
+            found = [] if wrong else [parsed[0]]
+        unsure = wrong == "gzip member is damaged"
+        for item in found:
+            if "damage" in item:
+                wrong = wrong or item["damage"]
+            elif not unsure or (item["payload_digest"] and item["payload"] is not None):
+                if gap is not None:
+                    yield {"offset": gap, "length": at - gap, "damage": damage}
+                    gap = None
+                yield item | {"offset": at, "length": end - at}
+        if wrong and gap is None:
+            gap, damage = at, wrong
+        elif not wrong and gap is not None:
             yield {"offset": gap, "length": at - gap, "damage": damage}
             gap = None
-        record, end = found
-        yield record | {"offset": at, "length": end - at}
         at = end
     if gap is not None:
         yield {"offset": gap, "length": read.size - gap, "damage": damage}
 
 
+def salvage(file) -> Iterator[dict]:
+    """All valid records of an open archive in order, and the gaps between them.
+
+    Every item has its ``offset`` and ``length`` in the file; a gap has a
+    ``damage`` and nothing else. Records in a gzip member have the place of the
+    member. If more than valid records is in it, the member is a gap as well, after
+    its records. Of a damaged member, records count if their digest confirms them.
+    """
+    return _salvage(_Bytes(file, file.size()))
+
+
 ARCHIVE_SCHEMA = """path string, offset long, length long, damage string, record_id string, record_type string, url string,
     refers_to string, payload_digest string, payload_bytes long, payload binary"""
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
-    """The records of all archives in a folder, plain or with a gzip member for each record.
+    """The records of all archives in a folder, plain or gzipped, record by record or as a whole.
 
     Damaged stretches are rows too: ``damage`` says what was wrong at their
     start, and only ``path``, ``offset`` and ``length`` are set besides. Each
@@ -229,7 +248,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                 with store.open_input_file(inner) as file:
                     for item in salvage(file):
                         item["path"] = path
-                        size += item["length"]
+                        size += 1000 + len(item.get("payload") or b"")
                         if not with_payload:
                             item["payload"] = None
                         held.append(item)

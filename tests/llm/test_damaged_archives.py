@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import random
 
 import pyarrow as pa
 import pytest
@@ -26,3 +27,20 @@ def test_reader_finds_the_next_member_after_a_lost_magic(stray):
     ids, gaps = read(parts[0] + stray + b"".join(parts[1:]))
     assert ids == (["0", "1", "2", "3"] if stray else ["0", "2", "3"])
     assert gaps == [(len(parts[0]), len(stray or parts[1]))]
+
+
+def test_reader_takes_all_records_of_a_member():
+    records = [record(n) for n in range(4)]
+    whole = gzip.compress(b"".join(records))
+    assert read(whole) == (["0", "1", "2", "3"], [])
+    left_over = gzip.compress(records[0] + b"left over" + records[1] + records[2][:-9])
+    assert read(left_over + whole) == (["0", "1", "0", "1", "2", "3"], [(0, len(left_over))])
+
+
+def test_reader_takes_the_records_before_the_damage_in_a_member():
+    noise = random.Random(8)
+    records = [record(n).replace(b"WARC-Record-ID", b"X-Noise: %d\r\nWARC-Record-ID" % noise.getrandbits(4000)) for n in range(200)]
+    whole = gzip.compress(b"".join(records))
+    ids, gaps = read(whole[: len(whole) // 2])
+    assert ids == [str(n) for n in range(len(ids))] and 90 < len(ids) < 110
+    assert gaps == [(0, len(whole) // 2)]
