@@ -79,7 +79,8 @@ def source_targets(
             / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
         ).alias("level"),
     )
-    level = levels.where("full_at >= level").agg(F.min_by("level", "full_at")).scalar()
+    # From the first source that stays below its limit on, levels only fall.
+    level = levels.where("full_at >= level").agg(F.max("level")).scalar()
     return weighed.withColumn("level", level).select(
         "source", "source_size", "n_docs", F.least("most", F.coalesce(F.col("weight") * F.col("level"), "most")).alias("target")
     )

@@ -15,7 +15,7 @@ import pytest
 
 from refusalscope.llm.decontamination import contained_items, drop_contaminated
 from refusalscope.llm.html_text import main_text
-from refusalscope.llm.mixing import mix
+from refusalscope.llm.mixing import mix, source_targets
 from refusalscope.llm.secrets import CANDIDATE, FEATURES, fit_secret_model, score_candidates, secret_candidates
 from refusalscope.llm.toxicity import STEM, WHOLE, TermMatcher, evidence, fit_toxicity, learn_lexicon
 from refusalscope.llm.urls import judge_urls
@@ -232,3 +232,9 @@ def test_mix_meets_every_target(table):
         free = free - full if full else set()
     assert all(abs(taken[s] - target[s]) <= 2 for s in order)
     assert mix(documents.limit(0)).count() == 0
+
+
+def test_sources_that_fill_up_together_get_their_whole_share(table):
+    sizes = table([("a", 100, 1), ("b", 10, 1), ("c", 10, 1), ("d", 100, 1)], "source string, source_size long, n_docs long")
+    targets = source_targets(sizes, (5, 2, 1, 5), 1.5, 2).collect()
+    assert {r.source: round(r.target, 6) for r in targets} == {"a": 145, "b": 20, "c": 20, "d": 145}
