@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refusalscope.sources.workspace import stored
 
 ROW = "__row"
+#: Numbers set aside for each file.
+ROWS_PER_FILE = 1 << 40
 
 
 def numbered(rows: DataFrame) -> DataFrame:
-    """``rows`` with a number for each row in column ``__row``.
+    """``rows`` of a stored table with a number for each row in column ``__row``.
 
     The numbers tell apart rows that repeat each other and rows without an
-    identifier. They are the same on every read of a stored table, also when a
-    lost task runs again, so operators that number their input twice expect a
-    table read from files, not the output of an unordered shuffle.
+    identifier. A row's number follows from its file and its place in the file, so
+    it is the same in every job over the table, however many tasks read it.
+    Numbers rise from row to row in the order of the files' names. Rows that don't
+    come from Parquet files raise ``ValueError``.
     """
-    return rows.withColumn(ROW, F.monotonically_increasing_id())
+    try:
+        placed = rows.select("*", F.input_file_name().alias("__file"), F.col("_metadata.row_index").alias("__place"))
+    except AnalysisException as err:
+        raise ValueError("only rows of a stored table can be numbered") from err
+    # One row per file, which Spark's driver lists in any case.
+    names = F.from_json(F.lit(json.dumps(sorted(rows.inputFiles()))), "array<string>")
+    files = rows.sparkSession.range(1).select(F.posexplode(names).alias("__at", "__file"))
+    number = F.col("__at") * F.lit(ROWS_PER_FILE) + F.col("__place")
+    return placed.join(F.broadcast(files), "__file").withColumn(ROW, number).drop("__file", "__at", "__place")
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
