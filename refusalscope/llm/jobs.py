@@ -10,6 +10,7 @@ from refusalscope.llm.exact import exact_duplicates
 from refusalscope.llm.html_text import html_main_text
 from refusalscope.llm.mixing import mix
 from refusalscope.llm.repeats import remove_repeats
+from refusalscope.llm.sharding import even_layout, extended, in_shards
 from refusalscope.llm.simhash import near_duplicates
 from refusalscope.llm.toxicity import ToxicityModel, fit_toxicity
 from refusalscope.llm.urls import judge_urls
@@ -113,3 +114,12 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document among eight, and where it goes once a ninth is added."""
+    layout = even_layout(8)
+    placed = in_shards(read_table(spark, data_dir, "documents"), layout, extended(layout, "region2", "rack4"))
+    return placed.select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
