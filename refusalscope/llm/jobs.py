@@ -9,12 +9,14 @@ from refusalscope.llm.decontamination import contained_items
 from refusalscope.llm.exact import exact_duplicates
 from refusalscope.llm.html_text import html_main_text
 from refusalscope.llm.mixing import mix
+from refusalscope.llm.phrases import collocations
 from refusalscope.llm.repeats import remove_repeats
 from refusalscope.llm.sharding import even_layout, extended, in_shards
 from refusalscope.llm.simhash import near_duplicates
 from refusalscope.llm.toxicity import ToxicityModel, fit_toxicity
 from refusalscope.llm.urls import judge_urls
 from refusalscope.llm.warc import read_archives, write_archives
+from refusalscope.llm.whitening import fit_whitening
 from refusalscope.sources.tables import read_table
 from refusalscope.sources.workspace import fresh_dir
 
@@ -123,3 +125,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
     )
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"), max_words=3, min_count=10, absorbed_percent=50, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in terms of the 16 strongest components, one row per component."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components=16, scale=64)
+    shares = F.array(*[F.lit(float(share)) for share in model.explained]).cast("array<double>")
+    each = model.apply(embeddings).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
