@@ -1,16 +1,19 @@
 """Collocations: phrases whose words stand together more often than chance has it.
 
-Each task reads its documents in shards of a bounded number of words and makes an
-FM-index of each shard, over word ids instead of letters and in both directions.
-A phrase is an interval of the index. From the interval of the empty phrase, one
-step finds every word with its count, and further steps extend all phrases at once
-to the right or to the left, up to the wanted length. Spark adds up the shards'
-counts, and scores what is frequent in the whole corpus.
+Each task reads its documents in shards of a bounded size and makes an FM-index of
+each shard, over word ids instead of letters and in both directions. A phrase is
+an interval of the index. From the interval of the empty phrase, one step finds
+every word with its count, and further steps extend all phrases at once to the
+right or to the left, up to the wanted length. Spark adds up the shards' counts.
+
+Most phrases are rare, so they are counted twice: first by their hashes alone,
+which are small, and then in full where the hash is frequent. The second count is
+exact and decides.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,31 +23,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.llm.rows import stored
+from refusalscope.llm.textbytes import StretchHashes, mixed
 
-#: Words in a shard, which bound a task's memory.
-SHARD_WORDS = 1 << 20
-#: Bytes of a text that are cut into words at once.
-PIECE_BYTES = 1 << 20
+#: Bytes in a shard, which bound a task's memory.
+SHARD_BYTES = 6 << 20
+#: Bits of the filter of frequent hashes: 16 MB, whatever the number of phrases. The
+#: more of them are frequent, the more rare ones are counted in full besides.
+FILTER_BITS = 1 << 27
 #: Parts in which each language is ranked before the last ranking.
 RANKED_PARTS = 64
 
 #: Byte to byte: A-Z in lower case, tab to blank, and 255, which no UTF-8 text holds, for . , ; : ! ? and line breaks.
-_END = b"\xff"
 _BYTES = bytes(
     255 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
-
-
-def words_of(text: str) -> Iterator[list[bytes]]:
-    """The words of a text in order, in lists of bounded length; ``_END`` stands where a piece ends."""
-    data = text.encode("utf-8", "surrogatepass").translate(_BYTES).replace(_END, b" \xff ")
-    at = 0
-    while at < len(data):
-        end = data.find(b" ", at + PIECE_BYTES)
-        end = len(data) if end < 0 else end
-        yield data[at:end].split()
-        at = end
-    yield [_END]
+#: A word of its own where a piece ends.
+_END = b"\xff"
 
 
 class Phrases(NamedTuple):
@@ -73,8 +67,14 @@ class PhraseIndex:
         """The word before each sorted suffix (the transform), and where the suffix that begins with it is sorted."""
         n = len(ids)
         order = np.arange(n)
-        for ahead in range(depth - 1, -1, -1):
-            order = order[np.argsort(ids[(order + ahead) % n], kind="stable")]
+        bits = max(1, int(ids.max(initial=0)).bit_length())
+        at_once = 63 // bits
+        # So many words are compared as one number, the last ones first.
+        for first in reversed(range(0, depth, at_once)):
+            key = np.zeros(n, np.int64)
+            for ahead in range(first, min(depth, first + at_once)):
+                key = key << bits | np.roll(ids, -ahead)
+            order = order[np.argsort(key[order], kind="stable")]
         before = ids[order - 1]
         step = np.empty(n, np.int64)
         step[np.argsort(before, kind="stable")] = np.arange(n)
@@ -93,7 +93,8 @@ class PhraseIndex:
         offset = np.cumsum(phrases.count) - phrases.count
         at = np.arange(len(owner)) - offset[owner] + here[owner]
         # The same words before the same phrase become neighbours, in the order of the words.
-        order = np.lexsort((before[at], owner))
+        bits = int(before.max(initial=0)).bit_length()
+        order = np.argsort(owner << bits | before[at], kind="stable")
         word = before[at[order]]
         new = np.ones(len(word), bool)
         new[1:] = (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
@@ -108,45 +109,107 @@ class PhraseIndex:
         return Phrases(grown[real], sides[0][real], sides[1][real], count[real])
 
 
-def _counts(ids: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and count of every phrase of 1 to ``depth`` words, a length at a time."""
-    index = PhraseIndex(ids, depth)
-    phrases = index.every()
-    for length in range(depth):
-        phrases = index.extended(phrases, left=length % 2 == 0)
-        yield phrases.words, phrases.count
-
-
-class _Shard:
-    """Words of documents until there are enough for an index."""
-
-    def __init__(self, depth: int):
-        self.depth, self.size, self.parts, self.ids = depth, 0, [], {}
-
-    def add(self, lang: str, words: list[bytes]) -> None:
-        known = self.ids.setdefault(lang, {_END: 0})
-        # Ids of all languages are apart, so one index holds them all.
-        self.parts.append((lang, np.array([known.setdefault(w, len(known)) for w in words], np.int64)))
-        self.size += len(words)
-
-    def counted(self, sign: int = 1) -> Iterator[pa.RecordBatch]:
-        """The shard's phrases with their counts, and for each language the number of its words."""
-        start, starts = 0, {}
-        for lang, known in self.ids.items():
-            starts[lang], start = start, start + len(known) - 1
-        ids = np.concatenate([np.where(part > 0, part + starts[lang], 0) for lang, part in self.parts])
-        names = pa.array([b"", *(w for known in self.ids.values() for w in known if w != _END)], pa.binary())
-        langs = pa.array(list(self.ids), pa.string())
-        edges = np.array(list(starts.values()))
-        for words, count in _counts(np.append(ids, 0), self.depth):
-            of = np.searchsorted(edges, words[:, 0] - 1, "right") - 1
-            if words.shape[1] == 1:
-                total = np.bincount(of, count, len(langs)).astype(np.int64)
+def _pieces(text: str, overlap: int) -> Iterator[tuple[bytes, bytes]]:
+    """A text in pieces of bounded length with blanks between all words, and what each piece repeats.
+
+    A piece begins with the last ``overlap`` words of the one before, so that no phrase is cut.
+    """
+    data = text.encode("utf-8", "surrogatepass").translate(_BYTES).replace(_END, b" \xff ") + b" \xff "
+    at, repeated = 0, b""
+    while at < len(data):
+        end = data.find(b" ", at + SHARD_BYTES)
+        end = len(data) if end < 0 else end
+        piece = repeated + data[at:end]
+        yield piece, repeated
+        at, repeated = end, b" ".join(piece.rsplit(None, overlap)[-overlap:])
+
+
+def _shards(texts: Iterable[tuple[str, str]], depth: int) -> Iterator[tuple[dict[str, list[bytes]], int]]:
+    """Pieces by language, and the sign with which they count: what two pieces repeat is taken off once."""
+    held, size = {}, 0
+    for lang, text in texts:
+        for piece, repeated in _pieces(text, depth - 1):
+            held.setdefault(lang, []).append(piece)
+            size += len(piece)
+            if repeated:
+                yield {lang: [repeated]}, -1
+            if size >= SHARD_BYTES:
+                yield held, 1
+                held, size = {}, 0
+    if held:
+        yield held, 1
+
+
+def _indexed(pieces: dict[str, list[bytes]], depth: int) -> tuple[PhraseIndex, pa.Array, np.ndarray]:
+    """The index of a shard; its words by id, and the language of each as a number."""
+    parts, names, langs, start = [], [pa.array([_END], pa.binary())], [np.zeros(1, np.int64)], 0
+    for number, texts in enumerate(pieces.values()):
+        joined = pa.array([b" ".join([*texts, _END])], pa.binary())
+        words = pc.split_pattern(joined, b" ").flatten().dictionary_encode()
+        known = words.dictionary
+        # Blanks side by side leave empty words; the end of a piece has id 0 in every language.
+        ids = np.arange(start + 1, start + len(known) + 1)
+        ids[pc.equal(known, _END).to_numpy(zero_copy_only=False)] = 0
+        ids[pc.equal(known, b"").to_numpy(zero_copy_only=False)] = -1
+        found = ids[words.indices.to_numpy()]
+        parts.append(found[found >= 0])
+        names.append(known)
+        langs.append(np.full(len(known), number))
+        start += len(known)
+    return PhraseIndex(np.concatenate(parts), depth), pa.concat_arrays(names), np.concatenate(langs)
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    ends = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+    return StretchHashes(np.frombuffer(words.buffers()[2] or b"", np.uint8))(ends[:-1], ends[1:])
+
+
+def _hashes(words: np.ndarray, of_word: np.ndarray) -> np.ndarray:
+    found = np.zeros(len(words), np.uint64)
+    for column in words.T:
+        found = mixed(found * np.uint64(0x9E3779B97F4A7C15) + of_word[column])
+    return found
+
+
+def _counted(documents: DataFrame, depth: int, wanted=None) -> DataFrame:
+    """Every shard's count of its phrases of up to ``depth`` words.
+
+    Without ``wanted`` by ``hash``. With the filter in full, as ``lang``, ``phrase``
+    and ``length``, where it holds the hash; the phrase of length 0 then counts all
+    words of the language.
+    """
+
+    def of_shard(pieces: dict[str, list[bytes]], sign: int) -> Iterator[pa.RecordBatch]:
+        index, names, lang_of = _indexed(pieces, depth)
+        langs = pa.array(list(pieces), pa.string())
+        of_word = _word_hashes(names) ^ _word_hashes(langs)[lang_of]
+        phrases = index.every()
+        for length in range(1, depth + 1):
+            phrases = index.extended(phrases, left=length % 2 == 1)
+            hashes = _hashes(phrases.words, of_word)
+            if wanted is None:
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(phrases.count * sign)], ["hash", "count"])
+                continue
+            if length == 1:
+                total = np.bincount(lang_of[phrases.words[:, 0]], phrases.count, len(langs)).astype(np.int64)
                 yield _batch(langs, pa.array([b""] * len(langs), pa.binary()), 0, total * sign)
-            for at in range(0, len(words), 100_000):
-                part = slice(at, at + 100_000)
-                text = pc.binary_join_element_wise(*[names.take(pa.array(column)) for column in words[part].T], b" ")
-                yield _batch(langs.take(pa.array(of[part])), text, words.shape[1], count[part] * sign)
+            bit = hashes % np.uint64(FILTER_BITS)
+            often = (wanted.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+            # No phrase around a rare one is frequent.
+            phrases = Phrases(*(part[often] for part in phrases))
+            for at in range(0, len(phrases.count), 100_000):
+                words = phrases.words[at : at + 100_000]
+                text = pc.binary_join_element_wise(*[names.take(pa.array(column)) for column in words.T], b" ")
+                yield _batch(langs.take(pa.array(lang_of[words[:, 0]])), text, length, phrases.count[at : at + 100_000] * sign)
+
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = ((lang.as_py(), text.as_py()) for batch in batches for lang, text in zip(batch["lang"], batch["text"]))
+        for pieces, sign in _shards(texts, depth):
+            yield from of_shard(pieces, sign)
+
+    return documents.mapInArrow(
+        of_batches, "hash long, count long" if wanted is None else "lang string, phrase binary, length int, count long"
+    )
 
 
 def _batch(lang: pa.Array, phrase: pa.Array, length: int, count: np.ndarray) -> pa.RecordBatch:
@@ -155,37 +218,29 @@ def _batch(lang: pa.Array, phrase: pa.Array, length: int, count: np.ndarray) ->
     )
 
 
-def phrase_counts(documents: DataFrame, text_col: str, lang_col: str, depth: int) -> DataFrame:
-    """``lang``, ``phrase``, its ``length`` in words and its ``count`` in the corpus, up to ``depth`` words.
+def _frequent_hashes(documents: DataFrame, depth: int, min_count: int) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the hashes of all frequent phrases are set."""
+    # Dealt first: few hashes repeat within a task, so adding up there would gain little.
+    often = _counted(documents, depth).repartition("hash").groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    bit = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(F.lit(63)).cast("int"))
+    words = often.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.uint64)
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bitmap
 
-    The phrase of length 0 counts all words of the language.
-    """
 
-    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, recent = _Shard(depth), []
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"]):
-                lang = lang.as_py()
-                for words in words_of(text.as_py()):
-                    shard.add(lang, words)
-                    recent = [*recent, *words[1 - depth :]][1 - depth :]
-                    if shard.size < SHARD_WORDS:
-                        continue
-                    yield from shard.counted()
-                    # A phrase can go on in the next shard, which therefore begins with
-                    # the last words; what lies in them alone is taken off once.
-                    shard, twice = _Shard(depth), _Shard(depth)
-                    shard.add(lang, recent)
-                    twice.add(lang, recent)
-                    yield from twice.counted(-1)
-        if shard.size:
-            yield from shard.counted()
+def phrase_counts(documents: DataFrame, text_col: str, lang_col: str, depth: int, min_count: int) -> DataFrame:
+    """``lang``, ``phrase``, its ``length`` and ``count`` for all phrases of up to ``depth`` words that occur ``min_count`` times.
 
+    The phrase of length 0 counts all words of the language.
+    """
     texts = documents.select(
         F.coalesce(F.col(f"`{lang_col}`"), F.lit("und")).alias("lang"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")
     )
-    counts = texts.mapInArrow(of_batches, "lang string, phrase binary, length int, count long")
-    return counts.groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
+    wanted = documents.sparkSession.sparkContext.broadcast(_frequent_hashes(texts, depth, min_count))
+    counts = _counted(texts, depth, wanted).groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
+    return counts.where((F.col("length") == 0) | (F.col("count") >= min_count)).withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def _part(words: Column, first: int | Column, n: int | Column) -> Column:
@@ -217,11 +272,7 @@ def collocations(
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("phrases have two words or more and occur at least once")
-    counts = phrase_counts(documents, text_col, lang_col, max_words)
-    frequent = stored(
-        counts.where((F.col("length") == 0) | (F.col("count") >= min_count)).withColumn("phrase", F.col("phrase").cast("string")),
-        "frequent-phrases",
-    )
+    frequent = stored(phrase_counts(documents, text_col, lang_col, max_words, min_count), "frequent-phrases")
     candidates = frequent.where("length > 1").withColumn("words", F.split("phrase", " "))
     # Every part that a cut leaves, and every phrase inside a longer one, is frequent itself.
     cuts = candidates.select("lang", "phrase", "count", "words", "length", F.explode(F.sequence(F.lit(1), F.col("length") - 1)).alias("cut"))

@@ -56,8 +56,7 @@ def made_up(n=300):
 
 @pytest.mark.parametrize(("longest", "shard"), [(2, 1 << 20), (3, 97), (3, 1 << 20), (4, 500)])
 def test_ranked_phrases_match_counting_by_hand(table, monkeypatch, longest, shard):
-    monkeypatch.setattr(phrases, "SHARD_WORDS", shard)
-    monkeypatch.setattr(phrases, "PIECE_BYTES", 50)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", shard)
     rows = made_up()
     source = table(rows, "text string, lang string, phrase string, count int")
     for top in (7, 2000):
@@ -67,8 +66,8 @@ def test_ranked_phrases_match_counting_by_hand(table, monkeypatch, longest, shar
 
 def test_counts_beyond_64_bits_are_exact(spark, monkeypatch):
     a, b = 9_000_000_000_001, 7_000_000_000_003
-    made = [("x", b"", 0, 4 * a), ("x", b"p", 1, a), ("x", b"q", 1, a + 5), ("x", b"p q", 2, b)]
-    counted = spark.createDataFrame(made, "lang string, phrase binary, length int, count long")
+    made = [("x", "", 0, 4 * a), ("x", "p", 1, a), ("x", "q", 1, a + 5), ("x", "p q", 2, b)]
+    counted = spark.createDataFrame(made, "lang string, phrase string, length int, count long")
     monkeypatch.setattr(phrases, "phrase_counts", lambda *_: counted)
     (row,) = collocations(counted).collect()
     assert row.score == 10**6 * b * b // (a * (a + 5)) and (row.a, row.l, row.r, row.n) == (b, a, a + 5, 4 * a)
