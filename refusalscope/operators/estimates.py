@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.functions.time import utc_month, utc_year
@@ -24,6 +24,8 @@ from refusalscope.operators.quality import seconds_lag
 DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Parts into which a sample's random draws are sorted, so that no task orders a whole stratum.
+DRAW_BINS = 4096
 
 
 def distinct_estimate(c: str, lg_k: int = DISTINCT_LG_K) -> Column:
@@ -115,21 +117,26 @@ def stable_uniform(cols: list[str], seed: int) -> Column:
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample of ``fraction`` of each stratum, never empty for a stratum.
+    """A random sample of ``fraction`` of each stratum's rows, rounded, and one row at least.
 
     Each row draws a number from ``stable_uniform``; rows that repeat each other
-    are numbered and draw one by one. Rows under ``fraction`` are kept, and so is
-    the row with the smallest draw of each stratum (found with a grouped minimum,
-    one row per stratum), so that every stratum is represented.
+    are numbered and draw one by one. The smallest draws are kept.
     """
     cols = df.columns
     copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     each = copies.select(*cols, F.explode(F.sequence(F.lit(1), F.col("__n"))).alias("__copy"))
-    drawn = each.withColumn("__u", stable_uniform([*cols, "__copy"], seed))
-    smallest = drawn.groupBy(F.col(stratum).alias("__s")).agg(F.min("__u").alias("__umin"))
-    joined = drawn.join(smallest, F.col(stratum).eqNullSafe(F.col("__s")), "inner")
-    kept = joined.where((F.col("__u") < F.lit(fraction)) | (F.col("__u") == F.col("__umin")))
-    return kept.select(*cols)
+    drawn = each.withColumn("__u", stable_uniform([*cols, "__copy"], seed)).withColumn("__bin", F.floor(F.col("__u") * DRAW_BINS))
+    whole = Window.partitionBy("__s")
+    bins = (
+        drawn.groupBy(F.col(stratum).alias("__s"), F.col("__bin").alias("__b"))
+        .agg(F.count(F.lit(1)).alias("__in_bin"))
+        .withColumn("__wanted", F.greatest(F.lit(1), F.round(F.sum("__in_bin").over(whole) * fraction)))
+        .withColumn("__below", F.sum("__in_bin").over(whole.orderBy("__b")) - F.col("__in_bin"))
+        .where("__below < __wanted")
+    )
+    joined = drawn.join(bins, F.col(stratum).eqNullSafe(F.col("__s")) & (F.col("__bin") == F.col("__b")))
+    place = F.row_number().over(Window.partitionBy(stratum, "__bin").orderBy("__u", *cols, "__copy"))
+    return joined.withColumn("__place", place).where("__below + __place <= __wanted").select(*cols)
 
 
 def _pairs_within_orders(rows: DataFrame) -> DataFrame:

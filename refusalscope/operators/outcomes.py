@@ -100,7 +100,9 @@ def payment_velocity_features(payments: DataFrame, order_lines: DataFrame, hours
 
     Time is cut into periods of that length. A payment's past lies in its own
     period and the one before, so every payment is dealt to its period and the
-    next, and even the largest customer is spread over all periods.
+    next, and even the largest customer is spread over all periods. The window's
+    sums are differences of two running totals, so time grows with the number of
+    payments, not with its square. Amounts count to a millionth.
     """
     width = hours * MICROS_PER_HOUR
     rows = dedup_payments(payments).where("data_processamento is not null").select(
@@ -111,13 +113,20 @@ def payment_velocity_features(payments: DataFrame, order_lines: DataFrame, hours
     )
     period = F.floor(F.col("__t") / width)
     dealt = owned.select("*", F.posexplode(F.array(period, period + 1)).alias("__past", "__period"))
-    before = Window.partitionBy("ID_CLIENTE", "__period").orderBy("__t").rangeBetween(-width, -1)
+    in_time = Window.partitionBy("ID_CLIENTE", "__period").orderBy("__t")
+    until_now = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = in_time.rangeBetween(Window.unboundedPreceding, -width - 1)
+
+    def before(value: Column) -> Column:
+        until, old = (F.coalesce(F.sum(value).over(w), F.lit(0)) for w in (until_now, too_old))
+        return until - old
+
     return (
         dealt.withColumns(
             {
-                "attempts_before": F.count(F.lit(1)).over(before),
-                "refused_before": F.count(F.when(~F.col("status"), 1)).over(before),
-                "amount_before": F.coalesce(F.sum("valor_pagamento").over(before), F.lit(0.0)),
+                "attempts_before": before(F.lit(1)),
+                "refused_before": before(F.when(~F.col("status"), 1)),
+                "amount_before": before(F.col("valor_pagamento").try_cast("decimal(26,6)")).cast("double"),
             }
         )
         .where("__past = 0")

@@ -67,8 +67,8 @@ def run_report_job(
 ) -> DataFrame:
     """Read the year's files, check them, build and publish the sorted report.
 
-    The report replaces ``<output_dir>/fraud_report``; a run stopped half-way
-    leaves no committed output, and a rerun writes the complete report again.
+    The report replaces ``<output_dir>/fraud_report`` once it is complete; a run
+    stopped half-way leaves the old one, and a rerun writes the whole report again.
     """
     inputs = load_year_inputs(spark, payments_dir, orders_dir, year)
     require_rows(inputs)

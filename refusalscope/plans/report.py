@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from refusalscope.functions.time import utc_year
 from refusalscope.operators import checks, report as ops
 from refusalscope.schemas import REPORT, REPORT_COLUMNS
-from refusalscope.sources.sinks import read_csv_export, read_parquet_or_empty
+from refusalscope.sources.sinks import read_csv_export, read_parquet_or_empty, replace_parquet
 from refusalscope.sources.sinks import sink_csv as write_csv
 from refusalscope.sources.sinks import sink_parquet as write_parquet
 from refusalscope.sources.tables import read_order_lines, read_payments
@@ -98,12 +98,14 @@ def report_preview(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
 def publish(spark: SparkSession, report: DataFrame, output_dir: str, single_file: bool = False) -> DataFrame:
     """Replace ``<output_dir>/fraud_report`` with the sorted report, then read it back.
 
+    The previous report can be read until the new one is complete, and stays in
+    ``fraud_report_previous``; a run that fails leaves it where it was.
     The written row count and a 20-row preview in report order are logged,
     both from the written files rather than by recomputing the inputs. An
     empty report still leaves a Parquet file with the five columns.
     """
     target = f"{output_dir.rstrip('/')}/fraud_report"
-    write_parquet(ops.sort_report(report.select(*REPORT_COLUMNS)), target, "overwrite", single_file=single_file)
+    replace_parquet(ops.sort_report(report.select(*REPORT_COLUMNS)), target, single_file=single_file)
     written = spark.read.schema(REPORT).parquet(target)
     log.info("report rows written: %d", written.count())
     preview = ops.report_preview(written, 20).collect()

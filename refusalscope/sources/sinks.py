@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from refusalscope.sources.workspace import move, path_exists
+
 # ISO-8601 with microseconds and the zone offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -33,6 +35,27 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite", single_file:
     writer.parquet(path)
 
 
+def replace_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Replace the Parquet folder ``path``, which stays readable until the new one is complete.
+
+    The rows are written beside it, to ``<path>_previous``, and the two folders then
+    change places, so the content before the last run stays there. A write that
+    fails leaves ``path`` as it was. A run stopped while the folders change places
+    is put right by the next one.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    previous, between = f"{path}_previous", f"{path}_between"
+    if path_exists(spark, between):
+        move(spark, between, previous if path_exists(spark, path) else path)
+    sink_parquet(df, previous, "overwrite", single_file)
+    if path_exists(spark, path):
+        move(spark, path, between)
+        move(spark, previous, path)
+        move(spark, between, previous)
+    else:
+        move(spark, previous, path)
+
+
 def sink_csv(
     df: DataFrame,
     path: str,
@@ -87,8 +110,6 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     A partitioned write of no rows leaves no data files (or no partition
     folder at all); that reads as an empty DataFrame instead of an error.
     """
-    from refusalscope.sources.workspace import path_exists
-
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

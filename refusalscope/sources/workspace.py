@@ -47,6 +47,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; ``target`` must not exist."""
+    fs, hsource = _fs(spark, source)
+    htarget = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(htarget) or not fs.rename(hsource, htarget):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if it does not exist)."""
     fs, hpath = _fs(spark, path)

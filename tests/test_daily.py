@@ -8,6 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from refusalscope.plans import daily
 from refusalscope.plans.daily import update_reports
 from refusalscope.plans.report import all_years_report
 from refusalscope.sources.files import scan_csv_gz, scan_json_gz
@@ -26,7 +27,7 @@ def land(spark, data_dir, table, landing, wanted):
                 f.write("\n".join(text) + "\n")
 
 
-def test_reports_follow_the_files(spark, tiny_dir, scratch_dir):
+def test_reports_follow_the_files(spark, tiny_dir, scratch_dir, monkeypatch):
     payments, lines = (spark.read.parquet(f"{tiny_dir}/{t}.parquet") for t in ("payments", "order_lines"))
     landing, state, out = (f"{scratch_dir}/{d}" for d in ("landing", "state", "out"))
     os.makedirs(landing)
@@ -44,6 +45,7 @@ def test_reports_follow_the_files(spark, tiny_dir, scratch_dir):
             land(spark, tiny_dir, table, landing, wanted)
             run()
     before = files()
+    monkeypatch.setattr(daily, "all_years_report", None)  # without new files nothing is computed again
     updated = run()
     assert files() == before
     whole = all_years_report(

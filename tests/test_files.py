@@ -11,6 +11,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from refusalscope.plans import jobs
 from refusalscope.schemas import ORDER_CSV_HEADER, REPORT
@@ -192,6 +193,38 @@ def test_empty_report_keeps_schema(spark, scratch_dir):
     assert written.count() == 0 and written.columns == [f.name for f in REPORT.fields]
 
 
+def test_failed_publishing_leaves_the_old_report(spark, scratch_dir):
+    from refusalscope.plans.report import publish
+    from refusalscope.sources.workspace import move
+
+    def report(name):
+        return spark.createDataFrame([(name, "SP", "PIX", 1.0, None)], REPORT)
+
+    def ids(folder):
+        return [r.id_pedido for r in spark.read.parquet(f"{scratch_dir}/{folder}").collect()]
+
+    publish(spark, report("first"), scratch_dir)
+    publish(spark, report("second"), scratch_dir)
+    assert ids("fraud_report") == ["second"] and ids("fraud_report_previous") == ["first"]
+    broken = report("third").withColumn("uf", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, broken, scratch_dir)
+    assert ids("fraud_report") == ["second"]
+    # A run that stopped while the folders changed places.
+    move(spark, f"{scratch_dir}/fraud_report", f"{scratch_dir}/fraud_report_between")
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, broken, scratch_dir)
+    assert ids("fraud_report") == ["second"]
+    publish(spark, report("fourth"), scratch_dir)
+    assert ids("fraud_report") == ["fourth"] and ids("fraud_report_previous") == ["second"]
+
+
+def test_blank_order_lines_give_no_row(spark, scratch_dir):
+    lines = [ORDER_CSV_HEADER, "", "a;p;1.0;1;2025-03-01 09:00:00;SP;1", " \t ", ";;;;;;", "b"]
+    write_gz(scratch_dir, "pedidos-2025-03-lote-aa.csv.gz", lines)
+    assert sorted(str(r.ID_PEDIDO) for r in files.scan_csv_gz(spark, scratch_dir).collect()) == ["None", "a", "b"]
+
+
 def test_job_without_qualifying_payments_publishes_empty_report(spark, scratch_dir):
     # Made-up deliveries: every payment is approved, so nothing qualifies.
     approved = (

@@ -103,7 +103,7 @@ def test_stratified_sample_bounds(spark, tables):
     per_uf_kept = Counter(k[1] for k in kept.elements())
     for uf, n in per_uf_full.items():
         k = per_uf_kept[uf]
-        assert k >= 1 and abs(k - 0.1 * n) <= 3 * math.sqrt(0.1 * 0.9 * n) + 1
+        assert k == max(1, math.floor(0.1 * n + 0.5))
 
 
 def test_co_purchased_brute_force(tables):

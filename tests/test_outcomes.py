@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
+from refusalscope.operators.outcomes import payment_velocity_features
 from refusalscope.operators.repair import repair_order_lines, repair_payment_lines
 from refusalscope.plans import outcomes as plans
 from tests.conftest import assert_same_rows
 
+VELOCITY = "id_pedido string, forma_pagamento string, valor_pagamento double, status boolean, data_processamento timestamp"
 RAW = "file_name string, line_no long, line string"
 
 
@@ -51,3 +54,17 @@ def test_clean_and_set_aside_hold_every_line(spark, data_dir, scratch_dir):
         wanted = lines.where("line_no != 1" if header else "trim(line) != ''").count()
         aside = spark.read.parquet(f"{scratch_dir}/{table}/table=set_aside")
         assert clean.count() + aside.count() == wanted and aside.where("reason is null").count() == 0
+
+
+def test_velocity_of_one_busy_customer(spark):
+    """Made-up payments of one customer, against counting by hand."""
+    width = 24 * 3600
+    times = sorted({(i * 7919) % 400_000 for i in range(500)} | {0, width, 2 * width})
+    pays = spark.createDataFrame([("o", "PIX", i / 100, i % 3 > 0, datetime.fromtimestamp(t, timezone.utc)) for i, t in enumerate(times)], VELOCITY)
+    lines = spark.createDataFrame([("o", 1)], "ID_PEDIDO string, ID_CLIENTE int")
+    got = {r.valor_pagamento: r for r in payment_velocity_features(pays.withColumn("avaliacao_fraude", F.lit(None)), lines).collect()}
+    for i, t in enumerate(times):
+        past = [j for j, u in enumerate(times) if t - width <= u < t]
+        r = got[i / 100]
+        assert (r.attempts_before, r.refused_before) == (len(past), sum(j % 3 == 0 for j in past))
+        assert r.amount_before == pytest.approx(sum(past) / 100)
