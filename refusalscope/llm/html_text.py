@@ -3,15 +3,18 @@
 The first pass judges each block by itself: its share of stop words, its length
 and how much of it is link text make it text or boilerplate, and some markup
 (menus, footers, adverts, forms, comments) makes it boilerplate in any case.
-Blocks that are too short, or long without stop words, stay open. In the second
-pass these take the label of the nearest decided neighbour. The edges of an
-article count as neighbours that are text, so its heading and its last short
-line stay with it.
+Blocks that are too short, or long without stop words, stay open, and so are
+paragraphs of links within an article. In the second pass these take the label of
+the nearest decided neighbour. The edges of an article count as neighbours that
+are text, so its heading and its last short line stay with it. Where the first
+pass finds no text at all, as on pages of short lines or in a language without
+known stop words, all open blocks are text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -45,10 +48,17 @@ INLINE = set(
     strong sub sup time tt u var wbr br""".split()
 )
 
+#: Elements that hold running text. Within an article it may consist of links.
+PROSE = {"p", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"}
+
 SHORT, STOP_SHARE, LINK_SHARE = 70, 0.15, 0.5
 
+#: Words that say what an element's class is about, not what the element is, as in ``has-sidebar``.
+ABOUT_WORDS = {"has", "hide", "is", "no", "show", "with", "without"}
+
+#: Quotes count only behind an equals sign. A tag that never ends takes the rest of the page.
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
@@ -62,7 +72,8 @@ def _holds(name: str, attributes: str, in_article: bool) -> str | None:
         return "article"
     if name in ASIDE and not (name == "header" and in_article):
         return "aside"
-    words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+    names = [_WORD.findall(n.lower()) for m in _NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").split()]
+    words = {w for name in names if name and name[0] not in ABOUT_WORDS for w in name}
     marks = words & ASIDE_WORDS
     if marks and not (marks <= {"header"} and (in_article or words & ARTICLE_WORDS)):
         return "aside"
@@ -76,19 +87,26 @@ def page_blocks(html: str) -> list[tuple[str, int, bool | None]]:
     """
     blocks: list[tuple[str, int, bool | None]] = []
     stack: list[tuple[str, str | None]] = []
+    open_tags: Counter[str] = Counter()
+    holders: list[str] = []
     pieces: list[str] = []
     links, link_depth, asides, articles, at = 0, 0, 0, 0, 0
 
     def end_block() -> None:
         nonlocal links
-        if pieces and (text := " ".join(unescape("".join(pieces)).split())):
-            blocks.append((text, links, False if asides else None))
+        # What markup sets aside within an article says nothing about its neighbours.
+        if pieces and not (asides and articles) and (text := " ".join(unescape("".join(pieces)).split())):
+            prose = articles and holders and holders[-1] in PROSE
+            blocks.append((text, 0 if prose else links, False if asides else None))
         pieces.clear()
         links = 0
 
     def leave(kept: int) -> None:
         nonlocal asides, articles, link_depth
         for name, holds in stack[kept:]:
+            open_tags[name] -= 1
+            if name not in INLINE:
+                holders.pop()
             asides -= holds == "aside"
             articles -= holds == "article"
             link_depth -= name == "a"
@@ -112,9 +130,8 @@ def page_blocks(html: str) -> list[tuple[str, int, bool | None]]:
         elif name not in INLINE:
             end_block()
         if tag[1]:
-            opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-            if opened is not None:
-                leave(opened)
+            if open_tags[name]:
+                leave(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name))
         elif name in UNSEEN:
             end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)
@@ -123,6 +140,9 @@ def page_blocks(html: str) -> list[tuple[str, int, bool | None]]:
                 leave(len(stack) - 1)
             holds = _holds(name, tag[3], articles > 0)
             stack.append((name, holds))
+            open_tags[name] += 1
+            if name not in INLINE:
+                holders.append(name)
             asides += holds == "aside"
             articles += holds == "article"
             link_depth += name == "a"
@@ -147,6 +167,8 @@ def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; '' for NULL and for pages without text."""
     blocks = page_blocks(html or "")
     labels = [_judge(text, links) if text and label is None else label for text, links, label in blocks]
+    if True not in labels:
+        labels = [True if label is None else label for label in labels]
     # Distance to the nearest decided neighbour on each side, and its label.
     before, after = [], []
     for found, order in ((before, labels), (after, reversed(labels))):
