@@ -108,7 +108,9 @@ def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC files, then read the archives back, one row per page."""
     folder = fresh_dir(spark, "warc")
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    records = read_archives(spark, folder, with_payload=False).where("damage is null")
+    records = read_archives(spark, folder, with_payload=False)
+    message = F.concat(F.lit("damage in a new archive: "), F.col("damage"), F.lit(" in "), F.col("path"))
+    records = records.where(F.when(F.col("damage").isNull(), True).otherwise(F.raise_error(message).cast("boolean")))
 
     def page(urn: str) -> Column:
         return F.regexp_extract(urn, "^<urn:page:(.*)>$", 1).try_cast("long")

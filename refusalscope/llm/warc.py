@@ -5,7 +5,7 @@ format, so a task that runs again replaces its own file. Pages that repeat the
 content of another become ``revisit`` records that name it.
 
 The reader salvages. A record must have a version line, readable headers, all of
-its bytes, the separator behind them and a matching digest. After a failed check
+its bytes, the separator behind them and, where it has a SHA-1, a matching one. After a failed check
 the reader looks for the next version line (or gzip member) that starts a valid
 record, goes on from there, and reports the bytes between as a gap.
 """
@@ -32,13 +32,12 @@ from refusalscope.llm.rows import ROW, numbered, stored
 SEPARATOR = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-#: Headers must end within this many bytes.
-HEAD_BYTES = 1 << 16
 READ_BYTES = 1 << 20
 #: Compressed bytes unpacked at a time.
 PACKED_BYTES = 1 << 16
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_BLANK_LINE = re.compile(rb"\r\n\r\n")
 #: Where reading can go on after damage: a version line or a gzip member.
 _START = re.compile(_VERSION.pattern + rb"|\x1f\x8b\x08")
 
@@ -97,7 +96,7 @@ def write_archives(
         F.lit("WARC/1.1"),
         line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", urn("id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         line("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_sha1(F.col("html")))),
         line("X-Payload-Length", F.col("size").cast("string")),
@@ -128,20 +127,39 @@ class _Bytes:
         return self.size
 
 
+def _runs_into_another(head: bytes) -> bool:
+    """Headers break off, and those of another record follow.
+
+    A version text alone doesn't show it, as a URL may end in one: the line must
+    hold no header before it, or headers must come twice.
+    """
+
+    def names(part: bytes) -> set[bytes]:
+        return {line.partition(b":")[0].lower() for line in part.split(b"\r\n") if b":" in line} - {b"warc-concurrent-to"}
+
+    for version in _VERSION.finditer(head, 1):
+        before, after = head[: version.start()], head[version.end() :]
+        if b":" not in before.rpartition(b"\n")[2] or names(before) & names(after):
+            return True
+    return False
+
+
 def parse_record(read, at: int, end: int) -> tuple[dict, int] | str:
     """The record at an offset and where it ends, or what is wrong with it."""
-    head = read(at, HEAD_BYTES)
-    if not _VERSION.match(head):
+    if not _VERSION.match(read(at, 16)):
         return "no version line"
-    stop = head.find(b"\r\n\r\n")
-    if stop < 0:
+    stop = read.find(_BLANK_LINE, at) - at
+    if at + stop >= end:
         return "headers do not end"
-    if _VERSION.search(head, 1, stop + 2):
+    head = read(at, stop + 2)
+    if _runs_into_another(head):
         return "headers are cut off"
     lines = head[:stop].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     if not re.fullmatch(r"[0-9]{1,18}", headers.get("content-length", "")):
         return "no content length"
+    if not headers.get("warc-record-id"):
+        return "no record id"
     start, size = at + stop + 4, int(headers["content-length"])
     if start + size > end:
         return "content is cut off"
@@ -149,9 +167,10 @@ def parse_record(read, at: int, end: int) -> tuple[dict, int] | str:
         return "no separator after the content"
     body = read(start, size)
     payload = body.partition(b"\r\n\r\n")[2] if headers.get("content-type", "").startswith("application/http") else body
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
+    digest = headers.get("warc-payload-digest", "")
+    checked, digest = digest.startswith("sha1:"), digest.removeprefix("sha1:")
     revisit = headers.get("warc-type") == "revisit"
-    if digest and not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+    if checked and not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
         return "digest does not match"
     length = headers.get("x-payload-length", "") if revisit else str(len(payload))
     record = {

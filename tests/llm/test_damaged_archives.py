@@ -44,3 +44,17 @@ def test_reader_takes_the_records_before_the_damage_in_a_member():
     ids, gaps = read(whole[: len(whole) // 2])
     assert ids == [str(n) for n in range(len(ids))] and 90 < len(ids) < 110
     assert gaps == [(0, len(whole) // 2)]
+
+
+def test_digests_of_other_kinds_are_not_checked():
+    other = record(1).replace(b"sha1:", b"sha256:")
+    assert read(record(0) + other) == (["0", "1"], [])
+
+
+def test_version_text_in_a_header_is_told_from_lost_bytes():
+    url = b"WARC-Target-URI: http://example.com/WARC/1.1\r\nWARC-Record-ID"
+    named = record(1).replace(b"WARC-Record-ID", url)
+    assert read(record(0) + named + record(2)) == (["0", "1", "2"], [])
+    # Bytes are lost inside the URL, where the next record begins.
+    cut = named[: named.index(b"example")]
+    assert read(record(0) + cut + named) == (["0", "1"], [(len(record(0)), len(cut))])
