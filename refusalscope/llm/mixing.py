@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refusalscope.llm.rows import ROW, numbered, stored
@@ -29,8 +29,8 @@ def flight(share: np.ndarray, size: np.ndarray, draw: np.ndarray) -> np.ndarray:
     """Move shares to 0 or 1 while the sums of shares and of share x size stay as they are.
 
     Two shares at most stay between 0 and 1. ``draw`` holds a number in [0, 1)
-    for each document that decides which way a step goes, so that every share is
-    the document's chance of ending at 1.
+    for each document that decides which way a step goes. If it has nothing to do
+    with the documents' order, every share is the document's chance of ending at 1.
     """
     share = share.astype(float).copy()
     size = size.astype(float)
@@ -87,10 +87,15 @@ def source_targets(
 
 
 def _fly(group: pd.DataFrame) -> pd.DataFrame:
-    group = group.sort_values(["draw", ROW])
+    group = group.sort_values(["place", ROW])
     return group.assign(share=flight(group["share"].to_numpy(), group["size"].to_numpy(), group["draw"].to_numpy()))
 
 
+def _even(*of: Column | str) -> Column:
+    """A number in [0, 1) that follows from the values."""
+    return F.pmod(F.xxhash64(*of), F.lit(1 << 40)) / float(1 << 40)
+
+
 def mix(
     documents: DataFrame,
     id_col: str = "doc_id",
@@ -124,22 +129,27 @@ def mix(
     )
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
     targets = stored(source_targets(per_source, weights, epochs, most_repeats), "source-targets")
-    draw = F.pmod(F.xxhash64(F.lit(seed), ROW, "id"), F.lit(1 << 40)) / float(1 << 40)
     named = targets.withColumnRenamed("source", "named")
     planned = (
         sized.join(named, sized.source.eqNullSafe(named.named))
         .withColumn("repeats", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
         .withColumn("whole", F.floor(F.col("repeats") + EPSILON))
         .withColumn("share", F.greatest(F.lit(0.0), F.col("repeats") - F.col("whole")))
-        .select("id", ROW, "source", "size", "source_size", "target", "n_docs", "whole", "share", draw.alias("draw"))
+        .select("id", ROW, "source", "size", "source_size", "target", "n_docs", "whole", "share")
     )
     left = targets.agg(F.max("n_docs")).first()[0] or 0
-    undecided = planned.select(ROW, "source", "size", "share", "draw", "n_docs")
+    undecided = planned.select(ROW, "source", "size", "share", "n_docs")
     decided, turn = [], 0
     while left:
         buckets = F.ceil(F.col("n_docs") / BUCKET)
-        dealt = undecided.withColumn("bucket", F.pmod(F.xxhash64(ROW, F.lit(turn)), buckets))
-        flown = stored(dealt.groupBy("source", "bucket").applyInPandas(_fly, dealt.schema), "mix-shares")
+        dealt = undecided.withColumns(
+            {
+                "bucket": F.pmod(F.xxhash64(ROW, F.lit(turn)), buckets),
+                "place": _even(F.lit(seed), F.lit(turn), F.lit("place"), ROW),
+                "draw": _even(F.lit(seed), F.lit(turn), F.lit("draw"), ROW),
+            }
+        )
+        flown = stored(dealt.groupBy("source", "bucket").applyInPandas(_fly, dealt.schema), "mix-shares").drop("place", "draw", "bucket")
         if left <= BUCKET:
             decided.append(flown)
             break
