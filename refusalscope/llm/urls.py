@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refusalscope.llm.rows import ROW, numbered, stored
+
 BITS_PER_KEY = 6
 
 
@@ -44,58 +46,52 @@ def _word_and_mask(key: Column, words: int) -> tuple[Column, Column]:
     return F.pmod(F.xxhash64(key), F.lit(words)).cast("int"), mask
 
 
-def _bloom_filter(rules: DataFrame, words: int) -> DataFrame:
-    """One row with the filter's words in order.
-
-    Its size is fixed by ``words`` (8 bytes each), however long the list is.
-    """
+def _bloom_filter(rules: DataFrame, words: int) -> Column:
+    """The filter's words in order, as a single value of ``words`` times 8 bytes."""
     word, mask = _word_and_mask(F.struct("rule_host", "rule_path"), words)
-    filled = rules.select(word.alias("word"), mask.alias("mask")).groupBy("word").agg(F.bit_or("mask").alias("mask"))
-    return filled.agg(F.map_from_entries(F.collect_list(F.struct("word", "mask"))).alias("set_words")).select(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(words - 1)), lambda i: F.coalesce(F.col("set_words")[i], F.lit(0).cast("long"))
-        ).alias("bloom")
-    )
+    filled = rules.select(word.cast("long").alias("id"), mask.alias("mask")).groupBy("id").agg(F.bit_or("mask").alias("mask"))
+    every = rules.sparkSession.range(words).join(filled, "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", F.coalesce("mask", F.lit(0).cast("long")).alias("mask"))))
+    return every.agg(in_order["mask"]).scalar()
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", words: int = 4096
+    pages: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", most_words: int = 1 << 20
 ) -> DataFrame:
-    """Every row of ``pages`` with ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
+    """Every row of a stored table with ``host``, ``path``, the deciding ``rule`` and its ``verdict``.
 
     ``rules`` holds ``host``, ``path`` and ``verdict``. Hosts are compared in
     lower case. Of two fitting rules of equal length the one with the longer
     host decides; of rules listed twice, the smaller verdict. A URL that no rule
     fits, a NULL URL and one without ``://`` get the ``default`` verdict and no
-    rule. ``words`` sizes the filter: about one word for every ten rules keeps
-    false positives rare, and too few only send more keys to the exact join.
+    rule. The filter has a word for every eight rules, up to ``most_words``; a
+    longer list only sends more keys to the exact join. Pages without a possible
+    rule stay in place.
 
     The result holds the input's columns under ``page`` and the four above, so
     column names cannot clash. Repeated rows are judged one by one.
     """
-    listed = (
+    listed = stored(
         rules.where("host is not null and path is not null")
         .groupBy(lower_ascii(F.col("host")).alias("rule_host"), F.col("path").alias("rule_path"))
-        .agg(F.min("verdict").alias("rule_verdict"))
+        .agg(F.min("verdict").alias("rule_verdict")),
+        "url-rules",
     )
+    words = min(most_words, max(16, listed.count() // 8))
+    bloom = _bloom_filter(listed, words)
+
+    def labels(host: str) -> Column:
+        return F.size(F.split(host, r"\."))
+
+    # Single values with few entries: rules have few lengths, in labels and in characters.
+    lengths = {
+        "host_labels": listed.agg(F.collect_set(labels("rule_host"))).scalar(),
+        "path_lengths": listed.agg(F.collect_set(F.length("rule_path"))).scalar(),
+    }
     url = F.col(f"`{url_col}`")
-    parts = pages.select(
-        F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page"),
-        url_host(url).alias("host"),
-        url_path(url).alias("path"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    # Both are single values: the filter has a fixed size, and paths have few lengths.
-    parts = parts.withColumns(
-        {
-            "bloom": _bloom_filter(listed, words).scalar(),
-            "path_lengths": listed.agg(F.collect_set(F.length("rule_path"))).scalar(),
-        }
-    )
-    labels = F.split("host", r"\.")
+    parts = numbered(pages.select(url_host(url).alias("host"), url_path(url).alias("path"))).withColumns({"labels": labels("host"), **lengths})
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
+        F.filter("host_labels", lambda n: n <= F.col("labels")), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n)
     )
     prefixes = F.transform(
         F.filter("path_lengths", lambda n: n <= F.length("path")), lambda n: F.substring(F.col("path"), F.lit(1), n)
@@ -103,31 +99,29 @@ def judge_urls(
     keys = F.flatten(
         F.transform(suffixes, lambda h: F.transform(prefixes, lambda p: F.struct(h.alias("rule_host"), p.alias("rule_path"))))
     )
-
-    def may_be_listed(key: Column) -> Column:
-        word, mask = _word_and_mask(key, words)
-        return F.element_at("bloom", word + 1).bitwiseAND(mask) == mask
-
-    tested = parts.select(
-        "page", "host", "path", "row", F.filter(keys, may_be_listed).alias("keys")
-    )
-    hits = tested.select("page", "host", "path", "row", F.explode_outer("keys").alias("key")).select(
-        "page", "host", "path", "row", F.col("key.rule_host").alias("rule_host"), F.col("key.rule_path").alias("rule_path")
-    )
+    word, mask = _word_and_mask(F.col("key"), words)
+    may_be_listed = F.element_at(bloom, word + 1).bitwiseAND(mask) == mask
     rank = F.struct(
         (F.length("rule_host") + F.length("rule_path")).alias("length"),
         F.length("rule_host").alias("host_length"),
         F.concat("rule_host", "rule_path").alias("rule"),
         F.col("rule_verdict").alias("verdict"),
     )
-    found = hits.join(listed, ["rule_host", "rule_path"], "left").withColumn(
-        "fit", F.when(F.col("rule_verdict").isNotNull(), rank)
+    fits = stored(
+        parts.select(ROW, F.explode(keys).alias("key"))
+        .where(may_be_listed)
+        .select(ROW, "key.*")
+        .join(listed, ["rule_host", "rule_path"])
+        .groupBy(ROW)
+        .agg(F.max(rank).alias("fit")),
+        "fitting-rules",
     )
     return (
-        found.groupBy("row")
-        .agg(F.first("page").alias("page"), F.first("host").alias("host"), F.first("path").alias("path"), F.max("fit").alias("fit"))
+        numbered(pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns]).alias("page")))
+        .join(fits, ROW, "left")
+        .withColumn("url", F.col("page").getField(url_col))
         .select(
-            "page", "host", "path", F.col("fit.rule").alias("rule"),
-            F.coalesce("fit.verdict", F.lit(default)).alias("verdict"),
+            "page", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+            F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", F.lit(default)).alias("verdict"),
         )
     )
