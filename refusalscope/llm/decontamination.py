@@ -8,10 +8,11 @@ the containment. An item is therefore sketched by its minima under many hash
 functions, and a document is searched for those shingles themselves, whatever
 its length.
 
-Items are partitioned by size, in powers of two. A small item's sketch is all
-its shingles; in each partition of larger ones, a document is a candidate from
-the number of found minima that an item at the limit misses less than once in a
-million times. The exact share of shingles then decides.
+Items are partitioned by size, as a sketch says less about a small one. An item of
+up to ``SKETCH`` shingles is sketched by all of them, so the share that decides
+also selects. Of a larger item a document must hold so many minima that one at
+the limit is missed less than once in a million times. The shingles of the items
+are counted exactly only for the pairs that the sketches select.
 """
 
 from __future__ import annotations
@@ -43,29 +44,32 @@ def least_hits(threshold: float, sketch: int = SKETCH, missed: float = 1e-6) ->
 
 
 def _item_shingles(items: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
-    """``item_id``, ``shingle``, the item's number of shingles ``n_shingles`` and ``minima``.
+    """``item_id``, ``shingle`` and its number of ``words``, the item's number of shingles ``n_shingles``, and ``minima``.
 
-    ``minima`` says for how many hash functions the shingle is the item's minimum.
+    ``minima`` says for how many hash functions the shingle is the item's minimum;
+    it is 1 for every shingle of a small item.
     """
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salts = mixed(np.arange(1, SKETCH + 1, dtype=np.uint64))
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
-                found = [s for _, s in word_shingles([text], words)]
+                # An item of fewer words is one shingle.
+                length = next((k for k in range(words, 0, -1) if any(len(s) for _, s in word_shingles([text], k))), 0)
+                found = [s for _, s in word_shingles([text], length)] if length else []
                 shingles = np.unique(np.concatenate(found)) if found else np.array([], np.uint64)
-                minima = np.zeros(len(shingles), np.int64)
-                if len(shingles):
+                minima = np.full(len(shingles), int(len(shingles) <= SKETCH))
+                if len(shingles) > SKETCH:
                     for salt in salts:
                         minima[np.argmin(mixed(shingles ^ salt))] += 1
                 yield pd.DataFrame(
-                    {"item_id": item, "shingle": shingles.view(np.int64), "n_shingles": len(shingles), "minima": minima}
+                    {"item_id": item, "shingle": shingles.view(np.int64), "n_shingles": len(shingles), "minima": minima, "words": length}
                 )
 
     source = items.select(F.col(f"`{id_col}`").alias("item_id"), F.col(f"`{text_col}`").alias("text"))
     kind = source.schema["item_id"].dataType.simpleString()
     return source.where("item_id is not null").mapInPandas(
-        of_batches, f"item_id {kind}, shingle long, n_shingles long, minima long"
+        of_batches, f"item_id {kind}, shingle long, n_shingles long, minima long, words int"
     ).dropDuplicates(["item_id", "shingle"])
 
 
@@ -89,6 +93,7 @@ def contained_items(
     item_text_col: str = "text",
     words: int = 5,
     threshold: float = 0.8,
+    least_words: int = 1,
 ) -> DataFrame:
     """Pairs of a document and an item of which it holds ``threshold`` of the shingles or more.
 
@@ -96,41 +101,55 @@ def contained_items(
     ``n_shingles`` (distinct shingles of the item), ``n_found`` and
     ``containment``.
 
-    Case and punctuation are ignored. NULL and empty texts, and items of fewer
-    than ``words`` words, have no shingle and no pair. Items without an
+    Case and punctuation are ignored. An item of fewer than ``words`` words must
+    stand in the document as a whole; those of fewer than ``least_words`` are left
+    out. In scripts without spaces a character is a word. NULL and empty texts have
+    no shingle and no pair. Items without an
     identifier are left out; rows that repeat an item's identifier count as one
     item if their texts agree. Repeated documents each get their pairs. Other
     columns are ignored. The whole text of every document is searched.
     """
-    wanted = stored(_item_shingles(items, item_id_col, item_text_col, words), "item-shingles")
+    wanted = stored(
+        _item_shingles(items, item_id_col, item_text_col, words).where(F.col("words") >= least_words), "item-shingles"
+    )
     bitmap = documents.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
+    lengths = sorted(r.words for r in wanted.select("words").distinct().collect())
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = bitmap.value
         for batch in batches:
-            for label, shingle in word_shingles(batch["text"], words):
+            for label, shingle in (found for length in lengths for found in word_shingles(batch["text"], length)):
                 bit = shingle % np.uint64(FILTER_BITS)
                 hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
                 if hit.any():
                     yield pd.DataFrame({ROW: batch[ROW].to_numpy()[label[hit]], "shingle": shingle[hit].view(np.int64)})
 
     source = numbered(documents.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")))
-    found = stored(
-        source.select(ROW, "text").mapInPandas(of_batches, f"{ROW} long, shingle long").distinct().join(wanted, "shingle"),
-        "found-shingles",
+    held = stored(source.select(ROW, "text").mapInPandas(of_batches, f"{ROW} long, shingle long").distinct(), "found-shingles")
+    hits_needed = F.when(F.col("n_shingles") > SKETCH, least_hits(threshold)).otherwise(F.ceil(F.lit(threshold - 1e-9) * F.col("n_shingles")))
+    selected = (
+        held.join(wanted.where("minima > 0"), "shingle")
+        .groupBy(ROW, "item_id", "n_shingles")
+        .agg(F.sum("minima").alias("hits"))
+        .where(F.col("hits") >= hits_needed)
+        .select(ROW, "item_id", "n_shingles")
     )
-    size_class = F.floor(F.log2("n_shingles"))
-    hits_needed = F.when(size_class < int(np.log2(SKETCH)), 1).otherwise(least_hits(threshold))
     pairs = (
-        found.groupBy(ROW, "item_id", "n_shingles")
-        .agg(F.sum("minima").alias("hits"), F.count("*").alias("n_found"))
-        .where((F.col("hits") >= hits_needed) & (F.col("n_found") >= F.lit(threshold) * F.col("n_shingles")))
+        selected.join(wanted.select("item_id", "shingle"), "item_id")
+        .join(held, [ROW, "shingle"])
+        .groupBy(ROW, "item_id", "n_shingles")
+        .agg(F.count("*").alias("n_found"))
+        .where(F.col("n_found") >= F.lit(threshold) * F.col("n_shingles"))
     )
     return source.select("id", ROW).join(pairs, ROW).select(
         "id", ROW, "item_id", "n_shingles", "n_found", (F.col("n_found") / F.col("n_shingles")).alias("containment")
     )
 
 
-def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """The documents of a stored table that contain none of the items; options as for ``contained_items``."""
-    return without(documents, contained_items(documents, items, **options))
+def drop_contaminated(documents: DataFrame, items: DataFrame, words: int = 5, **options) -> DataFrame:
+    """The documents of a stored table that contain none of the items; options as for ``contained_items``.
+
+    Items of fewer than ``words`` words are no reason to drop a document, as such
+    phrases stand in many texts that never saw a test.
+    """
+    return without(documents, contained_items(documents, items, words=words, **{"least_words": words, **options}))

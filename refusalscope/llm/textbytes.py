@@ -21,6 +21,10 @@ WORD_BYTES = np.array(
 )
 
 
+#: Whether a byte begins a character from U+3000 to U+9FFF: Japanese and Chinese.
+UNSPACED = np.array([0xE3 <= b <= 0xE9 for b in range(256)])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the SplitMix64 finalizer)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -98,8 +102,9 @@ def _cut_at_words(data: bytes, overlap: int) -> Iterator[bytes]:
 def word_shingles(texts: Iterable[str | None], words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The hashes of all shingles of ``words`` words, with the number of the text that each is from.
 
-    Words are runs of letters and digits; case (A-Z) and everything between
-    words are ignored. Texts of fewer words have no shingle.
+    Words are runs of letters and digits, and single characters of scripts without
+    spaces between words, such as Chinese; case (A-Z) and everything between words
+    are ignored. Texts of fewer words have no shingle.
     """
     parts = (
         (i, piece)
@@ -110,6 +115,12 @@ def word_shingles(texts: Iterable[str | None], words: int) -> Iterator[tuple[np.
         data = WORD_BYTES[data]
         inside = np.concatenate(([False], data != 0, [False]))
         begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+        # These characters have three bytes, and words end on both of their sides.
+        alone = np.flatnonzero(UNSPACED[data])
+        alone = alone[alone + 3 <= len(data)]
+        sides = np.concatenate((alone, alone + 3))
+        sides = sides[inside[sides] & inside[sides + 1]]
+        begins[sides] = ends[sides] = True
         # A part's end also ends a word.
         cuts = offsets[1:-1]
         cuts = cuts[inside[cuts] & inside[cuts + 1]]

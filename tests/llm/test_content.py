@@ -8,6 +8,7 @@ import hashlib
 import io
 import random
 import re
+import time
 from collections import defaultdict
 
 import pyarrow as pa
@@ -34,6 +35,13 @@ LONG = "This is a long line of the article that it is easy to tell from a menu,
         (f"<div class='cookie-notice'>{LONG}</div><p>{LONG}<br>more &amp;\n more", f"{LONG}more & more"),
         (f"<script>var a='</p>'; if (1 < 2) x();</script><p>{LONG}</p>", LONG.strip()),
         (f"<article><p>{LONG}</p></article><section id=comments><p>{LONG}</p></section>", LONG.strip()),
+        (f"<div id=content class='has-sidebar'><p>{LONG}</p></div><div class='sidebar'>{LONG}</div>", LONG.strip()),
+        (f"<article><p>{LONG}</p><p><a href=x>See also the other part</a></p></article>", f"{LONG.strip()}\nSee also the other part"),
+        ("<p>One line.</p><p>And one more.</p><nav>Menu</nav>", "One line.\nAnd one more."),
+        ("<p>Tämä on pitkä rivi kielellä, jonka yleisiä sanoja luettelo ei tunne, mutta joka on silti tekstiä.</p>",
+         "Tämä on pitkä rivi kielellä, jonka yleisiä sanoja luettelo ei tunne, mutta joka on silti tekstiä."),
+        (f"<p title=it's>{LONG}</p><p title = 'a>b' class=\"x'\">it's</p>", f"{LONG.strip()}\nit's"),
+        (f"<p>{LONG}</p><a href='never ended {LONG}", LONG.strip()),
         (f"<p>{LONG}</p>" + "<ul>" + "<li><a href='x'>Read this other page of ours now</a></li>" * 5 + "</ul>", LONG.strip()),
     ],
 )
@@ -41,9 +49,32 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_made_up_pages_give_the_text_they_were_made_from():
+    rng = random.Random(6)
+    words = LONG.lower().rstrip(". ").split()
+    around = ["<nav><a href=/>Home</a> Menu</nav>", "<aside>{}</aside>", "<div class='ad-box'>{}</div>", "<form>{}<input></form>", "<!-- {} -->", "<style>p > a {{}}</style>"]
+    for _ in range(200):
+        lines = [" ".join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(rng.randrange(1, 9))]
+        inside = "".join(f"<{t}>{x.replace(' ', rng.choice([' ', '  ', ' <b>', chr(10)]), 1)}</{t}>" + rng.choice(["", rng.choice(around).format(LONG)]) for x in lines for t in [rng.choice(["p", "h2", "blockquote"])])
+        page = f"<html><body>{rng.choice(around).format(LONG)}<article>{inside}</article>{rng.choice(around).format(LONG)}</body></html>"
+        assert main_text(page) == "\n".join(lines)
+
+
+@pytest.mark.parametrize("part", ["<b>{}</i>", "<b ='", "<a href=\"x", "<p>x</p></div>", "<script>", "&amp", "<!--", "x "])
+def test_time_follows_the_length_of_a_page(part):
+    def seconds(n):
+        began = time.process_time()
+        main_text(part * n)
+        return time.process_time() - began
+
+    seconds(1000)
+    assert min(seconds(40_000) for _ in range(3)) < 12 * min(seconds(10_000) for _ in range(3)) + 0.05
+
+
 def test_archives_round_trip(spark, table, scratch_dir):
     pages = ["<p>one</p>", "<p>two\r\n\r\nWARC/1.1\r\n</p>", "<p>one</p>", None, "", "é" * 70_000]
     rows = [(i, f"http://example.com/{i}", h, "x") for i, h in enumerate(pages)] + [(9, None, "<p>one</p>", None)]
+    rows += [(20, "http://example.com/" + "long/" * 20_000, "a", "x"), (21, "http://example.com/WARC/1.1", "b", "x")]
     write_archives(table(rows, "page_id long, url string, html string, id string"), f"{scratch_dir}/warc")
     got = {re.search(r"\d+", r.record_id)[0]: r for r in read_archives(spark, f"{scratch_dir}/warc").collect()}
     assert len(got) == len(rows) and all(r.damage is None for r in got.values())
@@ -84,7 +115,7 @@ def test_url_rules_match_brute_force(spark, table):
     rules = [("com", "/", "block"), ("a.com", "/x", "allow"), ("b.a.com", "/", "block"), ("org", "", "block"), (None, "/", "block")]
     urls = [None, "", "a.com/x", "http://A.com/x?y", "http://b.a.com/xy", "http://b.a.com/x/", "x://ba.com", "x://ba.com/", "s://org#x", "s://c.org/://com/"]
     rows = table([(u, "r", "h") for u in [*urls, urls[3]]], "url string, rule string, host string")
-    judged = judge_urls(rows, spark.createDataFrame(rules, "host string, path string, verdict string"), words=8).collect()
+    judged = judge_urls(rows, spark.createDataFrame(rules, "host string, path string, verdict string"), most_words=8).collect()
 
     def judge(url):
         m = re.match(r".*?://([^/?#]*)([^?#]*)", url or "", re.S)
@@ -206,6 +237,15 @@ def test_contained_items_match_brute_force(table):
     assert left.columns == documents.columns and {r.doc_id for r in left.collect()} == set(range(len(texts))) - {d for d, _ in wanted}
 
 
+def test_short_items_and_scripts_without_spaces(table):
+    items = ["four words in all", "two words", "一二三四五六七八", "语言"]
+    texts = ["There are FOUR words, in all!", "four words in", "two\nwords", "two other words", "前一二三四五六七八后", "一二三四五六七", "x语言x", "语x言"]
+    documents, bench = (table(list(enumerate(t)), f"{i} long, text string") for i, t in (("doc_id", texts), ("item_id", items)))
+    assert {(r.id, r.item_id) for r in contained_items(documents, bench).collect()} == {(0, 0), (2, 1), (4, 2), (6, 3)}
+    # Three of an item's four shingles are not enough.
+    assert {r.doc_id for r in drop_contaminated(documents, bench).collect()} == {0, 1, 2, 3, 5, 6, 7}
+
+
 def test_mix_meets_every_target(table):
     rng = random.Random(7)
     rows = [(i, "w " * rng.choice([0, 1, 5, 50, 400]), rng.choice(["a", "b", "c", "d", None, "big", "big", "big"])) for i in range(3000)]
