@@ -6,14 +6,17 @@ automaton runs through the trie along with each word of a text, so a word that
 is one edit away from a term is found without comparing it with every term.
 Words that clean documents use are not taken for misspellings.
 
-What a match means depends on its context: terms in a window with quotation
-marks around them or with words of reporting are quotations. A document's score
-is the share of toxic documents among labelled ones with the same evidence.
+What a match means depends on its context: terms between a pair of quotation marks
+or near words of reporting are quotations. Words of reporting are learned as well:
+they stand near terms in clean documents and hardly ever in toxic ones. A
+document's score is the share of toxic documents among labelled ones with the same
+evidence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,11 +29,8 @@ from refusalscope.sources.workspace import stored
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words on each side of a match that tell how it is used.
 WINDOW = 6
-REPORTING = frozenset(
-    """said says wrote writes called quote quoted quotes term word phrase insult insults
-    sagte schrieb nannte zitat wort dit écrit appelé citation mot dijo escribió llamó cita palabra""".split()
-)
-QUOTES = re.compile("[\"“”„«»‹›]")
+#: A quotation: a pair of marks in one line.
+QUOTATION = re.compile(r"""\"[^"\n]{1,500}+\"|“[^”\n]{1,500}+”|„[^“”\n]{1,500}+[“”]|«[^»\n]{1,500}+»|»[^«\n]{1,500}+«|‹[^›\n]{1,500}+›""")
 #: Kinds of evidence, from none to two or more exact terms.
 NOTHING, QUOTED, MISSPELLED, ONCE, OFTEN = range(5)
 STEM, WHOLE = 1, 2
@@ -181,15 +181,7 @@ class TermMatcher:
         return None if edits and word in self.plain else edits
 
 
-def _quoted(text: str, words: list[re.Match], at: int) -> bool:
-    first, last = words[max(0, at - WINDOW)], words[min(len(words) - 1, at + WINDOW)]
-    before, after = text[first.start() : words[at].start()], text[words[at].end() : last.end()]
-    if QUOTES.search(before) and QUOTES.search(after):
-        return True
-    return not REPORTING.isdisjoint(w[0] for w in words[max(0, at - WINDOW) : at + WINDOW + 1])
-
-
-def evidence(text: str | None, matcher: TermMatcher) -> tuple[int, float]:
+def evidence(text: str | None, matcher: TermMatcher, reporting: frozenset[str] = frozenset()) -> tuple[int, float]:
     """The kind of evidence a text holds, and its matches per word."""
     text = (text or "").lower()
     found = _WORD.findall(text)
@@ -197,12 +189,22 @@ def evidence(text: str | None, matcher: TermMatcher) -> tuple[int, float]:
     if not hits:
         return NOTHING, 0.0
     words = list(_WORD.finditer(text))
-    matches = [(hits[m[0]], _quoted(text, words, i)) for i, m in enumerate(words) if m[0] in hits]
-    exact = sum(not edits and not quoted for edits, quoted in matches)
+    quotations = [m.span() for m in QUOTATION.finditer(text)]
+    begins = [start for start, _ in quotations]
+
+    def quoted(at: int) -> bool:
+        place = words[at].start()
+        before = bisect_right(begins, place) - 1
+        if before >= 0 and place < quotations[before][1]:
+            return True
+        return not reporting.isdisjoint(w[0] for w in words[max(0, at - WINDOW) : at + WINDOW + 1])
+
+    matches = [(hits[m[0]], quoted(i)) for i, m in enumerate(words) if m[0] in hits]
+    exact = sum(not edits and not harmless for edits, harmless in matches)
     if exact:
         kind = ONCE if exact == 1 else OFTEN
     else:
-        kind = MISSPELLED if any(not quoted for _, quoted in matches) else QUOTED
+        kind = MISSPELLED if any(not harmless for _, harmless in matches) else QUOTED
     return kind, len(matches) / len(words)
 
 
@@ -233,20 +235,55 @@ def learn_plain_words(training: DataFrame, lexicon: dict[str, int]) -> frozenset
     return frozenset(r["word"] for r in counts.where("good > 0 and bad <= 2 * good").select("word").collect())
 
 
-def _with_evidence(rows: DataFrame, text_col: str, lexicon: dict[str, int], plain: frozenset[str]) -> DataFrame:
+def learn_reporting_words(training: DataFrame, lexicon: dict[str, int], plain: frozenset[str], min_surprise: float = 12.0) -> frozenset[str]:
+    """Words near terms that show a harmless use.
+
+    Of the rows of ``training`` with such a word near a term, more than four in five
+    are clean, and more than chance would have once in exp(``min_surprise``) words.
+    """
+
+    @F.pandas_udf("array<string>")
+    def near(texts: pd.Series) -> pd.Series:
+        matcher = _matcher(lexicon, plain)
+
+        def around(text: str) -> list[str] | None:
+            words = _WORD.findall(text.lower())
+            hits = {w for w in set(words) if matcher.edits(w) is not None}
+            found = {w for i, hit in enumerate(words) if hit in hits for w in words[max(0, i - WINDOW) : i + WINDOW + 1]}
+            return list(found - hits) if hits else None
+
+        return texts.map(around)
+
+    rows = stored(training.select("toxic", near("text").alias("words")).where("words is not null"), "words-near-terms")
+    clean_share = rows.agg(F.avg(1 - F.col("toxic"))).first()[0]
+    if not clean_share or clean_share == 1:
+        return frozenset()
+    good, bad = F.col("good"), F.col("bad")
+    surprise = good * F.log(good / ((good + bad) * clean_share)) + F.when(
+        bad > 0, bad * F.log(bad / ((good + bad) * (1 - clean_share)))
+    ).otherwise(0.0)
+    counts = (
+        rows.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    )
+    return frozenset(r.word for r in counts.where((good > 4 * bad) & (surprise >= min_surprise)).select("word").collect())
+
+
+def _with_evidence(
+    rows: DataFrame, text_col: str, lexicon: dict[str, int], plain: frozenset[str], reporting: frozenset[str]
+) -> DataFrame:
     @F.pandas_udf("kind int, density double")
     def find(texts: pd.Series) -> pd.DataFrame:
         matcher = _matcher(lexicon, plain)
-        return pd.DataFrame([evidence(t, matcher) for t in texts], columns=["kind", "density"])
+        return pd.DataFrame([evidence(t, matcher, reporting) for t in texts], columns=["kind", "density"])
 
     return rows.withColumn("__evidence", find(F.col(f"`{text_col}`")))
 
 
 class ToxicityModel:
-    """A lexicon, the plain words near its terms, and for each kind of evidence the share of toxic documents."""
+    """A lexicon, plain words that resemble its terms, words of reporting, and the share of toxic documents by kind of evidence."""
 
-    def __init__(self, lexicon: dict[str, int], plain: frozenset[str], shares: list[float]):
-        self.lexicon, self.plain, self.shares = lexicon, plain, shares
+    def __init__(self, lexicon: dict[str, int], plain: frozenset[str], reporting: frozenset[str], shares: list[float]):
+        self.lexicon, self.plain, self.reporting, self.shares = lexicon, plain, reporting, shares
 
     def score(self, rows: DataFrame, text_col: str = "text", name: str = "score") -> DataFrame:
         """``rows`` with a score from 0 to 1 in column ``name``; a NULL or empty text holds no evidence.
@@ -256,7 +293,7 @@ class ToxicityModel:
         """
         share = F.element_at(F.array(*[F.lit(float(s)) for s in self.shares]), F.col("__evidence.kind") + 1)
         return (
-            _with_evidence(rows, text_col, self.lexicon, self.plain)
+            _with_evidence(rows, text_col, self.lexicon, self.plain, self.reporting)
             .withColumn(name, F.lit(0.99) * share + F.lit(0.01) * F.least(F.lit(1.0), F.col("__evidence.density")))
             .drop("__evidence")
         )
@@ -277,8 +314,9 @@ def fit_toxicity(
     sample = stored(rows.where(drawn), "toxicity-sample")
     lexicon = learn_lexicon(sample)
     plain = learn_plain_words(sample, lexicon)
+    reporting = learn_reporting_words(sample, lexicon, plain)
     seen = (
-        _with_evidence(sample, "text", lexicon, plain)
+        _with_evidence(sample, "text", lexicon, plain, reporting)
         .groupBy("__evidence.kind")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         .collect()
@@ -287,4 +325,4 @@ def fit_toxicity(
     prior = {NOTHING: 0.02, QUOTED: 0.2, MISSPELLED: 0.5, ONCE: 0.8, OFTEN: 0.9}
     counts = {r["kind"]: (r["toxic"], r["n"]) for r in seen}
     shares = [(counts.get(k, (0, 0))[0] + 4 * p) / (counts.get(k, (0, 0))[1] + 4) for k, p in prior.items()]
-    return ToxicityModel(lexicon, plain, np.clip(shares, 0, 1).tolist())
+    return ToxicityModel(lexicon, plain, reporting, np.clip(shares, 0, 1).tolist())

@@ -145,6 +145,31 @@ def test_quoted_terms_are_weaker_evidence():
     assert kinds[0] < kinds[2] < kinds[3] < kinds[1] < kinds[4]
 
 
+def test_only_terms_between_paired_marks_are_quoted():
+    matcher = TermMatcher({"numbskull": WHOLE})
+    quoted = ['"a numbskull"', "„numbskull“", "«the numbskull»", "x “numbskull” y"]
+    meant = ['"hey" you numbskull "lol"', 'a "b\nnumbskull" c', "I said you are a numbskull"]
+    assert {evidence(t, matcher)[0] for t in quoted} == {evidence('"numbskull"', matcher)[0]} != {evidence("numbskull", matcher)[0]}
+    assert {evidence(t, matcher)[0] for t in meant} == {evidence("numbskull", matcher)[0]}
+
+
+def test_words_of_reporting_are_learned(table):
+    """Made-up insults; those near a made-up verb of saying stand in clean texts."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(1200):
+        words = [rng.choice(["sun", "moon", "tree", "river"]) + rng.choice("abcdefgh") for _ in range(12)]
+        if i % 3 == 0:
+            words[6] = "blorgus"
+            if harmless := i % 15 == 0:
+                words[4] = "verbed"
+        rows.append((" ".join(words), int(i % 3 == 0 and not harmless)))
+    model = fit_toxicity(table(rows, "text string, toxic int"))
+    assert model.reporting == {"verbed"}
+    unseen = table([("they verbed blorgus", 0), ("you blorgus", 1)], "text string, toxic int")
+    assert all((r.score >= 0.3) == bool(r.toxic) for r in model.score(unseen).collect())
+
+
 def test_toxicity_learns_unknown_terms(table):
     """Made-up insults in made-up sentences."""
     rng = random.Random(2)
