@@ -1,22 +1,22 @@
 """Passages that repeat within a corpus, removed to the byte.
 
 A passage repeats if ``length`` bytes in a row also start somewhere else, in
-another text or the same. In terms of suffix arrays: sort all suffixes; those
-that agree in their first ``length`` bytes stand next to each other, and a
-suffix has an earlier match of that length (its *previous factor* is that long)
-exactly when a smaller position stands before or after it among them.
+another text or the same. Suffix order tells: of all suffixes sorted by their
+bytes, the previous and the next one at a smaller position hold a suffix's longest
+earlier match, its *longest previous factor*. Where that is ``length`` or more, the
+passage is a later copy.
 
 Sorting every suffix of a corpus would move each byte hundreds of times. Instead
 each stretch of ``length`` bytes has an *anchor*: of the shorter strings inside
 it, the one with the smallest hash. Equal stretches have equal anchors, so only
-suffixes with the same anchor need comparing, and neighbouring stretches mostly
-share theirs. Such a run of stretches is one row, of which Spark sees hashes:
+suffixes with the same anchor need sorting together, and neighbouring stretches
+mostly share theirs. Such a run of stretches is one row, of which Spark sees hashes:
 
 1. Runs whose bytes occur elsewhere in the same way repeat as a whole. That
    settles all but the edges of copied passages.
 2. Of the others, only runs whose anchor also occurs among different bytes can
    still hold a repeated stretch. One run of each kind is opened, and its
-   stretches are compared with those that share most of their bytes.
+   suffixes are sorted with those that share most of their bytes.
 3. An anchor that occurs among very many different bytes, as in a notice that
    stands in countless texts, would make too large a group to compare in one
    place. Its runs are cut into ever smaller pieces instead, which Spark counts.
@@ -116,30 +116,60 @@ def _opened(text: bytes, runs: list, length: int) -> Iterator[tuple]:
             start = stop
 
 
+def previous_factors(positions: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """For each suffix, how long it matches one at an earlier position.
+
+    ``positions`` are those of the suffixes in suffix order, and ``common`` is how
+    many bytes each shares with the one before it. Positions leave the order from
+    the last to the first. What then stands on both sides of one are the previous
+    and the next smaller position, which hold its longest earlier match.
+    """
+    n = len(positions)
+    before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+    shared, factors = [*common.tolist(), 0], [0] * n
+    if n:
+        shared[0] = 0
+    for place in np.argsort(positions)[::-1].tolist():
+        smaller, following = before[place], after[place]
+        factors[place] = max(shared[place], shared[following])
+        shared[following] = min(shared[place], shared[following])
+        if smaller >= 0:
+            after[smaller] = following
+        if following < n:
+            before[following] = smaller
+    return np.array(factors, np.int64)
+
+
 def _repeated_stretches(group: pd.DataFrame, length: int, keep_first: bool) -> pd.DataFrame:
-    """The stretches of opened runs that have an equal one in their group, as (row, at, end)."""
-    found = []
+    """The stretches of opened runs that occur elsewhere in their group, as (row, at, end).
+
+    With ``keep_first`` only those that occur earlier. Suffixes are sorted, and their
+    factors measured, by their first ``length`` bytes.
+    """
     owner = np.repeat(np.arange(len(group)), group["n"])
     first = np.concatenate(([0], np.cumsum(group["n"])[:-1]))
-    step = np.arange(len(owner)) - first[owner]
-    row, at = group[ROW].to_numpy()[owner], group["at"].to_numpy()[owner] + step
-    hashes = np.empty(len(owner), np.uint64)
-    for labels, offsets, data in joined(enumerate(group["bytes"])):
-        every = StretchHashes(data, seed=2).every(length)
-        for label, offset in zip(labels, offsets):
-            n = int(group["n"].iat[label])
-            hashes[first[label] : first[label] + n] = every[offset : offset + n]
-    # Stretches with equal bytes side by side, the earliest in the corpus first.
-    order = np.lexsort((at, row, hashes))
-    same = hashes[order][1:] == hashes[order][:-1]
-    earlier, later = np.concatenate(([False], same)), np.concatenate((same, [False]))
-    hit = np.sort(order[earlier if keep_first else earlier | later])
-    if len(hit):
-        # Neighbouring stretches of a run make one span.
-        begins = np.concatenate(([True], (np.diff(hit) != 1) | (owner[hit][1:] != owner[hit][:-1])))
-        ends = np.concatenate((begins[1:], [True]))
-        found = {ROW: row[hit[begins]], "at": at[hit[begins]], "end": at[hit[ends]] + length}
-    return pd.DataFrame(found, columns=[ROW, "at", "end"])
+    row, at = group[ROW].to_numpy()[owner], group["at"].to_numpy()[owner] + np.arange(len(owner)) - first[owner]
+    # A view of every suffix; all are equally long, so the zeros that NumPy leaves out at the end don't matter.
+    suffixes = np.concatenate(
+        [np.ndarray(n, f"S{length}", data, strides=(1,)) for n, data in zip(group["n"].tolist(), group["bytes"])] or [np.zeros(0, "S1")]
+    )
+    order = np.argsort(suffixes, kind="stable")
+    same = suffixes[order][1:] == suffixes[order][:-1]
+    # Without such a neighbour a suffix has no factor of the wanted length.
+    matched = np.concatenate((same, [False])) | np.concatenate(([False], same)) if len(order) else np.zeros(0, bool)
+    order, common = order[matched], np.where(np.concatenate(([False], same))[matched], length, 0) if len(order) else order
+    position = np.empty(len(order), np.int64)
+    position[np.lexsort((at[order], row[order]))] = np.arange(len(order))
+    factors = previous_factors(position, common)
+    if not keep_first:
+        factors = np.maximum(factors, previous_factors(-position, common))
+    hit = np.sort(order[factors >= length])
+    if not len(hit):
+        return pd.DataFrame([], columns=[ROW, "at", "end"])
+    # Neighbouring stretches of a run make one span.
+    begins = np.concatenate(([True], (np.diff(hit) != 1) | (owner[hit][1:] != owner[hit][:-1])))
+    ends = np.concatenate((begins[1:], [True]))
+    return pd.DataFrame({ROW: row[hit[begins]], "at": at[hit[begins]], "end": at[hit[ends]] + length})
 
 
 def _copies(rows: DataFrame, kinds: DataFrame, keys: list[str], keep_first: bool) -> DataFrame:

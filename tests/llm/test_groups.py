@@ -12,7 +12,7 @@ import xxhash
 
 from refusalscope.llm.components import connected_components
 from refusalscope.llm.exact import drop_exact_duplicates, exact_duplicates
-from refusalscope.llm.repeats import remove_repeats
+from refusalscope.llm.repeats import previous_factors, remove_repeats
 from refusalscope.llm.simhash import drop_near_duplicates, fingerprint, linked_codes, near_duplicates
 from refusalscope.llm.textbytes import BLOCK_BYTES
 
@@ -154,3 +154,18 @@ def test_passage_in_very_long_text(table):
     rows = table(odd_rows([long, "start " + long[BLOCK_BYTES - 400 : BLOCK_BYTES + 100] + " end"]), ODD)
     got = {r.id: r.n_removed for r in remove_repeats(rows, length=200, keep_first=False).collect()}
     assert got == {0: 500, 1: 500}
+
+
+def test_previous_factors_match_brute_force():
+    rng = random.Random(12)
+    for _ in range(50):
+        text = "".join(rng.choice("ab") for _ in range(rng.randrange(1, 40)))
+        order = sorted(range(len(text)), key=lambda i: text[i:])
+
+        def common(i, j):
+            return next((k for k, (a, b) in enumerate(zip(text[i:], text[j:])) if a != b), len(text) - max(i, j))
+
+        shared = np.array([0, *(common(i, j) for i, j in zip(order, order[1:]))])
+        factors = dict(zip(order, previous_factors(np.array(order), shared).tolist()))
+        assert factors == {i: max((common(i, j) for j in range(i)), default=0) for i in range(len(text))}
+    assert not len(previous_factors(np.zeros(0, int), np.zeros(0, int)))
