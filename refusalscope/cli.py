@@ -23,14 +23,14 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from refusalscope.plans import analytics, jobs, models, quality, report
+from refusalscope.plans import analytics, jobs, models, outcomes, quality, recovery, report
 
 log = logging.getLogger("refusalscope")
 
 # Jobs over a folder of tables, by name: each takes (spark, data_dir).
 TABLE_JOBS = {
     name: getattr(module, name)
-    for module in (report, quality, analytics, models)
+    for module in (report, quality, outcomes, recovery, analytics, models)
     for name in dir(module)
     if not name.startswith("_")
     and name.islower()
