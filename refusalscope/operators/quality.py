@@ -360,26 +360,34 @@ def recovered_orders(payments: DataFrame) -> DataFrame:
 def latest_status(current: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Merge newly arrived payments into a current-status table, one row per order.
 
+    Merging the same arrivals twice changes nothing.
+    """
+    cols = ["id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "fraude", "score"]
+    old, new = current.select(*cols, F.lit(0).alias("__new")), arrivals.select(*cols, F.lit(1).alias("__new"))
+    return latest_attempts(old.unionByName(new), newer="__new")
+
+
+def latest_attempts(payments: DataFrame, newer: str | None = None) -> DataFrame:
+    """One row per order: its latest attempt among flattened ``payments``.
+
     For each non-NULL id the row with the greatest processing time wins
     (NULL times lose to any time); ties prefer an approved status, then the
-    newly arrived row. ``max_by`` is a mergeable aggregate, so an order with
-    many attempts is combined map-side before the shuffle. Merging the same
-    arrivals twice changes nothing.
+    greatest ``newer``. ``max_by`` is a mergeable aggregate, so an order with
+    many attempts is combined map-side before the shuffle.
     """
-    cols = ["id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "fraude", "score"]
-    union = current.select(*cols, F.lit(0).alias("__new")).unionByName(arrivals.select(*cols, F.lit(1).alias("__new")))
+    cols = ["forma_pagamento", "valor_pagamento", "status", "data_processamento", "fraude", "score"]
     ts = F.col("data_processamento")
     rank = F.struct(
         ts.isNotNull().alias("has_time"),
         ts.alias("t"),
         F.coalesce(F.col("status"), F.lit(False)).alias("approved"),
-        F.col("__new").alias("new"),
+        (F.col(newer) if newer else F.lit(0)).alias("newer"),
         # Attempts that still tie are told apart by their other values, so that row order never decides.
         "forma_pagamento", "valor_pagamento", "fraude", "score",
     )
-    winner = F.max_by(F.struct(*cols[1:]), rank)
-    merged = union.where(F.col("id_pedido").isNotNull()).groupBy("id_pedido").agg(winner.alias("__w"))
-    return merged.select("id_pedido", *[F.col(f"__w.{c}").alias(c) for c in cols[1:]])
+    winner = F.max_by(F.struct(*cols), rank)
+    latest = payments.where(F.col("id_pedido").isNotNull()).groupBy("id_pedido").agg(winner.alias("__w"))
+    return latest.select("id_pedido", *[F.col(f"__w.{c}").alias(c) for c in cols])
 
 
 def seconds_lag(payments: DataFrame, order_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ checkpoint folder when not given) and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from refusalscope.operators import quality as q
 from refusalscope.operators.report import flatten_payment
@@ -122,54 +125,72 @@ def recovered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Current-status table with versioned, restart-safe upserts
+# Current-status table with restart-safe upserts
 
 STATUS_COLUMNS = ["id_pedido", "forma_pagamento", "valor_pagamento", "status", "data_processamento", "fraude", "score"]
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    names = workspace.list_dir(spark, table_dir)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version=") and n.split("=", 1)[1].isdigit())
+def _committed(spark: SparkSession, table_dir: str, kind: str) -> list[int]:
+    """Numbers of the ``<kind>=<number>`` folders whose write was finished."""
+    numbers = [n.removeprefix(f"{kind}=") for n in workspace.list_dir(spark, table_dir) if n.startswith(f"{kind}=")]
+    return sorted(int(n) for n in numbers if n.isdigit() and workspace.is_committed(spark, f"{table_dir}/{kind}={n}"))
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
     """The newest version whose write committed (a stopped write is ignored)."""
-    committed = [v for v in _versions(spark, table_dir) if workspace.is_committed(spark, f"{table_dir}/version={v}")]
-    return committed[-1] if committed else None
+    return max(_committed(spark, table_dir, "version") + _committed(spark, table_dir, "snapshot"), default=None)
 
 
 def read_status_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest committed version of the status table."""
-    v = current_version(spark, table_dir)
-    if v is None:
+    """The latest attempt of every order: the newest snapshot with all later versions on top."""
+    snapshot = max(_committed(spark, table_dir, "snapshot"), default=0)
+    later = [f"{table_dir}/version={v}" for v in _committed(spark, table_dir, "version") if v > snapshot]
+    if not snapshot and not later:
         raise FileNotFoundError(f"no committed version in {table_dir}")
-    return spark.read.parquet(f"{table_dir}/version={v}").select(*STATUS_COLUMNS)
-
-
-def _write_version(spark: SparkSession, table_dir: str, version: int, rows: DataFrame) -> DataFrame:
-    target = f"{table_dir}/version={version}"
-    rows.select(*STATUS_COLUMNS).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select(*STATUS_COLUMNS)
+    parts = []
+    if snapshot:
+        parts.append(spark.read.parquet(f"{table_dir}/snapshot={snapshot}").withColumn("version", F.lit(snapshot)))
+    if later:
+        parts.append(spark.read.option("basePath", table_dir).parquet(*later))
+    if bool(snapshot) + len(later) == 1:
+        return parts[0].select(*STATUS_COLUMNS)
+    return q.latest_attempts(reduce(DataFrame.unionByName, parts), newer="version")
 
 
 def seed_status(spark: SparkSession, table_dir: str, payments: DataFrame) -> DataFrame:
     """Create version 1 of the status table: the latest attempt per order of ``payments``."""
-    rows = flatten_payment(payments)
-    return _write_version(spark, table_dir, 1, q.latest_status(rows.limit(0), rows))
+    return _write_version(spark, table_dir, 1, flatten_payment(payments))
 
 
 def upsert_status(spark: SparkSession, table_dir: str, arrivals: DataFrame) -> DataFrame:
     """Merge flattened ``arrivals`` into the status table as a new committed version.
 
-    The table is a series of immutable versions; a merge reads the newest
-    committed one and writes the next. A merge stopped mid-way leaves an
-    uncommitted folder that the rerun overwrites, so a rerun gives the same
-    table, and merging the same arrivals again changes nothing.
+    A version holds only the orders that its arrivals touch, so a merge neither reads
+    nor rewrites the rest of the table; reading puts the versions together. A merge
+    stopped mid-way leaves an uncommitted folder that the rerun overwrites, so a rerun
+    gives the same table, and merging the same arrivals again changes nothing.
     """
     v = current_version(spark, table_dir)
     if v is None:
         raise FileNotFoundError(f"status table {table_dir} has no committed version")
-    return _write_version(spark, table_dir, v + 1, q.latest_status(read_status_table(spark, table_dir), arrivals))
+    return _write_version(spark, table_dir, v + 1, arrivals)
+
+
+def _write_version(spark: SparkSession, table_dir: str, version: int, arrivals: DataFrame) -> DataFrame:
+    q.latest_attempts(arrivals).write.mode("overwrite").parquet(f"{table_dir}/version={version}")
+    return read_status_table(spark, table_dir)
+
+
+def snapshot_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the whole status table as one snapshot, so that reading no longer puts its versions together.
+
+    Run it now and then, for instance weekly where files are merged daily. The versions up to it
+    and older snapshots are no longer read and may be deleted.
+    """
+    rows, version = read_status_table(spark, table_dir), current_version(spark, table_dir)
+    if version not in _committed(spark, table_dir, "snapshot"):
+        rows.write.mode("overwrite").parquet(f"{table_dir}/snapshot={version}")
+    return read_status_table(spark, table_dir)
 
 
 def payment_status_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Row
 
 from refusalscope.operators import quality as q
+from refusalscope.operators.report import flatten_payment
 from refusalscope.plans import quality as plans
 from refusalscope.schemas import PAYMENT
 from refusalscope.sources.parsing import decode_payment_lines
@@ -183,6 +184,30 @@ def test_status_upsert_is_idempotent(spark, data_dir, scratch_dir):
     assert len(ids) == len(set(ids))
 
 
+def test_status_merge_writes_only_touched_orders_and_snapshots_keep_the_table(spark, scratch_dir):
+    table, t = scratch_dir + "/status", datetime(2025, 1, 1)
+
+    def payments(*rows):
+        return spark.createDataFrame([(i, method, 1.0, ok, at, Row(fraude=False, score=0.1)) for i, method, ok, at in rows], PAYMENT)
+
+    def content(df):
+        return {r.id_pedido: r.forma_pagamento for r in df.collect()}
+
+    def merge(*rows):
+        return content(plans.upsert_status(spark, table, flatten_payment(payments(*rows))))
+
+    assert content(plans.seed_status(spark, table, payments(("a", "PIX", False, t), ("b", "PIX", True, t), (None, "PIX", True, t)))) == {"a": "PIX", "b": "PIX"}
+    assert merge(("b", "BOLETO", True, t), ("c", "PIX", False, None)) == {"a": "PIX", "b": "BOLETO", "c": "PIX"}
+    assert content(spark.read.parquet(table + "/version=2")) == {"b": "BOLETO", "c": "PIX"}
+    # An older or a refused attempt of the same time does not replace an approved one.
+    expected = {"a": "PIX", "b": "BOLETO", "c": "BOLETO"}
+    assert merge(("b", "PIX", False, t), ("c", "BOLETO", False, t)) == expected
+    assert content(plans.snapshot_status(spark, table)) == content(plans.snapshot_status(spark, table)) == expected
+    assert len(plans.read_status_table(spark, table).inputFiles()) == len(spark.read.parquet(table + "/snapshot=3").inputFiles())
+    assert merge(("a", "BOLETO", True, t)) == expected | {"a": "BOLETO"}
+    assert merge() == expected | {"a": "BOLETO"}
+
+
 def test_latest_status_tie_rules(spark):
     t = datetime(2025, 1, 1, tzinfo=timezone.utc)
     cols = "id_pedido string, forma_pagamento string, valor_pagamento double, status boolean, data_processamento timestamp, fraude boolean, score double"
@@ -208,7 +233,6 @@ def test_attempts_final_status(spark):
 
 
 def test_status_upsert_brute_force(spark, data_dir, scratch_dir):
-    from refusalscope.operators.report import flatten_payment
     from refusalscope.sources.tables import read_payments
 
     table = scratch_dir + "/status"
