@@ -1,11 +1,12 @@
 """Secrets in texts: candidates by pattern, false positives removed by a random forest.
 
 Any long run of letters and digits could be a key, a token or a password, and so
-could anything assigned to a name like "password", but most are card numbers,
+could anything given to a name like "password", but most are card numbers,
 hashes, identifiers, joined words or plain text. A random forest,
 trained on findings that people have labelled, tells them apart by their length,
 how often the kind of character changes, how much of them dictionary words
-cover, whether they stand in a path, and the words before them.
+cover, whether they stand in a path, and the words around them. The dictionary
+is learned from the texts themselves.
 """
 
 from __future__ import annotations
@@ -28,8 +29,12 @@ from pyspark.sql import functions as F
 CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9]|[A-Za-z_+/-]{24})[A-Za-z0-9_+/-]{12,}={0,2}"
 )
-#: A name that something is assigned to.
-ASSIGNED = re.compile(r"""(?<![\w.-])([\w.-]++)["'`\])]*+[^\S\n]*+[=:]++>?[^\S\n]*+""")
+#: A name that something is assigned to, in code ("token = ") or in a sentence ("the password is ").
+ASSIGNED = re.compile(
+    r"""(?<![\w.-])([\w.-]++)["'`\])]*+(?:[^\S\n]*+[=:]++>?|[^\S\n]++(?:is|was)(?=[\s:])[^\S\n]*+:?)[^\S\n]*+"""
+)
+#: The same, seen from the value.
+JUST_ASSIGNED = re.compile(r"""(?:[=:]>?|\s(?:is|was))["'`\s]*\Z""")
 #: What is assigned: all between quotation marks, or up to a blank or the next assignment.
 VALUE = re.compile(
     r"""(?P<quote>\"{3}|'{3}|["'`])(?P<quoted>(?:\\.|[^\\\n])*?)(?P=quote)
@@ -39,7 +44,7 @@ VALUE = re.compile(
 #: Words that often stand before a secret, and words that often stand before something harmless.
 SECRET_WORDS = frozenset("access api apikey auth bearer credential key passwd password pwd secret token".split())
 PLAIN_WORDS = frozenset("card checksum commit digest etag guid hash id isbn md5 order phone revision serial sha1 sha256 uuid version".split())
-#: Parts of names and paths, for the share of a candidate that words cover.
+#: Parts of names and paths, which running text seldom has.
 DICTIONARY = frozenset(
     """access account admin api app build cache class client code config content data default demo dev doc docs example
     file font group home html http https image img index info key lib license main model name node page path prod public
@@ -49,33 +54,44 @@ DICTIONARY = frozenset(
 SECRET_NAME = re.compile(rf"(?i:{'|'.join(sorted(SECRET_WORDS, key=len, reverse=True))})(?:s|S)?(?![a-z])")
 FEATURES = ["n_chars", "changes", "entropy", "digits", "covered", "in_path", "secret_word", "plain_word", "assigned"]
 
+_NEAR = re.compile(r"[A-Za-z0-9]+")
 _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[0-9]+")
 _KIND = str.maketrans({c: "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in map(chr, range(128))})
 
 
-def features(text: str, start: int, end: int) -> tuple[float, ...]:
+def common_words(rows: DataFrame, text_col: str = "text", n_words: int = 50_000) -> frozenset[str]:
+    """The ``n_words`` words that most texts use, with ``DICTIONARY``: what a candidate is compared with.
+
+    Words have 3 to 20 letters of A to Z. All texts are counted; only the words kept reach the driver.
+    """
+    words = F.regexp_extract_all(F.lower(F.col(f"`{text_col}`")), F.lit("(?<![a-z0-9])[a-z]{3,20}(?![a-z0-9])"), F.lit(0))
+    counts = rows.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    return DICTIONARY | {r.word for r in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()}
+
+
+def features(text: str, start: int, end: int, dictionary: frozenset[str] = DICTIONARY) -> tuple[float, ...]:
     """What the forest sees of a candidate, in the order of ``FEATURES``."""
     value = text[start:end]
     n = len(value)
     kinds = value.translate(_KIND)
     counts = Counter(value)
     before = text[max(0, start - 40) : start]
-    near = {w.lower() for w in re.findall(r"[A-Za-z0-9]+", before)[-3:]}
+    near = {w.lower() for w in _NEAR.findall(before)[-3:] + _NEAR.findall(text[end : end + 40])[:2]}
     return (
         float(n),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / n,
         -sum(c / n * math.log2(c / n) for c in counts.values()),
         sum(c.isdigit() for c in value) / n,
-        sum(len(w) for w in _WORD.findall(value) if w.lower() in DICTIONARY) / n,
+        sum(len(w) for w in _WORD.findall(value) if w.lower() in dictionary) / n,
         float("/" in value or before.endswith(("/", "\\", ".", "@"))),
         float(not near.isdisjoint(SECRET_WORDS)),
         float(not near.isdisjoint(PLAIN_WORDS)),
-        float(before.rstrip(" \"'").endswith(("=", ":"))),
+        float(JUST_ASSIGNED.search(before) is not None),
     )
 
 
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Where candidates start and end, in order: long runs, and all values assigned to secret words."""
+    """Where candidates start and end, in order: long runs, and all values given to secret words."""
     spans, covered = {m.span() for m in CANDIDATE.finditer(text)}, 0
     for name in ASSIGNED.finditer(text):
         if name.end() <= covered or not SECRET_NAME.search(name[1]) or not (value := VALUE.match(text, name.end())):
@@ -87,12 +103,15 @@ def candidate_spans(text: str) -> list[tuple[int, int]]:
     return sorted(spans)
 
 
-def secret_candidates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secret_candidates(
+    rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", dictionary: frozenset[str] = DICTIONARY
+) -> DataFrame:
     """Every candidate: ``id``, ``start`` (characters before it), ``value_sha256`` and its features.
 
     A long run inside an assigned value is a candidate besides the value. The
     value itself is not passed on. NULL and empty texts have no candidates;
-    repeated rows have theirs repeated. Other columns are ignored.
+    repeated rows have theirs repeated. Other columns are ignored. Use the same
+    ``dictionary`` (see ``common_words``) for fitting and for scoring.
     """
     source = rows.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     columns = ["id", "start", "value_sha256", *FEATURES]
@@ -100,7 +119,7 @@ def secret_candidates(rows: DataFrame, id_col: str = "doc_id", text_col: str = "
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [
-                (number, start, hashlib.sha256(text[start:end].encode()).hexdigest(), *features(text, start, end))
+                (number, start, hashlib.sha256(text[start:end].encode()).hexdigest(), *features(text, start, end, dictionary))
                 for number, text in zip(batch["id"], batch["text"])
                 for start, end in candidate_spans(text or "")
             ]

@@ -6,7 +6,7 @@ import hashlib
 
 import pytest
 
-from refusalscope.llm.secrets import secret_candidates
+from refusalscope.llm.secrets import DICTIONARY, common_words, secret_candidates
 
 
 @pytest.mark.parametrize(
@@ -21,6 +21,9 @@ from refusalscope.llm.secrets import secret_candidates
         ('token = "0123456789abcdef"', ["0123456789abcdef"]),
         ("login: password = abc", ["abc"]),
         ("at http://example.com/?token=abc", ["abc"]),
+        ("The password is hunter2. Keep it", ["hunter2"]),
+        ("the access key was: 'ab cd'", ["ab cd"]),
+        ("a password isn't needed; this is fine", []),
         ('password = "" and key =\nnext', []),
         ("author: Jane, the keyboard: old", []),
     ],
@@ -30,3 +33,13 @@ def test_values_of_secret_words_are_candidates(table, text, values):
     assert [(r.start, r.value_sha256) for r in found] == [
         (text.index(v), hashlib.sha256(v.encode()).hexdigest()) for v in values
     ]
+
+
+def test_words_of_most_texts_form_the_dictionary(table):
+    texts = ["Green tea, green cups", "green TEA x9green", "cups cups cups of tea", None, ""]
+    rows = table([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert common_words(rows, n_words=2) == DICTIONARY | {"tea", "cups"}
+    assert common_words(rows.limit(0)) == DICTIONARY
+    path = table([(1, "at /srv/green/cups/2024")], "doc_id long, text string")
+    plain, learned = (secret_candidates(path, dictionary=d).first().covered for d in (DICTIONARY, common_words(rows)))
+    assert plain == 0 and learned == 9 / len("/srv/green/cups/2024")
