@@ -59,14 +59,16 @@ _WORD = re.compile(r"[A-Za-z][a-z]+|[A-Z]+|[0-9]+")
 _KIND = str.maketrans({c: "a" if c.islower() else "A" if c.isupper() else "0" if c.isdigit() else "-" for c in map(chr, range(128))})
 
 
-def common_words(rows: DataFrame, text_col: str = "text", n_words: int = 50_000) -> frozenset[str]:
-    """The ``n_words`` words that most texts use, with ``DICTIONARY``: what a candidate is compared with.
+def common_words(rows: DataFrame, text_col: str = "text", one_in: int = 10_000, n_words: int = 50_000) -> frozenset[str]:
+    """Words that at least one text in ``one_in`` uses, with ``DICTIONARY``: what a candidate is compared with.
 
-    Words have 3 to 20 letters of A to Z. All texts are counted; only the words kept reach the driver.
+    Words have 3 to 20 letters of A to Z. All texts are counted. At most ``n_words`` are kept, those of most
+    texts. Rare words stay on the executors, so what reaches the driver doesn't grow with the number of texts.
     """
     words = F.regexp_extract_all(F.lower(F.col(f"`{text_col}`")), F.lit("(?<![a-z0-9])[a-z]{3,20}(?![a-z0-9])"), F.lit(0))
     counts = rows.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
-    return DICTIONARY | {r.word for r in counts.orderBy(F.desc("count"), "word").limit(n_words).collect()}
+    common = counts.where(F.col("count") >= rows.count() / one_in)
+    return DICTIONARY | {r.word for r in common.orderBy(F.desc("count"), "word").limit(n_words).collect()}
 
 
 def features(text: str, start: int, end: int, dictionary: frozenset[str] = DICTIONARY) -> tuple[float, ...]:

@@ -39,6 +39,7 @@ def test_words_of_most_texts_form_the_dictionary(table):
     texts = ["Green tea, green cups", "green TEA x9green", "cups cups cups of tea", None, ""]
     rows = table([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     assert common_words(rows, n_words=2) == DICTIONARY | {"tea", "cups"}
+    assert common_words(rows, one_in=2) == DICTIONARY | {"tea"}
     assert common_words(rows.limit(0)) == DICTIONARY
     path = table([(1, "at /srv/green/cups/2024")], "doc_id long, text string")
     plain, learned = (secret_candidates(path, dictionary=d).first().covered for d in (DICTIONARY, common_words(rows)))
