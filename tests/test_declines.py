@@ -78,3 +78,50 @@ def test_any_order_of_arrival_gives_the_batch_result(spark, data_dir, feed):
 def test_job_gives_the_batch_result(spark, data_dir):
     want = duckdb_rows(data_dir, streams.STREAM_UNRECOVERED_DECLINES_SQL, tables=("payments",))
     assert rows_match(spark_rows(streams.stream_unrecovered_declines(spark, data_dir)), want)
+
+
+def test_orders_of_one_group_are_judged_each_in_its_time(pay, monkeypatch):
+    monkeypatch.setattr(declines, "ORDER_GROUPS", 1)
+    # The second payment of b rescues it; a and c wait on.
+    assert pay(("a", 0, False, False, 1.0), ("b", 2, False, False, 2.0), ("b", 3, True, False, 2.0), ("c", 4, False, False, 3.0)) == []
+    assert pay(("d", 25, False, False, 4.0)) == [("a", 24, 1.0)]
+    assert pay(("x", 29, True, False, 1.0)) == [("a", 24, 1.0), ("c", 28, 3.0)]
+    assert pay(("c", 5, True, False, 3.0), ("x", 50, True, False, 1.0)) == [("a", 24, 1.0), ("d", 49, 4.0)]
+    # The first order to be judged is paid for in time; the other still gets its alert.
+    assert pay(("e", 51, False, False, 5.0), ("f", 60, False, False, 6.0)) == [("a", 24, 1.0), ("d", 49, 4.0)]
+    pay(("e", 70, True, False, 5.0))
+    assert pay(("x", 80, True, False, 1.0)) == [("a", 24, 1.0), ("d", 49, 4.0)]
+    assert pay(("x", 85, True, False, 1.0)) == [("a", 24, 1.0), ("d", 49, 4.0), ("f", 84, 6.0)]
+
+
+class CountedState:
+    """Stands in for Spark's handle and its one state value, and counts the calls."""
+
+    def __init__(self) -> None:
+        self.calls, self.value, self.timers = 0, None, []
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value) -> None:
+        self.calls, self.value = self.calls + 1, value
+
+    def registerTimer(self, at) -> None:
+        self.calls += 1
+        self.timers.append(at)
+
+    def getCurrentWatermarkInMs(self) -> int:
+        return 2 * 3_600_000
+
+
+def test_state_calls_do_not_grow_with_the_orders():
+    state, waiting = CountedState(), declines.WaitForRecovery(hours=1)
+    waiting.init(state)
+    rows = [Row(id_pedido=f"order {i}", approved_at=None, declined_at=i, amount=1.0) for i in range(1000)]
+    assert list(waiting.handleInputRows((0,), iter(rows), state)) == []
+    assert len(list(waiting.handleExpiredTimer((0,), state, None))) == 1000
+    assert state.calls <= 6 and state.timers == [3_600_001]
