@@ -207,6 +207,13 @@ def test_refusal_model_beats_method_rate(spark, tables):
     assert model_auc >= 0.55 and model_auc >= _auc(baseline, "rate")
 
 
+def test_training_rows_are_dealt_to_enough_tasks(spark, monkeypatch):
+    monkeypatch.setattr(m, "TRAINING_ROWS_PER_TASK", 100)
+    rows = m.training_rows(spark.range(0, 2000, 1, 1).withColumn("holdout", F.col("id") % 2 == 0))
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) <= 100
+
+
 def test_segments_and_forecast(tables):
     payments, lines = tables
     seg = m.customer_segments(payments, lines, k=4)
