@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -34,17 +35,28 @@ QUOTATION = re.compile(r"""\"[^"\n]{1,500}+\"|“[^”\n]{1,500}+”|„[^“”
 #: Kinds of evidence, from none to two or more exact terms.
 NOTHING, QUOTED, MISSPELLED, ONCE, OFTEN = range(5)
 STEM, WHOLE = 1, 2
+#: Rows that a worker passes on at once.
+FRAME = 1 << 15
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows in frames of at most ``FRAME``, so that memory does not follow the number of texts in a batch."""
+    rows = iter(rows)
+    while some := list(islice(rows, FRAME)):
+        yield pd.DataFrame(some, columns=columns)
 
 
 def _word_uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every word of each text once, with the two words around its last use."""
-    for batch in batches:
-        uses = []
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            words = _WORD.findall(text.lower())
-            around = {word: f"{a} {b}" for a, word, b in zip(["", *words], words, [*words[1:], ""]) if len(word) >= 3}
-            uses += [(word, toxic, pair) for word, pair in around.items()]
-        yield pd.DataFrame(uses, columns=["word", "toxic", "around"])
+
+    def uses() -> Iterator[tuple]:
+        for batch in batches:
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                words = _WORD.findall(text.lower())
+                around = {word: f"{a} {b}" for a, word, b in zip(["", *words], words, [*words[1:], ""]) if len(word) >= 3}
+                yield from ((word, toxic, pair) for word, pair in around.items())
+
+    return _frames(uses(), ["word", "toxic", "around"])
 
 
 def _stem_counts(rows: DataFrame) -> DataFrame:
@@ -225,12 +237,12 @@ def learn_plain_words(training: DataFrame, lexicon: dict[str, int]) -> frozenset
     Clean rows of ``training`` use them, and toxic rows at most twice as many.
     """
 
-    @F.pandas_udf("array<string>")
-    def near(texts: pd.Series) -> pd.Series:
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = _matcher(lexicon, frozenset())
-        return texts.map(lambda text: [w for w in set(_WORD.findall(text.lower())) if matcher.edits(w) == 1])
+        texts = ((toxic, set(_WORD.findall(text.lower()))) for batch in batches for text, toxic in zip(batch["text"], batch["toxic"]))
+        return _frames(((toxic, w) for toxic, words in texts for w in words if matcher.edits(w) == 1), ["toxic", "word"])
 
-    words = training.select("toxic", near("text").alias("words")).select("toxic", F.explode("words").alias("word"))
+    words = training.select("text", "toxic").mapInPandas(near, "toxic int, word string")
     counts = words.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     return frozenset(r["word"] for r in counts.where("good > 0 and bad <= 2 * good").select("word").collect())
 
@@ -242,19 +254,20 @@ def learn_reporting_words(training: DataFrame, lexicon: dict[str, int], plain: f
     are clean, and more than chance would have once in exp(``min_surprise``) words.
     """
 
-    @F.pandas_udf("array<string>")
-    def near(texts: pd.Series) -> pd.Series:
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = _matcher(lexicon, plain)
 
-        def around(text: str) -> list[str] | None:
-            words = _WORD.findall(text.lower())
-            hits = {w for w in set(words) if matcher.edits(w) is not None}
-            found = {w for i, hit in enumerate(words) if hit in hits for w in words[max(0, i - WINDOW) : i + WINDOW + 1]}
-            return list(found - hits) if hits else None
+        def around() -> Iterator[tuple]:
+            for batch in batches:
+                for text, toxic in zip(batch["text"], batch["toxic"]):
+                    words = _WORD.findall(text.lower())
+                    if hits := {w for w in set(words) if matcher.edits(w) is not None}:
+                        found = {w for i, hit in enumerate(words) if hit in hits for w in words[max(0, i - WINDOW) : i + WINDOW + 1]}
+                        yield toxic, list(found - hits)
 
-        return texts.map(around)
+        return _frames(around(), ["toxic", "words"])
 
-    rows = stored(training.select("toxic", near("text").alias("words")).where("words is not null"), "words-near-terms")
+    rows = stored(training.select("text", "toxic").mapInPandas(near, "toxic int, words array<string>"), "words-near-terms")
     clean_share = rows.agg(F.avg(1 - F.col("toxic"))).first()[0]
     if not clean_share or clean_share == 1:
         return frozenset()

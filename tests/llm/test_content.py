@@ -11,6 +11,7 @@ import re
 import time
 from collections import defaultdict
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -18,6 +19,7 @@ from refusalscope.llm.decontamination import contained_items, drop_contaminated
 from refusalscope.llm.html_text import main_text
 from refusalscope.llm.mixing import mix, source_targets
 from refusalscope.llm.secrets import CANDIDATE, FEATURES, fit_secret_model, score_candidates, secret_candidates
+from refusalscope.llm import toxicity
 from refusalscope.llm.toxicity import STEM, WHOLE, TermMatcher, evidence, fit_toxicity, learn_lexicon
 from refusalscope.llm.urls import judge_urls
 from refusalscope.llm.warc import read_archives, salvage, write_archives
@@ -214,6 +216,36 @@ def test_terms_of_a_rare_language_are_learned(table):
     assert [matcher.edits(w) for w in ["blorgus", *rare]] == [0] * 13
 
 
+def test_word_uses_leave_a_worker_in_small_frames():
+    """One batch of many texts, made up of numbered words."""
+    words = [f"{a}{b}{c}" for a in "abcdefgh" for b in "klmnopqr" for c in "stuvwxyz"]
+    batch = pd.DataFrame({"text": [" ".join(words)] * 200, "toxic": [0, 1] * 100})
+    frames = list(toxicity._word_uses(iter([batch, batch[:0], batch])))
+    assert max(map(len, frames)) <= toxicity.FRAME
+    uses = pd.concat(frames)
+    assert uses.groupby(["word", "toxic"]).size().eq(200).all() and len(uses) == 400 * len(words)
+
+
+def test_learning_reads_each_text_once(table, monkeypatch):
+    """Made-up words; a second pass over a text would take time and another Python worker for each task."""
+    training = table([("a scarf", 0), ("you snarf", 1), ("they verbed snarf", 0)], "text string, toxic int")
+    plans = []
+
+    def noted(run):
+        def wrapper(rows, *args):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return run(rows, *args)
+
+        return wrapper
+
+    monkeypatch.setattr(type(training), "collect", noted(type(training).collect))
+    monkeypatch.setattr(toxicity, "stored", noted(toxicity.stored))
+    assert toxicity.learn_plain_words(training, {"snarf": WHOLE}) == {"scarf"}
+    toxicity.learn_reporting_words(training, {"snarf": WHOLE}, frozenset({"scarf"}))
+    passes = [len(re.findall("MapInPandas|ArrowEvalPython", plan)) for plan in plans]
+    assert passes[:2] == [1, 1]
+
+
 def test_secret_model_on_unseen_findings(spark, table):
     """Made-up credentials next to made-up numbers."""
     rng = random.Random(4)
