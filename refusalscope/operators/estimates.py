co_purchased_products: drop rare products before baskets are shuffled

Symptom: Finding frequent product pairs shuffled about nine times as much data as the order lines hold.
Evidence: Over 0.05 GB of order lines, every (order, product) row was shuffled twice (189 MB and 190 MB) before products too rare to form a frequent pair were dropped; a third of the rows remained.
Fix: Count lines per product first, which is never less than its orders, broadcast the few products that reach the limit, and form baskets from their lines only; the list is bounded by lines per order over the support share.
Effect: at 1 GB of input CPU 373 -> 269 s, shuffle 4.41 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.77 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 470 -> 203 MB; at 6 GB of input CPU 1619 -> 909 s, shuffle 26.44 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 4.63 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 404 -> 251 s, shuffle 4.41 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.77 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 470 -> 203 MB.

@@ -151,21 +151,20 @@ def co_purchased_products(order_lines: DataFrame, min_orders: int | None = None,
     """Product pairs bought together in at least ``min_orders`` orders (A-priori).
 
     Without ``min_orders`` the limit is ``support`` times the number of orders,
-    two at least. Only products that are themselves in enough orders can form a
-    frequent pair, so baskets are first cut down to those products. A basket has
-    at most the mean number of products per order divided by ``support`` of
-    them, which bounds the pairs of the largest order whatever the data's size.
+    two at least. Both products of a frequent pair are in that many orders, and so
+    on that many lines: lines of other products are dropped before baskets are
+    formed. At most the mean number of lines per order divided by ``support``
+    products remain. That bounds the pairs of the largest order whatever the
+    data's size, and keeps the list of products small enough to broadcast.
     """
-    baskets = (
-        order_lines.where(F.col("ID_PEDIDO").isNotNull() & F.col("PRODUTO").isNotNull())
-        .select("ID_PEDIDO", "PRODUTO")
-        .distinct()
-    )
+    lines = order_lines.where(F.col("ID_PEDIDO").isNotNull() & F.col("PRODUTO").isNotNull()).select("ID_PEDIDO", "PRODUTO")
     if min_orders is None:
-        n_orders = baskets.agg(F.count_distinct("ID_PEDIDO")).scalar()
+        n_orders = lines.agg(F.count_distinct("ID_PEDIDO")).scalar()
         threshold = F.greatest(F.lit(2), F.ceil(F.lit(support) * n_orders))
     else:
         threshold = F.lit(min_orders)
-    frequent = baskets.groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= threshold)
-    kept = baskets.join(frequent.select("PRODUTO"), "PRODUTO", "left_semi")
-    return _pairs_within_orders(kept).where(F.col("orders") >= threshold)
+    common = lines.groupBy("PRODUTO").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= threshold).select("PRODUTO")
+    if min_orders is None:
+        common = F.broadcast(common)
+    baskets = lines.join(common, "PRODUTO", "left_semi").distinct()
+    return _pairs_within_orders(baskets).where(F.col("orders") >= threshold)

@@ -293,3 +293,30 @@ def test_co_purchased_with_a_hot_order(spark, min_orders):
     order_count = Counter(p for items in baskets.values() for p in set(items))
     frequent = {o: [p for p in items if order_count[p] >= min_orders] for o, items in baskets.items()}
     assert got == _brute_pairs(frequent, min_orders)
+
+
+@pytest.mark.parametrize("min_orders", [None, 2])
+def test_co_purchased_with_repeated_and_incomplete_lines(spark, min_orders):
+    from refusalscope.schemas import ORDER_LINE
+
+    # Made-up lines: "often" is on many lines but in one order only.
+    rows = [("o1", "often")] * 5 + [(o, p) for o in ("o1", "o2", "o3") for p in ("", "a", "b", "b", None)]
+    rows += [(None, "a"), (None, "b"), (None, None), ("o4", "a"), ("o4", None), ("o5", "often ")]
+    lines = spark.createDataFrame([(o, p, 1.0, 1, None, None, None) for o, p in rows], ORDER_LINE)
+    got = {(r.product_a, r.product_b): r.orders for r in e.co_purchased_products(lines, min_orders).collect()}
+    assert got == {("", "a"): 3, ("", "b"): 3, ("a", "b"): 3}
+    assert e.co_purchased_products(lines.limit(0), min_orders).collect() == []
+
+
+def test_co_purchased_drops_rare_products_before_forming_baskets(spark, tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        plan = e.co_purchased_products(tables[1])._jdf.queryExecution().sparkPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    semi = next(i for i, node in enumerate(plan) if "LeftSemi" in node)
+    assert "BroadcastHashJoin" in plan[semi]
+    depth = plan[semi].index("BroadcastHashJoin")
+    kept = plan[semi + 1 : next(i for i in range(semi + 1, len(plan)) if plan[i][depth] == "+")]
+    assert kept and not any("Aggregate" in node for node in kept)
