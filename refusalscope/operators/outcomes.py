@@ -37,6 +37,8 @@ def order_outcomes(payments: DataFrame, order_lines: DataFrame) -> DataFrame:
         )
     )
     refused, fraud = F.col("status") == F.lit(False), F.col("avaliacao_fraude.fraude")
+    # Replays change counts, not outcomes. With flags that ignore repeats, Spark skips the
+    # deduplication for callers that read no count.
     attempts = (
         dedup_payments(payments)
         .where(F.col("id_pedido").isNotNull())
@@ -45,16 +47,16 @@ def order_outcomes(payments: DataFrame, order_lines: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("attempts"),
             F.count_if(refused).alias("refused"),
             F.min(F.when(F.col("status"), F.col("data_processamento"))).alias("paid_at"),
-            F.count_if(F.col("status")).alias("__paid"),
-            F.count_if(refused & ~fraud).alias("__legitimate"),
-            F.count_if(refused & fraud).alias("__fraud"),
+            F.bool_or("status").alias("__paid"),
+            F.bool_or(refused & ~fraud).alias("__legitimate"),
+            F.bool_or(refused & fraud).alias("__fraud"),
         )
     )
     outcome = (
-        F.when(F.col("attempts").isNull(), "unpaid")
-        .when(F.col("__paid") > 0, "paid")
-        .when(F.col("__legitimate") > 0, "false_decline")
-        .when(F.col("__fraud") > 0, "fraud_decline")
+        F.when(F.col("__id").isNull(), "unpaid")
+        .when(F.col("__paid"), "paid")
+        .when(F.col("__legitimate"), "false_decline")
+        .when(F.col("__fraud"), "fraud_decline")
         .otherwise("unclear")
     )
     return orders.join(attempts, F.col("ID_PEDIDO") == F.col("__id"), "left").select(

@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from refusalscope.operators.outcomes import payment_velocity_features
+from refusalscope.operators.outcomes import order_outcomes, payment_velocity_features
 from refusalscope.operators.repair import repair_order_lines, repair_payment_lines
 from refusalscope.plans import outcomes as plans
+from refusalscope.schemas import ORDER_LINE, PAYMENT
 from tests.conftest import assert_same_rows
 
 VELOCITY = "id_pedido string, forma_pagamento string, valor_pagamento double, status boolean, data_processamento timestamp"
@@ -21,6 +22,29 @@ def test_matches_sql(spark, data_dir, name):
     assert_same_rows(getattr(plans, name)(spark, data_dir), data_dir, getattr(plans, f"{name.upper()}_SQL"))
 
 
+def test_outcomes_of_replayed_and_incomplete_payments(spark):
+    """Made-up payments, each but the last delivered twice."""
+    attempts = [
+        ("paid", False, False), ("paid", True, None),
+        ("false_decline", False, True), ("false_decline", False, False), ("false_decline", None, None),
+        ("fraud_decline", False, True), ("fraud_decline", False, None),
+        ("unclear", False, None), ("unclear", None, False),
+        (None, True, False),
+    ]
+    pays = [(o, "PIX", 1.0, status, None, (fraud, 0.5)) for o, status, fraud in attempts]
+    lines = [(o, "p", 1.0, 1, None, None, None) for o in ("paid", "false_decline", "fraud_decline", "unclear", "unpaid", None)]
+    got = order_outcomes(spark.createDataFrame(pays + pays[:-1], PAYMENT), spark.createDataFrame(lines, ORDER_LINE)).collect()
+    assert {(r.ID_PEDIDO, r.outcome, r.attempts, r.refused) for r in got} == {
+        ("paid", "paid", 2, 1), ("false_decline", "false_decline", 3, 2), ("fraud_decline", "fraud_decline", 2, 2),
+        ("unclear", "unclear", 2, 1), ("unpaid", "unpaid", 0, 0),
+    }
+
+
+def test_outcomes_alone_need_no_deduplication(spark, data_dir):
+    plan = plans.return_after_false_decline(spark, data_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert "avaliacao_fraude" in plan and "valor_pagamento" not in plan
+
+
 def test_repaired_payments(spark):
     lines = [
         '{"ID_PEDIDO": " AB ", "forma_pagamento": "pix ", "valor_pagamento": "12.5", "Status": " FALSE", "data_processamento": "31/12/2025 10:00:00", "Avaliacao_Fraude": {"FRAUDE": "true", "score": 0.5}}',
